@@ -7,6 +7,8 @@ timeout. Transforms take them as default arguments so callers can override.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # The eight reaction emoji offered to viewers, in the order the client lists them.
@@ -49,6 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temporary folder is as shared as it gets.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pulsewire-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

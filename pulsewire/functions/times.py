@@ -49,6 +49,11 @@ def floor_time(ts: Column | str, size: str) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(duration_us(size))))
 
 
+def bucket_index(us: Column, width_us: int) -> Column:
+    """Exact index of the epoch-aligned bucket of ``width_us`` microseconds holding ``us``."""
+    return ((us - F.pmod(us, F.lit(width_us))) / F.lit(width_us)).cast("bigint")
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of ``ts``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

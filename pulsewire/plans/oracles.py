@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB) for queries whose result SQL can state, keyed by query name.
+
+Each statement reads the service's tables as views named after them. The
+statements live beside their queries; this module only collects them.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
