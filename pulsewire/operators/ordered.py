@@ -90,14 +90,18 @@ def running_max(
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows up to this one in ``order``.
 
-    With ``exclusive`` the row itself is left out (rows strictly before it).
+    Rows tied on ``order`` see each other (a range frame); with ``exclusive``
+    the row itself is left out (rows strictly before it, for a unique order).
     ``bucket`` must not decrease along ``order``; ``keys`` may be empty for one
     global order, in which case only the per-bucket summary is ordered as a
     whole.
     """
     b = df.withColumn(_B, bucket)
-    end = -1 if exclusive else 0
-    within = Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    within = Window.partitionBy(*keys, _B).orderBy(order)
+    if exclusive:
+        within = within.rowsBetween(Window.unboundedPreceding, -1)
+    else:
+        within = within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = b.withColumn("_local", F.max(value).over(within))
     summary = b.groupBy(*keys, _B).agg(F.max(value).alias("_bmax"))
     across = (Window.partitionBy(*keys) if keys else Window).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)

@@ -183,3 +183,72 @@ def subscriber_assign(users: DataFrame, leaves: Sequence[str]) -> DataFrame:
     """Assign every distinct non-null ``user_id`` to one leaf topic."""
     distinct_users = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     return distinct_users.select("user_id", leaf_of("user_id", leaves).alias("topic"))
+
+
+def validate(msgs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each distinct record with ``reason``: the first check it fails, null when clean.
+
+    Checks in order: ``not_json``, ``not_object``, ``no_user``, ``no_emoji``,
+    ``unknown_emoji`` (not exactly an active catalog emoji) and ``bad_time``.
+    """
+    decoded = with_event_time(decode(msgs, keep=[c for c in msgs.columns]))
+    active = catalog.where(F.col("active")).select(F.col("emoji").alias("emoji_type"), F.lit(True).alias("_active"))
+    joined = decoded.join(active, "emoji_type", "left")
+    checks = [
+        (~is_valid_json("value"), "not_json"),
+        (json_object("value").isNull(), "not_object"),
+        (F.col("user_id").isNull(), "no_user"),
+        (F.col("emoji_type").isNull(), "no_emoji"),
+        (F.col("_active").isNull(), "unknown_emoji"),
+        (F.col("event_time").isNull(), "bad_time"),
+    ]
+    reason: Column = F.lit(None).cast("string")
+    for cond, name in reversed(checks):
+        reason = F.when(cond, F.lit(name)).otherwise(reason)
+    return joined.withColumn("reason", reason).drop("_active")
+
+
+def _stable_id(*parts: Column) -> Column:
+    """A UUID-shaped id from the MD5 of ``parts``: equal inputs, equal ids."""
+    h = F.md5(F.concat_ws("\u001f", *parts))
+    return F.concat_ws(
+        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
+    )
+
+
+def outcome_logs(msgs: DataFrame, service: str = "SERVER", node_id: int = 2) -> DataFrame:
+    """One structured log per ingest outcome of a posted body.
+
+    Acknowledged bodies (status 200) give an INFO log; the rest an ERROR log
+    with nested details. Ids are hashes of the service and record id, so a
+    retried job writes the same ids.
+    """
+    doc = json_object("value")
+    outcome = msgs.select(
+        "record_id",
+        "received_at",
+        F.coalesce(doc.isNotNull() & has_key(doc, "emoji_type"), F.lit(False)).alias("acknowledged"),
+        text_field(doc, "value", "emoji_type").alias("emoji_type"),
+    )
+    emoji = F.coalesce(F.col("emoji_type"), F.lit(""))
+    ok = F.col("acknowledged")
+    rid = F.col("record_id").cast("string")
+    return outcome.select(
+        "record_id",
+        _stable_id(F.lit(service), F.lit("log"), rid).alias("log_id"),
+        F.lit(node_id).cast("bigint").alias("node_id"),
+        F.when(ok, F.lit("INFO")).otherwise(F.lit("ERROR")).alias("log_level"),
+        F.lit("LOG").alias("message_type"),
+        F.when(ok, F.format_string("RECIEVED & SENT EMOJI FROM CLIENT [%s]", emoji))
+        .otherwise(F.format_string("FAILED TO FORWARD EMOJI [%s]", emoji))
+        .alias("message"),
+        F.lit(service).alias("service_name"),
+        F.when(
+            ~ok,
+            F.struct(
+                _stable_id(F.lit(service), F.lit("error"), rid).alias("error_code"),
+                F.lit("Service Unavailable").alias("error_message"),
+            ),
+        ).alias("error_details"),
+        (F.unix_micros("received_at") / 1e6).alias("timestamp"),
+    )

@@ -202,3 +202,120 @@ def node_health_report(spark: SparkSession, base_dir: str, timeout: str = DEFAUL
         F.coalesce("logs", zero).alias("logs"),
         F.coalesce("errors", zero).alias("errors"),
     )
+
+
+# Reference SQL (DuckDB). Distinct arrivals up to the latest one, with the next arrival.
+ARRIVALS_CTE_SQL = """
+WITH cut AS (SELECT max(received_at)::TIMESTAMP AS as_of FROM heartbeat_msgs),
+arr AS (SELECT DISTINCT node_id, received_at::TIMESTAMP AS received_at FROM heartbeat_msgs WHERE received_at IS NOT NULL),
+gaps AS (
+  SELECT node_id, received_at,
+         lag(received_at) OVER (PARTITION BY node_id ORDER BY received_at) AS prv,
+         lead(received_at) OVER (PARTITION BY node_id ORDER BY received_at) AS nxt
+  FROM arr
+)
+"""
+
+# Every outage as CTE `alerts` (timeout 9 s, cut-off at the latest arrival).
+ALERTS_CTE_SQL = ARRIVALS_CTE_SQL + """
+, alerts AS (
+  SELECT node_id, received_at AS last_seen, received_at + INTERVAL 9 SECOND AS failed_at, nxt AS rejoined_at
+  FROM gaps, cut WHERE epoch_us(coalesce(nxt, as_of)) - epoch_us(received_at) > 9000000
+)
+"""
+
+NODE_FAILURES_SQL = ALERTS_CTE_SQL + """
+SELECT node_id, last_seen, failed_at FROM alerts
+"""
+
+NODE_OUTAGES_SQL = ALERTS_CTE_SQL + """
+SELECT node_id, last_seen, failed_at, rejoined_at, epoch_us(rejoined_at) - epoch_us(last_seen) AS silent_us
+FROM alerts
+"""
+
+NODE_LAST_SEEN_SQL = """
+SELECT node_id, max(received_at) AS last_seen, count(DISTINCT received_at) AS beat_count
+FROM heartbeat_msgs GROUP BY node_id
+"""
+
+LIVE_NODES_SQL = ARRIVALS_CTE_SQL + """
+SELECT node_id, max(received_at) AS last_seen, epoch_us(any_value(as_of)) - epoch_us(max(received_at)) AS silent_us
+FROM arr, cut GROUP BY node_id HAVING epoch_us(any_value(as_of)) - epoch_us(max(received_at)) <= 9000000
+"""
+
+NODE_UPTIME_DAILY_SQL = ARRIVALS_CTE_SQL + """
+, spans AS (
+  SELECT node_id, received_at AS s,
+         least(coalesce(nxt, as_of), received_at + INTERVAL 9 SECOND, as_of) AS e
+  FROM gaps, cut WHERE node_id IS NOT NULL
+), days AS (
+  SELECT node_id, s, e, unnest(generate_series(date_trunc('day', s), date_trunc('day', e - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS d
+  FROM spans WHERE e > s
+)
+SELECT node_id, d::DATE AS day,
+       sum(least(epoch_us(e), epoch_us(d) + 86400000000) - greatest(epoch_us(s), epoch_us(d)))::BIGINT AS up_us
+FROM days GROUP BY ALL HAVING up_us > 0
+"""
+
+HEARTBEAT_GAP_STATS_SQL = ARRIVALS_CTE_SQL + """
+, g AS (SELECT node_id, epoch_us(received_at) - epoch_us(prv) AS gap FROM gaps WHERE node_id IS NOT NULL),
+ranked AS (
+  SELECT node_id, gap, row_number() OVER (PARTITION BY node_id ORDER BY gap) AS rn,
+         count(gap) OVER (PARTITION BY node_id) AS n
+  FROM g WHERE gap IS NOT NULL
+)
+SELECT g.node_id, count(*) AS beats, avg(g.gap) / 1e6 AS mean_gap_s, max(g.gap) / 1e6 AS max_gap_s,
+       (SELECT r.gap FROM ranked r WHERE r.node_id = g.node_id AND r.rn = (95 * r.n + 99) // 100) / 1e6 AS p95_gap_s,
+       count(*) FILTER (WHERE g.gap > 9000000) AS long_gaps
+FROM g GROUP BY g.node_id HAVING count(g.gap) >= 1
+"""
+
+FLAPPING_NODES_SQL = ALERTS_CTE_SQL + """
+SELECT node_id, time_bucket(INTERVAL 1 HOUR, failed_at) AS hour_start, count(*) AS failure_count
+FROM alerts WHERE node_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 3
+"""
+
+LIVE_NODE_TIMELINE_SQL = ARRIVALS_CTE_SQL + """
+, bounds AS (SELECT min(received_at) AS lo, max(received_at) AS hi FROM arr),
+minutes AS (
+  SELECT unnest(generate_series(date_trunc('minute', lo + INTERVAL 59999999 MICROSECOND), date_trunc('minute', hi), INTERVAL 1 MINUTE)) AS minute
+  FROM bounds
+), live AS (
+  SELECT DISTINCT m.minute, a.node_id FROM minutes m JOIN arr a
+    ON a.received_at BETWEEN m.minute - INTERVAL 9 SECOND AND m.minute
+  WHERE a.node_id IS NOT NULL
+)
+SELECT l.minute, r.service_name, count(*) AS live_count
+FROM live l LEFT JOIN node_registry r USING (node_id) GROUP BY ALL
+"""
+
+NODE_RESTARTS_SQL = """
+WITH b AS (
+  SELECT node_id, received_at::TIMESTAMP AS received_at, min(timestamp) AS t
+  FROM heartbeat_msgs WHERE node_id IS NOT NULL AND received_at IS NOT NULL GROUP BY ALL
+), s AS (SELECT *, lag(t) OVER (PARTITION BY node_id ORDER BY received_at) AS pt,
+                   row_number() OVER (PARTITION BY node_id ORDER BY received_at) AS rn FROM b)
+SELECT node_id, received_at AS restarted_at, pt AS old_start, t AS new_start
+FROM s WHERE rn > 1 AND t IS DISTINCT FROM pt
+"""
+
+UNREGISTERED_NODES_SQL = """
+WITH ids AS (
+  SELECT node_id FROM heartbeat_msgs WHERE node_id IS NOT NULL
+  UNION SELECT node_id FROM log_msgs WHERE node_id IS NOT NULL
+)
+SELECT i.node_id,
+       (SELECT count(*) FROM heartbeat_msgs h WHERE h.node_id = i.node_id) AS beat_rows,
+       (SELECT count(DISTINCT log_id) FROM log_msgs l WHERE l.node_id = i.node_id) AS log_records
+FROM ids i WHERE i.node_id NOT IN (SELECT node_id FROM node_registry)
+"""
+
+SILENT_REGISTERED_NODES_SQL = """
+SELECT node_id, service_name, registered_at, retired_at FROM node_registry
+WHERE node_id NOT IN (SELECT node_id FROM heartbeat_msgs WHERE node_id IS NOT NULL)
+"""
+
+FAILURES_BY_SERVICE_SQL = ALERTS_CTE_SQL + """
+SELECT a.failed_at::DATE AS day, r.service_name, count(*) AS failures, count(DISTINCT a.node_id) AS nodes
+FROM alerts a LEFT JOIN node_registry r USING (node_id) WHERE a.node_id IS NOT NULL GROUP BY ALL
+"""

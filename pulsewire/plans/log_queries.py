@@ -181,3 +181,100 @@ def log_search(spark: SparkSession, base_dir: str, start_date=None, end_date=Non
     return best.select(
         F.col("rank").cast("int"), "log_id", "node_id", "log_level", "message", "service_name", "timestamp", "log_date"
     )
+
+
+# Reference SQL (DuckDB). Log rows with event time and UTC day, as CTE `timed`;
+# distinct records as CTE `records`.
+TIMED_LOGS_CTE_SQL = """
+WITH timed AS (
+  SELECT *,
+         CASE WHEN timestamp IS NULL OR isnan(timestamp) OR isinf(timestamp) OR timestamp < 0
+                   OR timestamp >= 253402300800 THEN NULL
+              ELSE make_timestamp(round(timestamp * 1000000)::BIGINT) END AS event_time
+  FROM log_msgs
+), records AS (
+  SELECT * FROM timed QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY log_id) = 1
+)
+"""
+
+LOG_EVENT_TIME_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT log_id, timestamp, event_time, event_time::DATE AS log_date FROM timed
+"""
+
+LOG_ROUTE_SQL = """
+SELECT CASE log_level WHEN 'INFO' THEN 'info_log' ELSE 'error_log' END AS topic, *
+FROM log_msgs WHERE log_level IN ('INFO', 'ERROR')
+"""
+
+ERROR_ALERTS_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT log_id, node_id, service_name, message, error_details.error_code AS error_code,
+       error_details.error_message AS error_message, timestamp, event_time
+FROM timed WHERE log_level = 'ERROR'
+"""
+
+LOG_LEVEL_COUNTS_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, upper(trim(service_name)) AS service_name,
+       upper(trim(log_level)) AS log_level, count(*) AS log_count
+FROM records WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+ERROR_RATE_BY_SERVICE_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, upper(trim(service_name)) AS service_name,
+       count(*) AS total, count(*) FILTER (WHERE upper(trim(log_level)) = 'ERROR') AS errors,
+       count(*) FILTER (WHERE upper(trim(log_level)) = 'ERROR') / count(*) AS error_rate
+FROM records WHERE event_time IS NOT NULL AND upper(trim(log_level)) IN ('INFO', 'ERROR') GROUP BY ALL
+"""
+
+ERROR_CODE_SUMMARY_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT service_name, error_details.error_message AS error_message, count(*) AS error_count,
+       count(DISTINCT node_id) AS node_count, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM records WHERE log_level = 'ERROR' GROUP BY ALL
+"""
+
+LATEST_LOGS_PER_NODE_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT node_id, rank::INT AS rank, log_id, log_level, message, timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY timestamp DESC, log_id) AS rank
+  FROM records WHERE log_level IN ('INFO', 'ERROR') AND node_id IS NOT NULL AND event_time IS NOT NULL
+) WHERE rank <= 3
+"""
+
+LATEST_LOGS_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT rank::INT AS rank, log_id, node_id, log_level, message, service_name, timestamp FROM (
+  SELECT *, row_number() OVER (ORDER BY timestamp DESC, log_id) AS rank
+  FROM timed WHERE log_level IN ('INFO', 'ERROR') AND event_time IS NOT NULL
+) WHERE rank <= 3
+"""
+
+LOG_MESSAGE_SEARCH_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT log_id, node_id, service_name, log_level, timestamp FROM records
+WHERE contains(lower(message), 'timeout')
+"""
+
+LOG_TEMPLATES_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT regexp_replace(regexp_replace(regexp_extract(message, '^[^\\r\\n]*'), '[^\\x00-\\x7F]+', '<*>', 'g'),
+                      '[0-9]+', '<#>', 'g') AS template,
+       count(*) AS log_count, count(*) FILTER (WHERE log_level = 'ERROR') AS error_count,
+       count(DISTINCT node_id) AS node_count
+FROM records GROUP BY ALL
+"""
+
+ERROR_BURSTS_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT node_id, make_timestamp(epoch_us(event_time) // 60000000 * 60000000) AS window_start, count(*) AS error_count
+FROM records WHERE node_id IS NOT NULL AND event_time IS NOT NULL AND upper(trim(log_level)) = 'ERROR'
+GROUP BY ALL HAVING count(*) >= 5
+"""
+
+LOG_QUARANTINE_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT log_id, reason, node_id, log_level, timestamp FROM (
+  SELECT *, CASE
+    WHEN node_id IS NULL THEN 'no_node'
+    WHEN node_id NOT IN (SELECT node_id FROM node_registry) THEN 'unknown_node'
+    WHEN log_level IS NULL OR log_level NOT IN ('INFO', 'ERROR') THEN 'bad_level'
+    WHEN message_type IS NULL OR message_type <> 'LOG' THEN 'bad_type'
+    WHEN service_name IS NULL OR service_name NOT IN ('CLIENT', 'SERVER', 'PUBLISHER') THEN 'bad_service'
+    WHEN event_time IS NULL THEN 'bad_time'
+    WHEN log_level = 'ERROR' AND (error_details IS NULL OR error_details.error_code IS NULL) THEN 'missing_details'
+    WHEN log_level = 'INFO' AND error_details IS NOT NULL THEN 'stray_details'
+  END AS reason FROM records
+) WHERE reason IS NOT NULL
+"""
