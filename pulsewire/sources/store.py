@@ -55,3 +55,47 @@ def read_days(
     if end is not None:
         df = df.where(F.col(date_col) <= F.lit(end).cast("date"))
     return df
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Highest committed version of a versioned table at ``path`` (None when empty).
+
+    With ``before``, only versions below it count: a replayed batch ``n``
+    merges into version ``n - 1`` or older, never into its own earlier attempt.
+
+    A versioned table keeps each full state in ``<path>/v=<n>``; a version is
+    committed once its ``_SUCCESS`` marker exists, so a half-written version
+    left by a failed task is never read.
+    """
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    best = None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                n = int(name[2:])
+                if before is not None and n >= before:
+                    continue
+                best = n if best is None or n > best else best
+    return best
+
+
+def read_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The latest committed state of a versioned table (empty with ``schema`` when none)."""
+    version = latest_version(spark, path, before)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/v={version}")
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write the full new state as version ``version``; rewriting a version replaces it."""
+    df.write.mode("overwrite").parquet(f"{path}/v={version}")
