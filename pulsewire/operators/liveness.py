@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulsewire.config import HEARTBEAT_TIMEOUT
 from pulsewire.functions.times import duration_us, floor_time, micros_between, plus, utc_date
-from pulsewire.operators.ordered import time_bucket, with_neighbors
+from pulsewire.operators.ordered import row_index, time_bucket, with_neighbors
 
 # Heartbeats of one node are ordered in buckets of this length (see ordered.py).
 SCAN_BUCKET = "1 hour"
@@ -175,3 +175,41 @@ def live_per_minute(heartbeats: DataFrame, timeout: str = HEARTBEAT_TIMEOUT) ->
         .select(F.timestamp_micros("m_us").alias("minute"), "node_id")
         .distinct()
     )
+
+
+def abnormal_gaps(
+    heartbeats: DataFrame,
+    history: int = 10,
+    min_std_s: float = 0.1,
+    threshold: float = 5.0,
+    bucket: str = SCAN_BUCKET,
+) -> DataFrame:
+    """Gaps that are abnormal for the node itself: z-score above ``threshold``.
+
+    Each gap with at least ``history`` earlier gaps is compared with the mean
+    and population standard deviation (at least ``min_std_s``) of the
+    ``history`` gaps just before it. Gaps are numbered per node; every gap is
+    copied to the ``history`` positions after it and an equi-join on (node,
+    position) gathers each gap's predecessors, so no node is sorted in one task.
+    """
+    known = heartbeats.where(F.col("node_id").isNotNull())
+    seq = with_neighbors(arrivals(known), ["node_id"], "received_at", time_bucket("received_at", bucket), next_=None)
+    gaps = seq.where(F.col("prev").isNotNull()).select(
+        "node_id",
+        F.col("prev").alias("last_seen"),
+        F.col("received_at").alias("next_seen"),
+        (micros_between("received_at", "prev") / 1e6).alias("gap_s"),
+    )
+    numbered = row_index(gaps, ["node_id"], "next_seen", time_bucket("next_seen", bucket))
+    earlier = numbered.select(
+        "node_id",
+        F.explode(F.sequence(F.col("idx") + 1, F.col("idx") + history)).alias("idx"),
+        F.col("gap_s").alias("g"),
+    )
+    stats = earlier.groupBy("node_id", "idx").agg(
+        F.count(F.lit(1)).alias("k"), F.avg("g").alias("m"), F.stddev_pop("g").alias("s")
+    )
+    scored = numbered.join(stats.where(F.col("k") == history), ["node_id", "idx"]).withColumn(
+        "z", (F.col("gap_s") - F.col("m")) / F.greatest(F.col("s"), F.lit(min_std_s))
+    )
+    return scored.where(F.col("z") > threshold).select("node_id", "last_seen", "next_seen", "gap_s", "z")

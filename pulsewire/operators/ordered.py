@@ -111,3 +111,19 @@ def running_max(
         *[local[c] for c in df.columns],
         F.greatest(local["_local"], edges["_carry"]).alias(out),
     )
+
+
+def row_index(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, out: str = "idx") -> DataFrame:
+    """Add ``out``: the 0-based position of each row in its key's ``order``.
+
+    Positions are the rows of earlier buckets (a running sum over the small
+    per-bucket summary) plus the row number within the bucket.
+    """
+    b = df.withColumn(_B, bucket)
+    within = Window.partitionBy(*keys, _B).orderBy(order)
+    local = b.withColumn("_rn", F.row_number().over(within) - 1)
+    summary = b.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_n"))
+    across = (Window.partitionBy(*keys) if keys else Window).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    edges = summary.select(*keys, _B, F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_before"))
+    joined = local.join(edges, _join_on(keys, local, edges), "left")
+    return joined.select(*[local[c] for c in df.columns], (edges["_before"] + local["_rn"]).cast("bigint").alias(out))

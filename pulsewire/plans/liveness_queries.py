@@ -158,6 +158,27 @@ def errors_before_failure(spark: SparkSession, base_dir: str, lookback: str = "6
     return joined.select("node_id", "failed_at", "log_id", "event_time", "message")
 
 
+def adaptive_failure_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heartbeat gaps far outside the node's own recent gap history (z-score above 5)."""
+    return V.abnormal_gaps(_hb(spark, base_dir, "node_id", "received_at"))
+
+
+ADAPTIVE_FAILURE_DETECTION_SQL = """
+WITH arr AS (SELECT DISTINCT node_id, received_at::TIMESTAMP AS t FROM heartbeat_msgs WHERE node_id IS NOT NULL),
+g AS (
+  SELECT node_id, lag(t) OVER (PARTITION BY node_id ORDER BY t) AS last_seen, t AS next_seen,
+         (epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY node_id ORDER BY t))) / 1e6 AS gap_s
+  FROM arr
+), w AS (
+  SELECT *, avg(gap_s) OVER h AS m, stddev_pop(gap_s) OVER h AS s, count(gap_s) OVER h AS k
+  FROM g WHERE gap_s IS NOT NULL
+  WINDOW h AS (PARTITION BY node_id ORDER BY next_seen ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
+)
+SELECT node_id, last_seen, next_seen, gap_s, (gap_s - m) / greatest(s, 0.1) AS z
+FROM w WHERE k = 10 AND (gap_s - m) / greatest(s, 0.1) > 5
+"""
+
+
 def node_health_report(spark: SparkSession, base_dir: str, timeout: str = DEFAULT_TIMEOUT) -> DataFrame:
     """One line per node: service, heartbeats, outages, last contact, logs and errors."""
     hb = _hb(spark, base_dir, "node_id", "received_at").where(F.col("node_id").isNotNull())
