@@ -6,33 +6,62 @@ parser stops after the first value, so the body is parsed wrapped in brackets:
 ``[`` body ``]`` must be an array of exactly one element, and the body must end
 in a character that can close a JSON value. Everything stays in JVM-side
 expressions; no Python runs per row.
+
+Parsing is the expensive step, so ``with_parsed`` adds the parsed body as a
+column in a projection of its own: Catalyst keeps an expensive expression that
+is used several times in its own projection instead of inlining it into every
+use, so each body is parsed once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A character that can end a JSON value, followed only by JSON whitespace.
-_VALUE_TAIL = r'[}\]"0-9el][ \t\r\n]*$'
-# A body whose first non-space character opens an object.
-_OBJECT_HEAD = r"^[ \t\r\n]*\{"
+# Characters that can end a JSON value; JSON whitespace around a value.
+_VALUE_ENDS = ["}", "]", '"', "e", "l", *"0123456789"]
+_JSON_SPACE = " \t\r\n"
 # A JSON number literal.
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+_INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+# Characters after a key within which its number literal must appear.
+_LITERAL_WINDOW = 96
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _ends_a_value(value: Column) -> Column:
+    """The body's last non-space character can close a JSON value (cheaper than a regex)."""
+    return F.substring(F.rtrim(value, F.lit(_JSON_SPACE)), -1, 1).isin(_VALUE_ENDS)
+
+
+def _opens_object(value: Column) -> Column:
+    return F.ltrim(value, F.lit(_JSON_SPACE)).startswith("{")
+
+
 def parsed_json(value: Column | str) -> Column:
-    """The body parsed as a variant when it is one valid JSON value, else null."""
+    """The body parsed as a variant when it is one valid JSON value, else null.
+
+    A self-contained expression; inside a DataFrame prefer ``with_parsed``,
+    which parses each body once.
+    """
     value = _col(value)
     wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     single = first.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(single & value.rlike(_VALUE_TAIL), first)
+    return F.when(single & _ends_a_value(value), first)
+
+
+def with_parsed(df: DataFrame, value: str = "value", out: str = "_json") -> DataFrame:
+    """Add ``out``: the body parsed once as a variant, null unless it is one valid JSON value."""
+    wrapped = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]"))))
+    parts = wrapped.withColumn("_first", F.try_variant_get("_wrapped", "$[0]", "variant")).withColumn(
+        "_single", F.try_variant_get("_wrapped", "$[1]", "variant").isNull()
+    )
+    ok = F.col("_first").isNotNull() & F.col("_single") & _ends_a_value(F.col(value))
+    return parts.withColumn(out, F.when(ok, F.col("_first"))).drop("_wrapped", "_first", "_single")
 
 
 def is_valid_json(value: Column | str) -> Column:
@@ -40,33 +69,56 @@ def is_valid_json(value: Column | str) -> Column:
     return F.coalesce(parsed_json(value).isNotNull(), F.lit(False))
 
 
+def object_of(parsed: Column | str, value: Column | str) -> Column:
+    """The parsed body when it is a JSON object, else null."""
+    return F.when(_opens_object(_col(value)), _col(parsed))
+
+
 def json_object(value: Column | str) -> Column:
     """The body as a variant when it is a valid JSON object, else null."""
-    value = _col(value)
-    return F.when(value.rlike(_OBJECT_HEAD), parsed_json(value))
+    return object_of(parsed_json(value), value)
+
+
+def field_node(doc: Column | str, key: str) -> Column:
+    """Field ``key`` of a parsed object as a variant; null when missing, variant null for JSON null."""
+    return F.try_variant_get(_col(doc), f"$.{key}", "variant")
 
 
 def has_key(doc: Column, key: str) -> Column:
     """True when the parsed object ``doc`` has ``key``, even with a JSON null."""
-    return F.coalesce(F.try_variant_get(doc, f"$.{key}", "variant").isNotNull(), F.lit(False))
+    return F.coalesce(field_node(doc, key).isNotNull(), F.lit(False))
 
 
-def text_field(doc: Column, raw: Column | str, key: str) -> Column:
-    """Field ``key`` of the parsed object ``doc`` as text.
+def node_text(node: Column | str, raw: Column | str, key: str) -> Column:
+    """A field's variant ``node`` as text.
 
     A JSON string gives its content with escapes resolved; a JSON number gives
-    its literal text as written in ``raw`` (the variant keeps only the value, so
-    ``1.50`` would read back as ``1.5``); JSON null or a missing key gives null;
-    other values give their JSON text.
+    its literal text as written in ``raw`` (the variant keeps only the value,
+    so ``1.50`` would read back as ``1.5``); JSON null or a missing key gives
+    null; other values give their JSON text.
     """
-    node = F.try_variant_get(doc, f"$.{key}", "variant")
-    as_text = F.try_variant_get(doc, f"$.{key}", "string")
-    literal = F.regexp_extract(_col(raw), rf'"{key}"[ \t\r\n]*:[ \t\r\n]*({_NUMBER})', 1)
-    numeric = F.schema_of_variant(node).rlike(_NUMERIC_TYPES)
-    return F.when(numeric & (literal != ""), literal).otherwise(as_text)
+    node = _col(node)
+    as_text = F.try_variant_get(node, "$", "string")
+    kind = F.schema_of_variant(node)
+    numeric = kind.isin(*_INTEGRAL_TYPES) | kind.startswith("DECIMAL")
+    # Only the text right after the key can hold the literal; search there, not the whole body.
+    at = F.locate(f'"{key}"', _col(raw))
+    near = F.substring(_col(raw), at, len(key) + 2 + _LITERAL_WINDOW)
+    literal = F.regexp_extract(near, rf'^"{key}"[ \t\r\n]*:[ \t\r\n]*({_NUMBER})', 1)
+    return F.when(numeric & (at > 0) & (literal != ""), literal).otherwise(as_text)
+
+
+def text_field(doc: Column, raw: Column | str, key: str) -> Column:
+    """Field ``key`` of the parsed object ``doc`` as text (see ``node_text``)."""
+    return node_text(field_node(doc, key), raw, key)
+
+
+def node_string(node: Column | str) -> Column:
+    """A field's variant ``node`` only when it is a JSON string, else null."""
+    node = _col(node)
+    return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(node, "$", "string"))
 
 
 def string_field(doc: Column, key: str) -> Column:
     """Field ``key`` only when it is a JSON string, else null."""
-    node = F.try_variant_get(doc, f"$.{key}", "variant")
-    return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(doc, f"$.{key}", "string"))
+    return node_string(field_node(doc, key))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsewire.config import MAX_EPOCH_SECOND
@@ -23,8 +23,9 @@ _UNITS = {
     "day": 86_400_000_000,
 }
 
-# A decimal number: optional sign, digits, optional fraction; group 1 holds the digits.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+)(\.[0-9]+)?$"
+# A decimal number: optional sign, digits, optional fraction. Group 1 holds the
+# whole-number digits without leading zeros (at least one digit is kept).
+_DECIMAL_TEXT = r"^[+-]?0*([0-9]+)(?:\.[0-9]+)?$"
 
 
 def duration_us(duration: str) -> int:
@@ -80,11 +81,19 @@ def epoch_text_to_time(text: Column | str) -> Column:
     0..253402300799 give null, so millisecond values give null too.
     """
     text = _col(text)
-    digits = F.regexp_replace(F.regexp_extract(text, _DECIMAL_TEXT, 1), r"^0+(?=[0-9])", "")
+    return _seconds_to_time(text, F.regexp_extract(text, _DECIMAL_TEXT, 1))
+
+
+def _seconds_to_time(text: Column, digits: Column) -> Column:
     magnitude = F.when((F.length(digits) >= 1) & (F.length(digits) <= 12), digits.cast("bigint"))
     negative = text.startswith("-") & (magnitude > 0)
-    seconds = F.when(~negative & (magnitude <= MAX_EPOCH_SECOND), magnitude)
-    return F.timestamp_seconds(seconds)
+    return F.timestamp_seconds(F.when(~negative & (magnitude <= MAX_EPOCH_SECOND), magnitude))
+
+
+def with_epoch_time(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out`` as ``epoch_text_to_time(text)``, matching the text only once per row."""
+    staged = df.withColumn("_digits", F.regexp_extract(F.col(text), _DECIMAL_TEXT, 1))
+    return staged.withColumn(out, _seconds_to_time(F.col(text), F.col("_digits"))).drop("_digits")
 
 
 def epoch_double_to_time(seconds: Column | str) -> Column:

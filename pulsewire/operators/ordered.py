@@ -6,6 +6,12 @@ These helpers cut each key's timeline into coarse buckets (a time bucket or an
 id range): rows are ordered only within ``(key, bucket)``, and a small summary
 table with one row per ``(key, bucket)`` carries values across bucket
 boundaries. The result is exact.
+
+The input is shuffled once: the summary is aggregated from the windowed rows,
+which are already partitioned by ``(key, bucket)``, and the final join uses
+the same partitioning, so neither needs another exchange of the input. Keys
+are carried as a null flag plus a non-null value so that null keys form one
+group and plain equi-joins apply.
 """
 
 from __future__ import annotations
@@ -14,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from pulsewire.functions.times import bucket_index, duration_us
 
@@ -25,10 +32,31 @@ def time_bucket(ts: str, size: str) -> Column:
     return bucket_index(F.unix_micros(F.col(ts)), duration_us(size))
 
 
-def _join_on(keys: Sequence[str], left: DataFrame, right: DataFrame) -> list[Column]:
-    cond = [left[_B] == right[_B]]
-    cond += [left[k].eqNullSafe(right[k]) for k in keys]
-    return cond
+def _keyed(df: DataFrame, keys: Sequence[str], bucket: Column) -> tuple[DataFrame, list[str]]:
+    """Add internal key columns (null flag and non-null value per key) and the bucket."""
+    cols, names = [F.col(c) for c in df.columns], []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        if isinstance(dtype, StringType):
+            filler = F.lit("")
+        elif isinstance(dtype, NumericType):
+            filler = F.lit(0).cast(dtype)
+        else:
+            raise TypeError(f"ordered scans need string or numeric keys, got {dtype} for {k}")
+        cols += [F.col(k).isNull().alias(f"_kn{i}"), F.coalesce(F.col(k), filler).alias(f"_kv{i}")]
+        names += [f"_kn{i}", f"_kv{i}"]
+    return df.select(*cols, bucket.alias(_B)), names
+
+
+def _windowed(c: str) -> Column:
+    """Column ``c`` read through the window's row number (always at least 1).
+
+    The per-bucket summary aggregates these so that it stays above the window
+    operator: both then share the window's exchange, and the input is scanned
+    and shuffled once. Without it Catalyst drops the window from the summary's
+    plan and reads the input a second time.
+    """
+    return F.when(F.col("_rn") > 0, F.col(c))
 
 
 def with_neighbors(
@@ -46,37 +74,36 @@ def with_neighbors(
     along ``order``. ``carry`` columns of the previous row are added as
     ``prev_<name>``. Null keys form one group of their own.
     """
-    b = df.withColumn(_B, bucket)
-    within = Window.partitionBy(*keys, _B).orderBy(order)
-    cols = [F.col(c) for c in b.columns]
+    b, kcols = _keyed(df, keys, bucket)
+    within = Window.partitionBy(*kcols, _B).orderBy(order)
+    extra = [F.row_number().over(within).alias("_rn")]
     if prev:
-        cols.append(F.lag(order).over(within).alias("_lp"))
-        cols += [F.lag(c).over(within).alias(f"_lp_{c}") for c in carry]
+        extra.append(F.lag(order).over(within).alias("_lp"))
+        extra += [F.lag(c).over(within).alias(f"_lp_{c}") for c in carry]
     if next_:
-        cols.append(F.lead(order).over(within).alias("_ln"))
-    local = b.select(*cols)
-
-    aggs = [F.min(order).alias("_bmin"), F.max(order).alias("_bmax")]
-    aggs += [F.max_by(c, order).alias(f"_blast_{c}") for c in carry]
-    summary = b.groupBy(*keys, _B).agg(*aggs)
-    across = Window.partitionBy(*keys).orderBy(_B)
-    scols = [*keys, _B]
+        extra.append(F.lead(order).over(within).alias("_ln"))
+    local = b.select("*", *extra)
+
+    aggs = [F.min(_windowed(order)).alias("_bmin"), F.max(_windowed(order)).alias("_bmax")]
+    aggs += [F.max_by(c, _windowed(order)).alias(f"_blast_{c}") for c in carry]
+    summary = local.groupBy(*kcols, _B).agg(*aggs)
+    across = Window.partitionBy(*kcols).orderBy(_B)
+    scols = [*kcols, _B]
     if prev:
         scols.append(F.lag("_bmax").over(across).alias("_cp"))
         scols += [F.lag(f"_blast_{c}").over(across).alias(f"_cp_{c}") for c in carry]
     if next_:
         scols.append(F.lead("_bmin").over(across).alias("_cn"))
-    edges = summary.select(*scols)
+    joined = local.join(summary.select(*scols), [*kcols, _B], "left")
 
-    joined = local.join(edges, _join_on(keys, local, edges), "left")
-    out = [local[c] for c in df.columns]
+    out = []
     if prev:
-        first = local["_lp"].isNull()
-        out.append(F.coalesce(local["_lp"], edges["_cp"]).alias(prev))
-        out += [F.when(first, edges[f"_cp_{c}"]).otherwise(local[f"_lp_{c}"]).alias(f"prev_{c}") for c in carry]
+        first = F.col("_lp").isNull()
+        out.append(F.coalesce(F.col("_lp"), F.col("_cp")).alias(prev))
+        out += [F.when(first, F.col(f"_cp_{c}")).otherwise(F.col(f"_lp_{c}")).alias(f"prev_{c}") for c in carry]
     if next_:
-        out.append(F.coalesce(local["_ln"], edges["_cn"]).alias(next_))
-    return joined.select(*out)
+        out.append(F.coalesce(F.col("_ln"), F.col("_cn")).alias(next_))
+    return joined.select(*df.columns, *out)
 
 
 def running_max(
@@ -96,21 +123,19 @@ def running_max(
     global order, in which case only the per-bucket summary is ordered as a
     whole.
     """
-    b = df.withColumn(_B, bucket)
-    within = Window.partitionBy(*keys, _B).orderBy(order)
+    b, kcols = _keyed(df, keys, bucket)
+    within = Window.partitionBy(*kcols, _B).orderBy(order)
     if exclusive:
         within = within.rowsBetween(Window.unboundedPreceding, -1)
     else:
         within = within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    local = b.withColumn("_local", F.max(value).over(within))
-    summary = b.groupBy(*keys, _B).agg(F.max(value).alias("_bmax"))
-    across = (Window.partitionBy(*keys) if keys else Window).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    edges = summary.select(*keys, _B, F.max("_bmax").over(across).alias("_carry"))
-    joined = local.join(edges, _join_on(keys, local, edges), "left")
-    return joined.select(
-        *[local[c] for c in df.columns],
-        F.greatest(local["_local"], edges["_carry"]).alias(out),
-    )
+    rows = Window.partitionBy(*kcols, _B).orderBy(order)
+    local = b.withColumn("_local", F.max(value).over(within)).withColumn("_rn", F.row_number().over(rows))
+    summary = local.groupBy(*kcols, _B).agg(F.max(_windowed(value)).alias("_bmax"))
+    across = (Window.partitionBy(*kcols) if kcols else Window).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    edges = summary.select(*kcols, _B, F.max("_bmax").over(across).alias("_carry"))
+    joined = local.join(edges, [*kcols, _B], "left")
+    return joined.select(*df.columns, F.greatest(F.col("_local"), F.col("_carry")).alias(out))
 
 
 def row_index(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, out: str = "idx") -> DataFrame:
@@ -119,11 +144,11 @@ def row_index(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, ou
     Positions are the rows of earlier buckets (a running sum over the small
     per-bucket summary) plus the row number within the bucket.
     """
-    b = df.withColumn(_B, bucket)
-    within = Window.partitionBy(*keys, _B).orderBy(order)
-    local = b.withColumn("_rn", F.row_number().over(within) - 1)
-    summary = b.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_n"))
-    across = (Window.partitionBy(*keys) if keys else Window).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    edges = summary.select(*keys, _B, F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_before"))
-    joined = local.join(edges, _join_on(keys, local, edges), "left")
-    return joined.select(*[local[c] for c in df.columns], (edges["_before"] + local["_rn"]).cast("bigint").alias(out))
+    b, kcols = _keyed(df, keys, bucket)
+    within = Window.partitionBy(*kcols, _B).orderBy(order)
+    local = b.withColumn("_rn", F.row_number().over(within))
+    summary = local.groupBy(*kcols, _B).agg(F.count(_windowed("_rn")).alias("_n"))
+    across = (Window.partitionBy(*kcols) if kcols else Window).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    edges = summary.select(*kcols, _B, F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_before"))
+    joined = local.join(edges, [*kcols, _B], "left")
+    return joined.select(*df.columns, (F.col("_before") + F.col("_rn") - 1).cast("bigint").alias(out))

@@ -17,8 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsewire.config import WINDOW_SIZE
-from pulsewire.functions.json_fields import has_key, is_valid_json, json_object, string_field, text_field
-from pulsewire.functions.times import epoch_text_to_time
+from pulsewire.functions.json_fields import field_node, node_string, node_text, object_of, with_parsed
+from pulsewire.functions.times import with_epoch_time
+
+
+FIELDS = ("user_id", "emoji_type", "timestamp")
+
+
+def _with_nodes(msgs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns, the body, ``_json`` (parsed once) and one variant node per field."""
+    cols = list(dict.fromkeys([*keep, "value"]))
+    parsed = with_parsed(msgs.select(*cols))
+    doc = object_of("_json", "value")
+    return parsed.select(*cols, "_json", *[field_node(doc, k).alias(f"_n_{k}") for k in FIELDS])
 
 
 def decode(msgs: DataFrame, keep: Sequence[str] = ("record_id", "received_at")) -> DataFrame:
@@ -28,23 +39,29 @@ def decode(msgs: DataFrame, keep: Sequence[str] = ("record_id", "received_at"))
     Strings give their content with escapes resolved (so raw and escaped emoji
     are equal), numbers their literal text, null or a missing key null.
     """
-    doc = json_object("value")
-    return msgs.select(
+    nodes = _with_nodes(msgs, keep)
+    return nodes.select(
         *keep,
-        text_field(doc, "value", "user_id").alias("user_id"),
-        text_field(doc, "value", "emoji_type").alias("emoji_type"),
-        text_field(doc, "value", "timestamp").alias("ts_text"),
+        node_text("_n_user_id", "value", "user_id").alias("user_id"),
+        node_text("_n_emoji_type", "value", "emoji_type").alias("emoji_type"),
+        node_text("_n_timestamp", "value", "timestamp").alias("ts_text"),
     )
 
 
 def with_event_time(decoded: DataFrame, keep_text: bool = False) -> DataFrame:
     """Add whole-second UTC ``event_time`` from ``ts_text`` (null when unusable)."""
-    out = decoded.withColumn("event_time", epoch_text_to_time("ts_text"))
+    out = with_epoch_time(decoded, "ts_text", "event_time")
     return out if keep_text else out.drop("ts_text")
 
 
 def dedup(df: DataFrame, key: str = "record_id") -> DataFrame:
-    """Keep one row per ``key``; rows sharing the key are identical copies."""
+    """Keep one row per ``key``; rows sharing the key are identical copies.
+
+    The other columns become aggregate outputs (``first``), which also keeps
+    later filters on decoded columns above this point: a filter on a grouping
+    column would be pushed down through the decoding projections and repeat
+    the JSON parse inside the filter.
+    """
     return df.dropDuplicates([key])
 
 
@@ -62,13 +79,13 @@ def admission(msgs: DataFrame) -> DataFrame:
     The two decisions are independent: a valid body without the key is still
     forwarded.
     """
-    doc = json_object("value")
-    acknowledged = F.coalesce(doc.isNotNull() & has_key(doc, "emoji_type"), F.lit(False))
-    return msgs.select(
+    nodes = _with_nodes(msgs, ("record_id",))
+    acknowledged = F.col("_n_emoji_type").isNotNull()
+    return nodes.select(
         "record_id",
-        is_valid_json("value").alias("forwarded"),
+        F.col("_json").isNotNull().alias("forwarded"),
         F.when(acknowledged, 200).otherwise(500).cast("int").alias("status_code"),
-        F.when(acknowledged, string_field(doc, "emoji_type")).alias("emoji"),
+        F.when(acknowledged, node_string("_n_emoji_type")).alias("emoji"),
     )
 
 
@@ -191,12 +208,21 @@ def validate(msgs: DataFrame, catalog: DataFrame) -> DataFrame:
     Checks in order: ``not_json``, ``not_object``, ``no_user``, ``no_emoji``,
     ``unknown_emoji`` (not exactly an active catalog emoji) and ``bad_time``.
     """
-    decoded = with_event_time(decode(msgs, keep=[c for c in msgs.columns]))
+    nodes = _with_nodes(msgs, msgs.columns)
+    decoded = nodes.select(
+        *msgs.columns,
+        F.col("_json").isNotNull().alias("_valid"),
+        object_of("_json", "value").isNotNull().alias("_object"),
+        node_text("_n_user_id", "value", "user_id").alias("user_id"),
+        node_text("_n_emoji_type", "value", "emoji_type").alias("emoji_type"),
+        node_text("_n_timestamp", "value", "timestamp").alias("_ts_text"),
+    )
+    decoded = with_epoch_time(decoded, "_ts_text", "event_time").drop("_ts_text")
     active = catalog.where(F.col("active")).select(F.col("emoji").alias("emoji_type"), F.lit(True).alias("_active"))
     joined = decoded.join(active, "emoji_type", "left")
     checks = [
-        (~is_valid_json("value"), "not_json"),
-        (json_object("value").isNull(), "not_object"),
+        (~F.col("_valid"), "not_json"),
+        (~F.col("_object"), "not_object"),
         (F.col("user_id").isNull(), "no_user"),
         (F.col("emoji_type").isNull(), "no_emoji"),
         (F.col("_active").isNull(), "unknown_emoji"),
@@ -205,7 +231,7 @@ def validate(msgs: DataFrame, catalog: DataFrame) -> DataFrame:
     reason: Column = F.lit(None).cast("string")
     for cond, name in reversed(checks):
         reason = F.when(cond, F.lit(name)).otherwise(reason)
-    return joined.withColumn("reason", reason).drop("_active")
+    return joined.withColumn("reason", reason).drop("_active", "_valid", "_object")
 
 
 def _stable_id(*parts: Column) -> Column:
@@ -223,12 +249,11 @@ def outcome_logs(msgs: DataFrame, service: str = "SERVER", node_id: int = 2) ->
     with nested details. Ids are hashes of the service and record id, so a
     retried job writes the same ids.
     """
-    doc = json_object("value")
-    outcome = msgs.select(
+    outcome = _with_nodes(msgs, ("record_id", "received_at")).select(
         "record_id",
         "received_at",
-        F.coalesce(doc.isNotNull() & has_key(doc, "emoji_type"), F.lit(False)).alias("acknowledged"),
-        text_field(doc, "value", "emoji_type").alias("emoji_type"),
+        F.col("_n_emoji_type").isNotNull().alias("acknowledged"),
+        node_text("_n_emoji_type", "value", "emoji_type").alias("emoji_type"),
     )
     emoji = F.coalesce(F.col("emoji_type"), F.lit(""))
     ok = F.col("acknowledged")

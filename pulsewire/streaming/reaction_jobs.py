@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewire.config import CLUSTERS, LEAVES, MAIN_TOPIC, SUBSCRIBERS, WATERMARK_DELAY, WINDOW_SIZE
-from pulsewire.functions.json_fields import is_valid_json
+from pulsewire.functions.json_fields import with_parsed
 from pulsewire.functions.times import utc_date
 from pulsewire.operators import delivery as D
 from pulsewire.operators import reactions as R
@@ -238,7 +238,7 @@ def start_ingest(
     ``rejects`` with their record id; every post's reply goes to ``replies``.
     Each micro-batch's outputs are written idempotently by batch id.
     """
-    posts = dedup_records(msgs).withColumn("_valid", is_valid_json("value"))
+    posts = with_parsed(dedup_records(msgs)).withColumn("_valid", F.col("_json").isNotNull()).drop("_json")
     write = idempotent_writer(
         {
             f"{topic_dir}/emoji_topic": lambda b: b.where("_valid").select("record_id", "value", "received_at"),
