@@ -45,15 +45,15 @@ def start_heartbeat_routing(heartbeats: DataFrame, topic_dir: str, checkpoint: s
 def read_heartbeat_topics(
     spark: SparkSession, topic_dir: str, origins: Sequence[str] = HEARTBEAT_ORIGINS
 ) -> DataFrame:
-    """The heartbeat topics of all collectors as one stream (a union of the topic folders)."""
-    streams = [
-        spark.readStream.schema(SCHEMAS["heartbeat_msgs"]).parquet(f"{topic_dir}/topic={o}Heartbeat")
-        for o in origins
-    ]
-    merged = streams[0]
-    for s in streams[1:]:
-        merged = merged.unionByName(s)
-    return merged
+    """The heartbeat topics of all collectors as one stream.
+
+    The topics are partitions of one folder, so a single file source reads
+    them together and a filter on the partition column picks the collectors'
+    topics; a collector whose topic has no file yet simply adds nothing.
+    """
+    schema = SCHEMAS["heartbeat_msgs"] + ", topic string"
+    topics = [f"{o}Heartbeat" for o in origins]
+    return spark.readStream.schema(schema).parquet(topic_dir).where(F.col("topic").isin(topics)).drop("topic")
 
 
 def clock_ticks(spark: SparkSession, every: str = "1 second") -> DataFrame:

@@ -82,3 +82,36 @@ def normalize(pdf: pd.DataFrame) -> list[tuple]:
 
 def spark_rows(df) -> list[tuple]:
     return normalize(pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns))
+
+
+T0 = 1704067200  # 2024-01-01 00:00:00 UTC; golden cases count seconds from here.
+
+
+def ts(seconds: float) -> dt.datetime:
+    """Naive UTC datetime ``seconds`` after ``T0``."""
+    return dt.datetime(2024, 1, 1) + dt.timedelta(seconds=seconds)
+
+
+def write_tables(spark, folder: str, **tables) -> str:
+    """Write small made-up tables (lists of tuples) under ``folder`` with the service's schemas."""
+    from pulsewire.sources.tables import SCHEMAS
+
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(folder, f"{name}.parquet")
+        )
+    return folder
+
+
+def reaction_rows(items) -> list[tuple]:
+    """Reaction records from ``(emoji, seconds)`` pairs; ``None`` leaves a field out."""
+    import json
+
+    rows = []
+    for i, (emoji, sec) in enumerate(items, start=1):
+        body = {"user_id": f"user_{i % 3}"}
+        body["emoji_type"] = emoji
+        if sec is not None:
+            body["timestamp"] = T0 + sec
+        rows.append((i, i % 4, json.dumps(body, ensure_ascii=False), ts(sec if sec is not None else 0)))
+    return rows
