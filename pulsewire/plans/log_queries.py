@@ -38,6 +38,13 @@ def log_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.route(_logs(spark, base_dir))
 
 
+def log_route_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log level (null included), the rows that no route accepts."""
+    logs = _logs(spark, base_dir).select("log_level")
+    dropped = logs.where(~F.coalesce(F.col("log_level").isin(list(L.LOG_ROUTES)), F.lit(False)))
+    return dropped.groupBy("log_level").agg(F.count(F.lit(1)).alias("dropped"))
+
+
 def error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every routed ERROR row with its details flattened."""
     return L.error_alerts(_logs(spark, base_dir))
@@ -278,3 +285,8 @@ SELECT log_id, reason, node_id, log_level, timestamp FROM (
   END AS reason FROM records
 ) WHERE reason IS NOT NULL
 """
+
+LOG_ROUTE_DROPS_SQL = """
+SELECT log_level, count(*) AS dropped FROM log_msgs
+WHERE log_level IS NULL OR log_level NOT IN ('INFO', 'ERROR') GROUP BY log_level
+"""
