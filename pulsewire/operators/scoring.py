@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pulsewire.functions.times import duration_us, floor_time, micros_between
 from pulsewire.operators.ordered import time_bucket, with_neighbors
+from pulsewire.sources.store import materialize
 
 # A human rarely sends two reactions less than this many microseconds apart.
 FAST_GAP_US = 1_000_000
@@ -29,16 +30,24 @@ def bot_scores(reactions: DataFrame, min_reactions: int = 50, threshold: float =
     regularity ``1 - min(gap_cv, 1)``. Users with at least ``min_reactions``
     records and a score of at least ``threshold`` are ``likely_bot``.
     """
-    arrivals = reactions.where(F.col("user_id").isNotNull() & F.col("received_at").isNotNull())
-    distinct = arrivals.select("user_id", "received_at").distinct()
-    gaps = with_neighbors(distinct, ["user_id"], "received_at", time_bucket("received_at", "1 hour"), next_=None)
+    arrivals = (
+        reactions.where(F.col("user_id").isNotNull() & F.col("received_at").isNotNull())
+        .groupBy("user_id", "received_at")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    gaps = with_neighbors(arrivals, ["user_id"], "received_at", time_bucket("received_at", "1 hour"), next_=None)
     gaps = gaps.withColumn("gap_us", micros_between("received_at", "prev"))
-    timing = gaps.groupBy("user_id").agg(
-        (F.avg("gap_us") / 1e6).alias("mean_gap_s"),
-        (F.stddev_pop("gap_us") / F.avg("gap_us")).alias("gap_cv"),
-        (F.count_if(F.col("gap_us") < FAST_GAP_US) / F.greatest(F.count("gap_us"), F.lit(1))).alias("fast_share"),
+    # One row per user, read three times below (median, spread, scores): computed once.
+    volume = materialize(
+        gaps.groupBy("user_id").agg(
+            F.sum("n").alias("reactions"),
+            (F.avg("gap_us") / 1e6).alias("mean_gap_s"),
+            (F.stddev_pop("gap_us") / F.avg("gap_us")).alias("gap_cv"),
+            (F.count_if(F.col("gap_us") < FAST_GAP_US) / F.greatest(F.count("gap_us"), F.lit(1))).alias(
+                "fast_share"
+            ),
+        )
     )
-    volume = arrivals.groupBy("user_id").agg(F.count(F.lit(1)).alias("reactions"))
     logn = F.log10(F.col("reactions"))
     med = volume.select(F.percentile_approx(F.log10("reactions"), 0.5, 10000)).scalar()
     mad = (
@@ -47,7 +56,7 @@ def bot_scores(reactions: DataFrame, min_reactions: int = 50, threshold: float =
         .scalar()
     )
     z = (logn - med) / F.greatest(mad * 1.4826, F.lit(1e-9))
-    scored = volume.join(timing, "user_id", "left").withColumn("volume_z", z)
+    scored = volume.withColumn("volume_z", z)
     regular = 1 - F.least(F.coalesce(F.col("gap_cv"), F.lit(1.0)), F.lit(1.0))
     score = F.greatest(F.col("volume_z"), F.lit(0.0)) + 3 * F.coalesce(F.col("fast_share"), F.lit(0.0)) + regular
     return scored.select(
@@ -106,6 +115,7 @@ def volume_forecast(reactions: DataFrame, history: str = "14 days") -> DataFrame
     hourly = timed.groupBy(floor_time("event_time", "1 hour").alias("hour_start"), "emoji_type").agg(
         F.count(F.lit(1)).alias("n")
     )
+    hourly = materialize(hourly)  # read for the last hour and for the series
     last = hourly.select(F.max("hour_start")).scalar()
     start = F.timestamp_micros(F.unix_micros(last) - duration_us(history))
     return (

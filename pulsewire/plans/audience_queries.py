@@ -13,6 +13,7 @@ from pulsewire.operators import liveness as V
 from pulsewire.operators import logs as L
 from pulsewire.operators import reactions as R
 from pulsewire.operators import scoring as SC
+from pulsewire.sources import store as S
 from pulsewire.sources import tables as T
 
 
@@ -134,7 +135,7 @@ def outcome_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    winners = A.winners(_timed(spark, base_dir))
+    winners = S.materialize(A.winners(_timed(spark, base_dir)))
     sessions = T.client_sessions(spark, base_dir, "session_id", "user_id", "leaf_topic", "joined_at", "left_at")
     return winners, D.session_feed(winners, sessions, LEAVES)
 

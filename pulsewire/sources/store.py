@@ -21,6 +21,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once and cut its lineage.
+
+    For results that a plan uses more than once (a scalar bound and a join,
+    or both sides of a self-join): without this the whole upstream pipeline
+    runs once per use. The data goes to the shared checkpoint folder, so a
+    lost executor does not lose it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_partitioned(df: DataFrame, path: str, date_col: str, replace_days: bool = False) -> None:
     """Write ``df`` as Parquet partitioned by ``date_col``.
 
