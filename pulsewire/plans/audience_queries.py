@@ -13,6 +13,7 @@ from pulsewire.operators import liveness as V
 from pulsewire.operators import logs as L
 from pulsewire.operators import reactions as R
 from pulsewire.operators import scoring as SC
+from pulsewire.plans.reaction_queries import REACTIONS_CTE_SQL, WINNERS_CTE_SQL
 from pulsewire.sources import store as S
 from pulsewire.sources import tables as T
 
@@ -213,3 +214,140 @@ def incident_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.coalesce(c, zero).alias(c) for c in ("reactions", "error_logs", "failures", "failing_nodes")],
     )
 
+
+# Reference SQL (DuckDB), built on the decoded reactions CTE of reaction_queries.
+EMOJI_HOURLY_COUNTS_SQL = REACTIONS_CTE_SQL + """
+, c AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, emoji_type, count(*) AS reaction_count
+  FROM reactions WHERE event_time IS NOT NULL GROUP BY ALL
+)
+SELECT *, sum(reaction_count) OVER (PARTITION BY hour_start) AS hour_total,
+       reaction_count / sum(reaction_count) OVER (PARTITION BY hour_start) AS share
+FROM c
+"""
+
+TOP_REACTORS_SQL = REACTIONS_CTE_SQL + """
+, c AS (
+  SELECT event_time::DATE AS day, user_id, count(*) AS reaction_count
+  FROM reactions WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+)
+SELECT day, rank::INT AS rank, user_id, reaction_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY reaction_count DESC, encode(user_id)) AS rank FROM c
+) WHERE rank <= 10
+"""
+
+REACTION_FLOOD_USERS_SQL = REACTIONS_CTE_SQL + """
+SELECT user_id, make_timestamp(epoch_us(event_time) // 2000000 * 2000000) AS window_start, count(*) AS reaction_count
+FROM reactions WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL HAVING count(*) > 5
+"""
+
+DISTINCT_REACTORS_HOURLY_SQL = REACTIONS_CTE_SQL + """
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, count(*) AS reactions, count(DISTINCT user_id) AS users
+FROM reactions WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+LATE_REACTION_AUDIT_SQL = REACTIONS_CTE_SQL + """
+, w AS (
+  SELECT record_id, event_time, received_at,
+         make_timestamp(epoch_us(event_time) // 2000000 * 2000000 + 2000000) AS window_end,
+         max(event_time) OVER (ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 1 SECOND AS watermark
+  FROM reactions
+)
+SELECT record_id, event_time, window_end, watermark, received_at FROM w
+WHERE event_time IS NOT NULL AND watermark IS NOT NULL AND window_end <= watermark
+"""
+
+TRENDING_EMOJI_SLIDING_SQL = REACTIONS_CTE_SQL + """
+, exploded AS (
+  SELECT emoji_type, (epoch_us(event_time) // 2000000 - k) * 2000000 AS s
+  FROM reactions, range(0, 5) t(k) WHERE event_time IS NOT NULL
+), c AS (SELECT s, emoji_type, count(*) AS n FROM exploded GROUP BY ALL),
+totals AS (SELECT s, sum(n) AS total FROM c GROUP BY s),
+leaders AS (
+  SELECT s, emoji_type AS leader, n AS leader_count FROM c WHERE emoji_type IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY s ORDER BY n DESC, encode(emoji_type)) = 1
+)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 10000000) AS window_end, leader, leader_count, total
+FROM leaders JOIN totals USING (s)
+"""
+
+WINNER_STREAKS_SQL = WINNERS_CTE_SQL + """
+, runs AS (
+  SELECT *, epoch_us(window_start) // 2000000
+            - row_number() OVER (PARTITION BY max_emoji ORDER BY window_start) AS grp
+  FROM winners
+)
+SELECT min(window_start) AS streak_start, max(window_end) AS streak_end, max_emoji,
+       count(*) AS windows, sum(max_count) AS reactions
+FROM runs GROUP BY max_emoji, grp HAVING count(*) >= 5
+"""
+
+USER_REACTION_BURSTS_SQL = REACTIONS_CTE_SQL + """
+, r AS (SELECT user_id, emoji_type, event_time FROM reactions WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) IS NULL
+                   OR event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) >= INTERVAL 30 SECOND
+                 THEN 1 ELSE 0 END AS starts
+  FROM r
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time, starts DESC
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
+  FROM flagged
+), per_emoji AS (
+  SELECT user_id, burst, emoji_type, count(*) AS n FROM numbered WHERE emoji_type IS NOT NULL GROUP BY ALL
+), top AS (
+  SELECT user_id, burst, emoji_type AS top_emoji FROM per_emoji
+  QUALIFY row_number() OVER (PARTITION BY user_id, burst ORDER BY n DESC, encode(emoji_type)) = 1
+)
+SELECT b.user_id, min(b.event_time) AS burst_start, max(b.event_time) AS burst_last, count(*) AS reactions,
+       any_value(t.top_emoji) AS top_emoji
+FROM numbered b LEFT JOIN top t USING (user_id, burst)
+GROUP BY b.user_id, b.burst HAVING count(*) >= 10
+"""
+
+UNKNOWN_EMOJI_COUNTS_SQL = REACTIONS_CTE_SQL + """
+SELECT r.emoji_type, CASE WHEN c.emoji IS NOT NULL THEN 'retired' ELSE 'unknown' END AS kind,
+       count(*) AS records, count(DISTINCT r.user_id) AS users
+FROM reactions r LEFT JOIN emoji_catalog c ON c.emoji = r.emoji_type
+WHERE r.emoji_type IS NOT NULL AND r.emoji_type NOT IN (SELECT emoji FROM emoji_catalog WHERE active)
+GROUP BY ALL
+"""
+
+HEAVY_HITTER_USERS_SQL = REACTIONS_CTE_SQL + """
+SELECT rank::INT AS rank, user_id, est_count FROM (
+  SELECT user_id, count(*) AS est_count, row_number() OVER (ORDER BY count(*) DESC, encode(user_id)) AS rank
+  FROM reactions WHERE user_id IS NOT NULL GROUP BY user_id
+) WHERE rank <= 20
+"""
+
+SESSION_FEED_SUMMARY_SQL = WINNERS_CTE_SQL + """
+, feed AS (
+  SELECT c.session_id, w.max_emoji
+  FROM client_sessions c JOIN winners w
+    ON w.window_end >= c.joined_at::TIMESTAMP AND (c.left_at IS NULL OR w.window_end < c.left_at::TIMESTAMP)
+  WHERE c.leaf_topic IN ('c1s1','c1s2','c1s3','c2s1','c2s2','c2s3','c3s1','c3s2','c3s3')
+), per_emoji AS (SELECT session_id, max_emoji, count(*) AS n FROM feed GROUP BY ALL),
+agg AS (
+  SELECT session_id, sum(n) AS received, count(*) AS distinct_emoji,
+         arg_min(max_emoji, (-n, encode(max_emoji))) AS top_emoji
+  FROM per_emoji GROUP BY session_id
+)
+SELECT c.session_id, c.user_id, c.leaf_topic, coalesce(a.received, 0) AS received,
+       coalesce(a.distinct_emoji, 0) AS distinct_emoji, a.top_emoji
+FROM client_sessions c LEFT JOIN agg a USING (session_id)
+"""
+
+SESSION_CONCURRENCY_SQL = """
+WITH s AS (
+  SELECT session_id, user_id, leaf_topic, joined_at::TIMESTAMP AS j, left_at::TIMESTAMP AS l FROM client_sessions
+  WHERE leaf_topic IS NOT NULL AND (left_at IS NULL OR left_at >= joined_at)
+), b AS (
+  SELECT date_trunc('minute', min(j) + INTERVAL 59999999 MICROSECOND) AS lo,
+         date_trunc('minute', max(greatest(j, coalesce(l, j)))) AS hi FROM s
+), m AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute FROM b)
+SELECT m.minute, s.leaf_topic, count(*) AS sessions, count(DISTINCT s.user_id) AS users
+FROM m JOIN s ON s.j <= m.minute AND (s.l IS NULL OR m.minute < s.l)
+GROUP BY ALL
+"""
+
