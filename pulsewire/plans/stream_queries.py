@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewire.config import CLUSTERS, MAIN_TOPIC, use_utc
+from pulsewire.plans.reaction_queries import REACTIONS_CTE_SQL, WINNERS_CTE_SQL
 from pulsewire.sources import store as S
 from pulsewire.sources import tables as T
 from pulsewire.streaming import liveness_jobs as LJ
@@ -195,3 +196,96 @@ def log_index_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     GJ.start_log_index(spark, f"{work}/archive", f"{work}/store", f"{work}/rejects", f"{work}/checkpoints/index")
     cols = ("log_date", "log_id", "node_id", "log_level", "message", "service_name", "error_details", "timestamp", "event_time")
     return spark.read.parquet(f"{work}/store").select(*cols)
+
+
+# Reference SQL (DuckDB): what each job has published once its input is drained.
+# Window jobs emit only windows that closed: end at most the last event time minus 1 s.
+CLOSED_WINDOWS_SQL = """
+, closed AS (SELECT max(event_time) - INTERVAL 1 SECOND AS wm FROM reactions)
+"""
+
+STREAM_WINDOW_COUNTS_SQL = REACTIONS_CTE_SQL + CLOSED_WINDOWS_SQL + """
+, counts AS (
+  SELECT make_timestamp(epoch_us(event_time) // 2000000 * 2000000) AS window_start,
+         make_timestamp(epoch_us(event_time) // 2000000 * 2000000 + 2000000) AS window_end,
+         emoji_type, count(*) AS reaction_count
+  FROM reactions WHERE event_time IS NOT NULL GROUP BY ALL
+)
+SELECT counts.* FROM counts, closed WHERE window_end <= wm
+"""
+
+STREAM_WINDOW_WINNER_SQL = WINNERS_CTE_SQL + """
+, closed AS (SELECT max(event_time) - INTERVAL 1 SECOND AS wm FROM reactions)
+SELECT window_start, window_end, max_emoji, max_count FROM winners, closed WHERE window_end <= wm
+"""
+
+WINNER_BACKFILL_SQL = WINNERS_CTE_SQL + """
+SELECT window_start::DATE AS win_date, window_start, window_end, max_emoji, max_count FROM winners
+"""
+
+WINNER_TABLE_UPSERT_SQL = WINNERS_CTE_SQL + """
+, latest AS (
+  SELECT make_timestamp(epoch_us(event_time) // 2000000 * 2000000) AS window_start, max(record_id) AS updated_record
+  FROM reactions WHERE event_time IS NOT NULL GROUP BY 1
+)
+SELECT w.window_start, w.window_end, w.max_emoji, w.max_count, l.updated_record FROM winners w JOIN latest l USING (window_start)
+"""
+
+STREAM_REACTION_DEDUP_SQL = """
+SELECT * FROM reaction_msgs QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_at) = 1
+"""
+
+REACTION_TOPIC_ARCHIVE_SQL = """
+SELECT received_at::DATE AS arrival_date, record_id, partition_no, value, received_at FROM reaction_msgs
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_at) = 1
+"""
+
+HEARTBEAT_ROUTING_STREAM_SQL = """
+SELECT origin || 'Heartbeat' AS topic, node_id, origin, message_type, status, timestamp, received_at FROM heartbeat_msgs
+"""
+
+NODE_STATUS_UPSERT_SQL = """
+SELECT node_id, min(received_at) AS first_seen, max(received_at) AS last_seen, count(*) AS beat_rows
+FROM heartbeat_msgs WHERE node_id IS NOT NULL GROUP BY node_id
+"""
+
+STREAM_NODE_LAST_SEEN_SQL = """
+SELECT node_id, max(received_at) AS last_seen, count(DISTINCT received_at) AS beat_count
+FROM heartbeat_msgs GROUP BY node_id
+"""
+
+NODE_FAILURE_STREAM_SQL = """
+WITH cut AS (SELECT max(received_at)::TIMESTAMP - INTERVAL 1 SECOND AS as_of FROM heartbeat_msgs),
+arr AS (
+  SELECT DISTINCT node_id, received_at::TIMESTAMP AS received_at FROM heartbeat_msgs, cut
+  WHERE received_at IS NOT NULL AND received_at::TIMESTAMP <= as_of
+),
+gaps AS (SELECT node_id, received_at, lead(received_at) OVER (PARTITION BY node_id ORDER BY received_at) AS nxt FROM arr)
+SELECT node_id, received_at AS last_seen, received_at + INTERVAL 9 SECOND AS failed_at
+FROM gaps, cut WHERE epoch_us(coalesce(nxt, as_of)) - epoch_us(received_at) > 9000000
+"""
+
+LOG_ROUTING_STREAM_SQL = """
+SELECT CASE log_level WHEN 'INFO' THEN 'info_log' ELSE 'error_log' END AS topic, *
+FROM log_msgs WHERE log_level IN ('INFO', 'ERROR')
+"""
+
+STREAM_ERROR_ALERTS_SQL = """
+SELECT log_id, node_id, service_name, message, error_details.error_code AS error_code,
+       error_details.error_message AS error_message, timestamp,
+       CASE WHEN timestamp IS NULL OR isnan(timestamp) OR isinf(timestamp) OR timestamp < 0
+                 OR timestamp >= 253402300800 THEN NULL
+            ELSE make_timestamp(round(timestamp * 1000000)::BIGINT) END AS event_time
+FROM log_msgs WHERE log_level = 'ERROR'
+"""
+
+LOG_INDEX_STREAM_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN timestamp IS NULL OR isnan(timestamp) OR isinf(timestamp) OR timestamp < 0
+                      OR timestamp >= 253402300800 THEN NULL
+                 ELSE make_timestamp(round(timestamp * 1000000)::BIGINT) END AS event_time
+  FROM log_msgs WHERE log_level IN ('INFO', 'ERROR')
+)
+SELECT event_time::DATE AS log_date, log_id, node_id, log_level, message, service_name, error_details,
+       timestamp, event_time FROM t
+"""
