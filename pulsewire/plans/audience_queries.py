@@ -351,3 +351,54 @@ FROM m JOIN s ON s.j <= m.minute AND (s.l IS NULL OR m.minute < s.l)
 GROUP BY ALL
 """
 
+LEAF_DELIVERY_COUNTS_SQL = WINNERS_CTE_SQL + """
+, leaves AS (SELECT unnest(['c1s1','c1s2','c1s3','c2s1','c2s2','c2s3','c3s1','c3s2','c3s3']) AS leaf_topic),
+sent AS (SELECT window_end::DATE AS day, count(*) AS messages FROM winners GROUP BY 1),
+feed AS (
+  SELECT c.session_id, c.leaf_topic, w.window_end::DATE AS day
+  FROM client_sessions c JOIN winners w
+    ON w.window_end >= c.joined_at::TIMESTAMP AND (c.left_at IS NULL OR w.window_end < c.left_at::TIMESTAMP)
+  WHERE c.leaf_topic IN (SELECT leaf_topic FROM leaves)
+), delivered AS (
+  SELECT leaf_topic, day, count(*) AS deliveries, count(DISTINCT session_id) AS sessions FROM feed GROUP BY ALL
+)
+SELECT l.leaf_topic, s.day, s.messages, coalesce(d.deliveries, 0) AS deliveries, coalesce(d.sessions, 0) AS sessions
+FROM leaves l CROSS JOIN sent s LEFT JOIN delivered d ON d.leaf_topic = l.leaf_topic AND d.day = s.day
+"""
+
+REACTION_QUARANTINE_SQL = REACTIONS_CTE_SQL + """
+SELECT record_id, reason, value AS raw, received_at FROM (
+  SELECT *, CASE
+    WHEN NOT coalesce(json_valid(value), false) THEN 'not_json'
+    WHEN json_type(value) <> 'OBJECT' THEN 'not_object'
+    WHEN user_id IS NULL THEN 'no_user'
+    WHEN emoji_type IS NULL THEN 'no_emoji'
+    WHEN emoji_type NOT IN (SELECT emoji FROM emoji_catalog WHERE active) THEN 'unknown_emoji'
+    WHEN event_time IS NULL THEN 'bad_time'
+  END AS reason FROM reactions
+) WHERE reason IS NOT NULL
+"""
+
+INCIDENT_TIMELINE_SQL = REACTIONS_CTE_SQL + """
+, r AS (SELECT time_bucket(INTERVAL 1 MINUTE, event_time) AS minute, count(*) AS reactions
+        FROM reactions WHERE event_time IS NOT NULL GROUP BY 1),
+logs AS (
+  SELECT log_level, CASE WHEN timestamp IS NULL OR isnan(timestamp) OR isinf(timestamp) OR timestamp < 0
+                              OR timestamp >= 253402300800 THEN NULL
+                         ELSE make_timestamp(round(timestamp * 1000000)::BIGINT) END AS event_time
+  FROM log_msgs QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY log_id) = 1
+), e AS (SELECT time_bucket(INTERVAL 1 MINUTE, event_time) AS minute, count(*) AS error_logs
+         FROM logs WHERE event_time IS NOT NULL AND upper(trim(log_level)) = 'ERROR' GROUP BY 1),
+cut AS (SELECT max(received_at)::TIMESTAMP AS as_of FROM heartbeat_msgs),
+arr AS (SELECT DISTINCT node_id, received_at::TIMESTAMP AS t FROM heartbeat_msgs WHERE received_at IS NOT NULL),
+gaps AS (SELECT node_id, t, lead(t) OVER (PARTITION BY node_id ORDER BY t) AS nxt FROM arr),
+alerts AS (SELECT node_id, t + INTERVAL 9 SECOND AS failed_at FROM gaps, cut
+           WHERE epoch_us(coalesce(nxt, as_of)) - epoch_us(t) > 9000000),
+f AS (SELECT time_bucket(INTERVAL 1 MINUTE, failed_at) AS minute, count(*) AS failures,
+             count(DISTINCT node_id) AS failing_nodes FROM alerts GROUP BY 1)
+SELECT coalesce(r.minute, e.minute, f.minute) AS minute, coalesce(r.reactions, 0) AS reactions,
+       coalesce(e.error_logs, 0) AS error_logs, coalesce(f.failures, 0) AS failures,
+       coalesce(f.failing_nodes, 0) AS failing_nodes
+FROM r FULL JOIN e ON r.minute = e.minute FULL JOIN f ON f.minute = coalesce(r.minute, e.minute)
+"""
+

@@ -340,3 +340,38 @@ FAILURES_BY_SERVICE_SQL = ALERTS_CTE_SQL + """
 SELECT a.failed_at::DATE AS day, r.service_name, count(*) AS failures, count(DISTINCT a.node_id) AS nodes
 FROM alerts a LEFT JOIN node_registry r USING (node_id) WHERE a.node_id IS NOT NULL GROUP BY ALL
 """
+
+HEARTBEAT_ROUTE_SQL = """
+SELECT origin || 'Heartbeat' AS topic, node_id, origin, message_type, status, timestamp, received_at FROM heartbeat_msgs
+"""
+
+ERRORS_BEFORE_FAILURE_SQL = ALERTS_CTE_SQL + """
+, errors AS (
+  SELECT log_id, node_id, message,
+         CASE WHEN timestamp IS NULL OR isnan(timestamp) OR isinf(timestamp) OR timestamp < 0
+                   OR timestamp >= 253402300800 THEN NULL
+              ELSE make_timestamp(round(timestamp * 1000000)::BIGINT) END AS event_time
+  FROM log_msgs WHERE log_level = 'ERROR'
+  QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY log_id) = 1
+)
+SELECT a.node_id, a.failed_at, e.log_id, e.event_time, e.message
+FROM alerts a JOIN errors e ON e.node_id = a.node_id
+ AND e.event_time BETWEEN a.failed_at - INTERVAL 60 SECOND AND a.failed_at
+WHERE a.node_id IS NOT NULL
+"""
+
+NODE_HEALTH_REPORT_SQL = ALERTS_CTE_SQL + """
+, ids AS (
+  SELECT node_id FROM node_registry UNION SELECT node_id FROM heartbeat_msgs WHERE node_id IS NOT NULL
+  UNION SELECT node_id FROM log_msgs WHERE node_id IS NOT NULL
+), b AS (SELECT node_id, count(DISTINCT received_at) AS beats, max(received_at) AS last_seen FROM heartbeat_msgs GROUP BY 1),
+o AS (SELECT node_id, count(*) AS outages FROM alerts GROUP BY 1),
+l AS (
+  SELECT node_id, count(DISTINCT log_id) AS logs, count(DISTINCT log_id) FILTER (WHERE log_level = 'ERROR') AS errors
+  FROM log_msgs GROUP BY 1
+)
+SELECT i.node_id, r.service_name, coalesce(b.beats, 0) AS beats, coalesce(o.outages, 0) AS outages, b.last_seen,
+       coalesce(l.logs, 0) AS logs, coalesce(l.errors, 0) AS errors
+FROM ids i LEFT JOIN node_registry r USING (node_id) LEFT JOIN b USING (node_id) LEFT JOIN o USING (node_id)
+LEFT JOIN l USING (node_id)
+"""

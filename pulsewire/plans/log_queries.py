@@ -290,3 +290,31 @@ LOG_ROUTE_DROPS_SQL = """
 SELECT log_level, count(*) AS dropped FROM log_msgs
 WHERE log_level IS NULL OR log_level NOT IN ('INFO', 'ERROR') GROUP BY log_level
 """
+
+LOG_DEDUP_SQL = """
+SELECT * FROM log_msgs QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY log_id) = 1
+"""
+
+LOG_DAILY_STORE_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT event_time::DATE AS log_date, log_id, node_id, log_level, message, service_name, error_details,
+       timestamp, event_time
+FROM timed WHERE log_level IN ('INFO', 'ERROR')
+"""
+
+LOG_STORE_SCAN_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT event_time::DATE AS log_date, log_id, node_id, log_level, message, service_name, timestamp
+FROM timed WHERE log_level IN ('INFO', 'ERROR')
+"""
+
+LOG_SEARCH_SQL = TIMED_LOGS_CTE_SQL + """
+SELECT rank::INT AS rank, log_id, node_id, log_level, message, service_name, timestamp, log_date FROM (
+  SELECT *, event_time::DATE AS log_date, row_number() OVER (ORDER BY timestamp DESC, log_id) AS rank
+  FROM timed WHERE log_level IN ('INFO', 'ERROR') AND event_time IS NOT NULL
+) WHERE rank <= 3
+"""
+
+LOG_TERM_INDEX_SQL = TIMED_LOGS_CTE_SQL + """
+, terms AS (SELECT log_id, unnest(regexp_extract_all(message, '[\\p{L}\\p{Nd}]+')) AS t FROM records),
+per_log AS (SELECT log_id, lower(t) AS term, count(*) AS n FROM terms GROUP BY ALL)
+SELECT term, count(*) AS log_count, sum(n) AS occurrences FROM per_log GROUP BY term
+"""
