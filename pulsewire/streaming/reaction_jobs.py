@@ -141,25 +141,36 @@ def start_subscriber_relay(
     subscribers: Sequence[str] = SUBSCRIBERS,
     once: bool = True,
 ):
-    """Relay one cluster topic's messages to each of its subscriber leaf topics."""
-    source = read_topic(spark, f"{topic_dir}/clusters", f"topic={cluster}").withColumn("topic", F.lit(cluster))
+    """Relay one cluster topic's messages to each of its subscriber leaf topics.
+
+    Each relay is its own query with its own sink folder: a file sink's commit
+    log belongs to one query, so relays never share an output folder.
+    """
+    # Read the cluster sink's root so only files in its commit log are seen; the topic is a partition.
+    clusters = spark.readStream.schema(TOPIC_SCHEMA + ", topic string").parquet(f"{topic_dir}/clusters")
+    source = clusters.where(F.col("topic") == cluster)
     fanned = R.subscriber_fanout(source, subscribers)
     writer = (
         fanned.writeStream.queryName(f"subscriber_relay_{cluster}")
         .format("parquet")
         .partitionBy("topic")
-        .option("path", f"{topic_dir}/leaves")
+        .option("path", f"{topic_dir}/leaves/{cluster}")
         .option("checkpointLocation", checkpoint)
     )
     return run(writer, once)
 
 
-def read_leaves(spark: SparkSession, topic_dir: str, stream: bool = False) -> DataFrame:
-    """All leaf topics, with ``topic`` from the folder names."""
-    path = f"{topic_dir}/leaves"
-    if stream:
-        return spark.readStream.schema("window_start string, value string, topic string").parquet(path)
-    return spark.read.parquet(path)
+def read_leaves(
+    spark: SparkSession, topic_dir: str, stream: bool = False, clusters: Sequence[str] = CLUSTERS
+) -> DataFrame:
+    """All leaf topics of ``clusters``, with ``topic`` from the folder names."""
+    schema = "window_start string, value string, topic string"
+    reader = spark.readStream if stream else spark.read
+    parts = [reader.schema(schema).parquet(f"{topic_dir}/leaves/{c}") for c in clusters]
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return merged
 
 
 def start_session_feed(
