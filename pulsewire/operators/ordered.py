@@ -152,3 +152,33 @@ def row_index(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, ou
     edges = summary.select(*kcols, _B, F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_before"))
     joined = local.join(edges, [*kcols, _B], "left")
     return joined.select(*df.columns, (F.col("_before") + F.col("_rn") - 1).cast("bigint").alias(out))
+
+
+def sessionize(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, gap_us: int, out: str) -> DataFrame:
+    """Add ``out``: the start of the session each row belongs to, per key.
+
+    A session continues while each row follows the previous one by less than
+    ``gap_us`` microseconds (``order`` is a timestamp); a pause of ``gap_us``
+    or more starts a new one. Rows tied on ``order`` share a session. Both
+    steps (finding starts, then the latest start at or before each row) run
+    on the same ``(key, bucket)`` partitioning, so the rows are shuffled once.
+    """
+    b, kcols = _keyed(df, keys, bucket)
+    rows = Window.partitionBy(*kcols, _B).orderBy(order)
+    local = b.select("*", F.lag(order).over(rows).alias("_lp"), F.row_number().over(rows).alias("_rn"))
+    across = Window.partitionBy(*kcols).orderBy(_B)
+    last = local.groupBy(*kcols, _B).agg(F.max(_windowed(order)).alias("_bmax"))
+    edges = last.select(*kcols, _B, F.lag("_bmax").over(across).alias("_cp"))
+    linked = local.join(edges, [*kcols, _B], "left")
+    prev = F.coalesce(F.col("_lp"), F.col("_cp"))
+    starts = linked.withColumn(
+        "_start",
+        F.when(prev.isNull() | (F.unix_micros(order) - F.unix_micros(prev) >= gap_us), F.col(order)),
+    )
+    upto = rows.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local2 = starts.withColumn("_local", F.max("_start").over(upto))
+    latest = local2.groupBy(*kcols, _B).agg(F.max(_windowed("_start")).alias("_bstart"))
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    edges2 = latest.select(*kcols, _B, F.max("_bstart").over(before).alias("_carry"))
+    joined = local2.join(edges2, [*kcols, _B], "left")
+    return joined.select(*df.columns, F.coalesce(F.col("_local"), F.col("_carry")).alias(out))
