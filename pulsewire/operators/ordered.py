@@ -7,11 +7,13 @@ id range): rows are ordered only within ``(key, bucket)``, and a small summary
 table with one row per ``(key, bucket)`` carries values across bucket
 boundaries. The result is exact.
 
-The input is shuffled once: the summary is aggregated from the windowed rows,
-which are already partitioned by ``(key, bucket)``, and the final join uses
-the same partitioning, so neither needs another exchange of the input. Keys
-are carried as a null flag plus a non-null value so that null keys form one
-group and plain equi-joins apply.
+The rows are shuffled once, into ``(key, bucket)`` partitions, and the
+windowed rows are checkpointed to the shared checkpoint folder. A checkpoint
+keeps its partitioning, so the per-bucket summary is aggregated from it and
+joined back to it without moving the rows again (only the small summary is
+shuffled), and the lineage is cut at that point. Keys are carried as a null
+flag plus a non-null value so that null keys form one group and plain
+equi-joins apply.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from pulsewire.functions.times import bucket_index, duration_us
+from pulsewire.sources.store import materialize
 
 _B = "_bucket"
 
@@ -48,15 +51,9 @@ def _keyed(df: DataFrame, keys: Sequence[str], bucket: Column) -> tuple[DataFram
     return df.select(*cols, bucket.alias(_B)), names
 
 
-def _windowed(c: str) -> Column:
-    """Column ``c`` read through the window's row number (always at least 1).
-
-    The per-bucket summary aggregates these so that it stays above the window
-    operator: both then share the window's exchange, and the input is scanned
-    and shuffled once. Without it Catalyst drops the window from the summary's
-    plan and reads the input a second time.
-    """
-    return F.when(F.col("_rn") > 0, F.col(c))
+def _across(kcols: Sequence[str]) -> Window:
+    """Buckets of one key in order (the summary has one row per key and bucket)."""
+    return (Window.partitionBy(*kcols) if kcols else Window).orderBy(_B)
 
 
 def with_neighbors(
@@ -76,24 +73,23 @@ def with_neighbors(
     """
     b, kcols = _keyed(df, keys, bucket)
     within = Window.partitionBy(*kcols, _B).orderBy(order)
-    extra = [F.row_number().over(within).alias("_rn")]
+    extra = []
     if prev:
         extra.append(F.lag(order).over(within).alias("_lp"))
         extra += [F.lag(c).over(within).alias(f"_lp_{c}") for c in carry]
     if next_:
         extra.append(F.lead(order).over(within).alias("_ln"))
-    local = b.select("*", *extra)
+    local = materialize(b.select("*", *extra))
 
-    aggs = [F.min(_windowed(order)).alias("_bmin"), F.max(_windowed(order)).alias("_bmax")]
-    aggs += [F.max_by(c, _windowed(order)).alias(f"_blast_{c}") for c in carry]
+    aggs = [F.min(order).alias("_bmin"), F.max(order).alias("_bmax")]
+    aggs += [F.max_by(c, order).alias(f"_blast_{c}") for c in carry]
     summary = local.groupBy(*kcols, _B).agg(*aggs)
-    across = Window.partitionBy(*kcols).orderBy(_B)
     scols = [*kcols, _B]
     if prev:
-        scols.append(F.lag("_bmax").over(across).alias("_cp"))
-        scols += [F.lag(f"_blast_{c}").over(across).alias(f"_cp_{c}") for c in carry]
+        scols.append(F.lag("_bmax").over(_across(kcols)).alias("_cp"))
+        scols += [F.lag(f"_blast_{c}").over(_across(kcols)).alias(f"_cp_{c}") for c in carry]
     if next_:
-        scols.append(F.lead("_bmin").over(across).alias("_cn"))
+        scols.append(F.lead("_bmin").over(_across(kcols)).alias("_cn"))
     joined = local.join(summary.select(*scols), [*kcols, _B], "left")
 
     out = []
@@ -129,11 +125,10 @@ def running_max(
         within = within.rowsBetween(Window.unboundedPreceding, -1)
     else:
         within = within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = Window.partitionBy(*kcols, _B).orderBy(order)
-    local = b.withColumn("_local", F.max(value).over(within)).withColumn("_rn", F.row_number().over(rows))
-    summary = local.groupBy(*kcols, _B).agg(F.max(_windowed(value)).alias("_bmax"))
-    across = (Window.partitionBy(*kcols) if kcols else Window).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    edges = summary.select(*kcols, _B, F.max("_bmax").over(across).alias("_carry"))
+    local = materialize(b.withColumn("_local", F.max(value).over(within)))
+    summary = local.groupBy(*kcols, _B).agg(F.max(value).alias("_bmax"))
+    before = _across(kcols).rowsBetween(Window.unboundedPreceding, -1)
+    edges = summary.select(*kcols, _B, F.max("_bmax").over(before).alias("_carry"))
     joined = local.join(edges, [*kcols, _B], "left")
     return joined.select(*df.columns, F.greatest(F.col("_local"), F.col("_carry")).alias(out))
 
@@ -146,12 +141,12 @@ def row_index(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, ou
     """
     b, kcols = _keyed(df, keys, bucket)
     within = Window.partitionBy(*kcols, _B).orderBy(order)
-    local = b.withColumn("_rn", F.row_number().over(within))
-    summary = local.groupBy(*kcols, _B).agg(F.count(_windowed("_rn")).alias("_n"))
-    across = (Window.partitionBy(*kcols) if kcols else Window).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    edges = summary.select(*kcols, _B, F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_before"))
+    local = materialize(b.withColumn("_rn", F.row_number().over(within) - 1))
+    summary = local.groupBy(*kcols, _B).agg(F.count(F.lit(1)).alias("_n"))
+    before = _across(kcols).rowsBetween(Window.unboundedPreceding, -1)
+    edges = summary.select(*kcols, _B, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     joined = local.join(edges, [*kcols, _B], "left")
-    return joined.select(*df.columns, (F.col("_before") + F.col("_rn") - 1).cast("bigint").alias(out))
+    return joined.select(*df.columns, (F.col("_before") + F.col("_rn")).cast("bigint").alias(out))
 
 
 def sessionize(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, gap_us: int, out: str) -> DataFrame:
@@ -161,24 +156,22 @@ def sessionize(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, g
     ``gap_us`` microseconds (``order`` is a timestamp); a pause of ``gap_us``
     or more starts a new one. Rows tied on ``order`` share a session. Both
     steps (finding starts, then the latest start at or before each row) run
-    on the same ``(key, bucket)`` partitioning, so the rows are shuffled once.
+    on the same checkpointed ``(key, bucket)`` partitions.
     """
     b, kcols = _keyed(df, keys, bucket)
     rows = Window.partitionBy(*kcols, _B).orderBy(order)
-    local = b.select("*", F.lag(order).over(rows).alias("_lp"), F.row_number().over(rows).alias("_rn"))
-    across = Window.partitionBy(*kcols).orderBy(_B)
-    last = local.groupBy(*kcols, _B).agg(F.max(_windowed(order)).alias("_bmax"))
-    edges = last.select(*kcols, _B, F.lag("_bmax").over(across).alias("_cp"))
-    linked = local.join(edges, [*kcols, _B], "left")
+    local = materialize(b.select("*", F.lag(order).over(rows).alias("_lp")))
+    last = local.groupBy(*kcols, _B).agg(F.max(order).alias("_bmax"))
+    edges = last.select(*kcols, _B, F.lag("_bmax").over(_across(kcols)).alias("_cp"))
     prev = F.coalesce(F.col("_lp"), F.col("_cp"))
-    starts = linked.withColumn(
+    starts = local.join(edges, [*kcols, _B], "left").withColumn(
         "_start",
         F.when(prev.isNull() | (F.unix_micros(order) - F.unix_micros(prev) >= gap_us), F.col(order)),
     )
     upto = rows.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local2 = starts.withColumn("_local", F.max("_start").over(upto))
-    latest = local2.groupBy(*kcols, _B).agg(F.max(_windowed("_start")).alias("_bstart"))
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    latest = starts.groupBy(*kcols, _B).agg(F.max("_start").alias("_bstart"))
+    before = _across(kcols).rowsBetween(Window.unboundedPreceding, -1)
     edges2 = latest.select(*kcols, _B, F.max("_bstart").over(before).alias("_carry"))
     joined = local2.join(edges2, [*kcols, _B], "left")
     return joined.select(*df.columns, F.coalesce(F.col("_local"), F.col("_carry")).alias(out))
