@@ -54,14 +54,24 @@ def parsed_json(value: Column | str) -> Column:
     return F.when(single & _ends_a_value(value), first)
 
 
-def with_parsed(df: DataFrame, value: str = "value", out: str = "_json") -> DataFrame:
-    """Add ``out``: the body parsed once as a variant, null unless it is one valid JSON value."""
+def with_parsed(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the body parsed once, with its validity: ``_wrapped``, ``_valid`` and ``_object``.
+
+    ``_wrapped`` is the variant array ``[body]``; ``_valid`` is true when the
+    body is exactly one valid JSON value (a non-empty body that ends a value
+    and leaves no second element); ``_object`` when that value is an object.
+    Fields are read with ``object_field``, straight from the array, so the
+    parsed body is never copied whole.
+    """
     wrapped = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]"))))
-    parts = wrapped.withColumn("_first", F.try_variant_get("_wrapped", "$[0]", "variant")).withColumn(
-        "_single", F.try_variant_get("_wrapped", "$[1]", "variant").isNull()
-    )
-    ok = F.col("_first").isNotNull() & F.col("_single") & _ends_a_value(F.col(value))
-    return parts.withColumn(out, F.when(ok, F.col("_first"))).drop("_wrapped", "_first", "_single")
+    single = F.col("_wrapped").isNotNull() & F.try_variant_get("_wrapped", "$[1]", "variant").isNull()
+    valid = wrapped.withColumn("_valid", F.coalesce(single & _ends_a_value(F.col(value)), F.lit(False)))
+    return valid.withColumn("_object", F.col("_valid") & _opens_object(F.col(value)))
+
+
+def object_field(key: str) -> Column:
+    """Field ``key`` of a body parsed by ``with_parsed``: a variant, null unless the body is an object."""
+    return F.when(F.col("_object"), F.try_variant_get("_wrapped", f"$[0].{key}", "variant"))
 
 
 def is_valid_json(value: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsewire.config import WINDOW_SIZE
-from pulsewire.functions.json_fields import field_node, node_string, node_text, object_of, with_parsed
+from pulsewire.functions.json_fields import node_string, node_text, object_field, with_parsed
 from pulsewire.functions.times import with_epoch_time
 
 
@@ -25,11 +25,10 @@ FIELDS = ("user_id", "emoji_type", "timestamp")
 
 
 def _with_nodes(msgs: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep`` columns, the body, ``_json`` (parsed once) and one variant node per field."""
+    """``keep`` columns, the body, its validity flags (parsed once) and one variant node per field."""
     cols = list(dict.fromkeys([*keep, "value"]))
     parsed = with_parsed(msgs.select(*cols))
-    doc = object_of("_json", "value")
-    return parsed.select(*cols, "_json", *[field_node(doc, k).alias(f"_n_{k}") for k in FIELDS])
+    return parsed.select(*cols, "_valid", "_object", *[object_field(k).alias(f"_n_{k}") for k in FIELDS])
 
 
 def decode(msgs: DataFrame, keep: Sequence[str] = ("record_id", "received_at")) -> DataFrame:
@@ -83,7 +82,7 @@ def admission(msgs: DataFrame) -> DataFrame:
     acknowledged = F.col("_n_emoji_type").isNotNull()
     return nodes.select(
         "record_id",
-        F.col("_json").isNotNull().alias("forwarded"),
+        F.col("_valid").alias("forwarded"),
         F.when(acknowledged, 200).otherwise(500).cast("int").alias("status_code"),
         F.when(acknowledged, node_string("_n_emoji_type")).alias("emoji"),
     )
@@ -211,8 +210,8 @@ def validate(msgs: DataFrame, catalog: DataFrame) -> DataFrame:
     nodes = _with_nodes(msgs, msgs.columns)
     decoded = nodes.select(
         *msgs.columns,
-        F.col("_json").isNotNull().alias("_valid"),
-        object_of("_json", "value").isNotNull().alias("_object"),
+        "_valid",
+        "_object",
         node_text("_n_user_id", "value", "user_id").alias("user_id"),
         node_text("_n_emoji_type", "value", "emoji_type").alias("emoji_type"),
         node_text("_n_timestamp", "value", "timestamp").alias("_ts_text"),

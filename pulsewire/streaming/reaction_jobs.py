@@ -249,7 +249,7 @@ def start_ingest(
     ``rejects`` with their record id; every post's reply goes to ``replies``.
     Each micro-batch's outputs are written idempotently by batch id.
     """
-    posts = with_parsed(dedup_records(msgs)).withColumn("_valid", F.col("_json").isNotNull()).drop("_json")
+    posts = with_parsed(dedup_records(msgs)).drop("_wrapped", "_object")
     write = idempotent_writer(
         {
             f"{topic_dir}/emoji_topic": lambda b: b.where("_valid").select("record_id", "value", "received_at"),
