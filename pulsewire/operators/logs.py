@@ -128,3 +128,57 @@ def first_line_template(message: Column) -> Column:
 def terms(message: Column) -> Column:
     """Lower-cased maximal runs of Unicode letters and digits."""
     return F.transform(F.regexp_extract_all(message, F.lit(r"([\p{L}\p{Nd}]+)"), 1), lambda t: F.lower(t))
+
+
+# Log texts of the three services, as they write them: node id, INFO message,
+# ERROR message and the error details' message; %s stands for the emoji.
+SERVICE_TEMPLATES = {
+    "CLIENT": (1, "SENT EMOJI TO SERVER [%s]", "[FAILED TO SEND EMOJI %s]", "[FAILED TO SEND EMOJI %s]"),
+    "SERVER": (2, "RECIEVED & SENT EMOJI FROM CLIENT [%s]", "FAILED TO FORWARD EMOJI [%s]", "Service Unavailable"),
+    "PUBLISHER": (3, "[PUBLISHED EMOJI %s]", "[FAILED TO PUBLISH EMOJI %s]", "[FAILED TO SEND EMOJI %s]"),
+}
+
+
+def stable_id(*parts: Column) -> Column:
+    """A UUID-shaped id from the MD5 of ``parts``: equal inputs, equal ids."""
+    h = F.md5(F.concat_ws("\u001f", *parts))
+    pieces = [F.substring(h, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    return F.concat_ws("-", *pieces)
+
+
+def outcome_logs(
+    outcomes: DataFrame,
+    service: str,
+    ok: str = "ok",
+    emoji: str = "emoji",
+    at: str = "at",
+    source_id: str = "source_id",
+) -> DataFrame:
+    """One structured log per outcome of a service's send, forward or publish step.
+
+    ``ok`` outcomes give an INFO log, the others an ERROR log with nested
+    details, in the service's own wording (``SERVICE_TEMPLATES``). ``at`` is
+    the outcome's time; ``log_id`` and ``error_code`` are hashes of the
+    service and ``source_id``, so a retried job writes the same ids.
+    """
+    node_id, info, error, detail = SERVICE_TEMPLATES[service]
+    text = F.coalesce(F.col(emoji), F.lit(""))
+    sid = F.col(source_id).cast("string")
+    good = F.coalesce(F.col(ok), F.lit(False))
+    return outcomes.select(
+        stable_id(F.lit(service), F.lit("log"), sid).alias("log_id"),
+        F.lit(node_id).cast("bigint").alias("node_id"),
+        F.when(good, F.lit("INFO")).otherwise(F.lit("ERROR")).alias("log_level"),
+        F.lit("LOG").alias("message_type"),
+        F.when(good, F.format_string(info, text)).otherwise(F.format_string(error, text)).alias("message"),
+        F.lit(service).alias("service_name"),
+        F.when(
+            ~good,
+            F.struct(
+                stable_id(F.lit(service), F.lit("error"), sid).alias("error_code"),
+                F.format_string(detail, text).alias("error_message"),
+            ),
+        ).alias("error_details"),
+        (F.unix_micros(at) / 1e6).alias("timestamp"),
+        F.col(source_id).alias(source_id),
+    )

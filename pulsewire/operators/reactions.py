@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pulsewire.config import WINDOW_SIZE
 from pulsewire.functions.json_fields import node_string, node_text, object_field, with_parsed
 from pulsewire.functions.times import with_epoch_time
+from pulsewire.operators.logs import outcome_logs as service_logs
 
 
 FIELDS = ("user_id", "emoji_type", "timestamp")
@@ -233,46 +234,17 @@ def validate(msgs: DataFrame, catalog: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_active", "_valid", "_object")
 
 
-def _stable_id(*parts: Column) -> Column:
-    """A UUID-shaped id from the MD5 of ``parts``: equal inputs, equal ids."""
-    h = F.md5(F.concat_ws("\u001f", *parts))
-    return F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
-    )
-
-
-def outcome_logs(msgs: DataFrame, service: str = "SERVER", node_id: int = 2) -> DataFrame:
-    """One structured log per ingest outcome of a posted body.
+def outcome_logs(msgs: DataFrame, service: str = "SERVER") -> DataFrame:
+    """One structured log per ingest outcome of a posted body, with its ``record_id``.
 
     Acknowledged bodies (status 200) give an INFO log; the rest an ERROR log
-    with nested details. Ids are hashes of the service and record id, so a
-    retried job writes the same ids.
+    with nested details, in the ingest service's wording.
     """
-    outcome = _with_nodes(msgs, ("record_id", "received_at")).select(
-        "record_id",
-        "received_at",
-        F.col("_n_emoji_type").isNotNull().alias("acknowledged"),
-        node_text("_n_emoji_type", "value", "emoji_type").alias("emoji_type"),
-    )
-    emoji = F.coalesce(F.col("emoji_type"), F.lit(""))
-    ok = F.col("acknowledged")
-    rid = F.col("record_id").cast("string")
-    return outcome.select(
+    outcomes = _with_nodes(msgs, ("record_id", "received_at")).select(
         "record_id",
-        _stable_id(F.lit(service), F.lit("log"), rid).alias("log_id"),
-        F.lit(node_id).cast("bigint").alias("node_id"),
-        F.when(ok, F.lit("INFO")).otherwise(F.lit("ERROR")).alias("log_level"),
-        F.lit("LOG").alias("message_type"),
-        F.when(ok, F.format_string("RECIEVED & SENT EMOJI FROM CLIENT [%s]", emoji))
-        .otherwise(F.format_string("FAILED TO FORWARD EMOJI [%s]", emoji))
-        .alias("message"),
-        F.lit(service).alias("service_name"),
-        F.when(
-            ~ok,
-            F.struct(
-                _stable_id(F.lit(service), F.lit("error"), rid).alias("error_code"),
-                F.lit("Service Unavailable").alias("error_message"),
-            ),
-        ).alias("error_details"),
-        (F.unix_micros("received_at") / 1e6).alias("timestamp"),
+        F.col("received_at").alias("at"),
+        F.col("_n_emoji_type").isNotNull().alias("ok"),
+        node_text("_n_emoji_type", "value", "emoji_type").alias("emoji"),
     )
+    logs = service_logs(outcomes, service, source_id="record_id")
+    return logs.select("record_id", *[c for c in logs.columns if c != "record_id"])
