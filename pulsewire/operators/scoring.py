@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsewire.functions.times import duration_us, floor_time, micros_between
+from pulsewire.functions.times import floor_time, micros_between
 from pulsewire.operators.ordered import time_bucket, with_neighbors
 from pulsewire.sources.store import materialize
 
@@ -74,22 +74,22 @@ def bot_scores(reactions: DataFrame, min_reactions: int = 50, threshold: float =
 def holt_forecaster(alpha: float = 0.5, beta: float = 0.3):
     """A per-emoji pandas function: Holt's linear smoothing of the hourly series.
 
-    It returns the next-hour forecast and the mean absolute one-step-ahead
-    error over the history. Built as a closure so that executors receive the
-    whole function, not a reference to this module.
+    The group holds the emoji's count for every hour of the series, in any
+    order. It returns the next-hour forecast and the mean absolute
+    one-step-ahead error over the series. Built as a closure so that executors
+    receive the whole function, not a reference to this module.
     """
 
     def forecast_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("hour_start")
-        hours = pd.date_range(pdf["hour_start"].iloc[0], pdf["last_hour"].iloc[0], freq="h")
-        series = pdf.set_index("hour_start")["n"].reindex(hours, fill_value=0).to_numpy(dtype=float)
+        series = pdf["n"].to_numpy(dtype=float)
         level, trend, errors = float(series[0]), 0.0, []
         for x in series[1:]:
             errors.append(abs(x - (level + trend)))
             new_level = alpha * x + (1 - alpha) * (level + trend)
             trend = beta * (new_level - level) + (1 - beta) * trend
             level = new_level
-        last = hours[-1]
+        last = pdf["hour_start"].iloc[-1]
         return pd.DataFrame(
             {
                 "emoji_type": [pdf["emoji_type"].iloc[0]],
@@ -105,26 +105,28 @@ def holt_forecaster(alpha: float = 0.5, beta: float = 0.3):
     return forecast_group
 
 
-def volume_forecast(reactions: DataFrame, history: str = "14 days") -> DataFrame:
-    """Next-hour records per emoji from the hourly series (hours without records count 0).
+def volume_forecast(reactions: DataFrame) -> DataFrame:
+    """Next-hour records per emoji from its hourly series over the whole history.
 
-    Only the ``history`` before the last hour of data feeds the model, which
-    bounds each emoji's series and ignores stray clock values far in the past.
+    The series runs over the UTC hours that hold any reaction, in time order,
+    with 0 for an emoji without reactions in such an hour; long idle stretches
+    of the service therefore cost nothing. Spark builds the (hour, emoji) grid
+    by expanding each emoji over the list of those hours, and counts; pandas
+    only runs the recurrence per emoji.
     """
     timed = reactions.where(F.col("event_time").isNotNull() & F.col("emoji_type").isNotNull())
-    hourly = timed.groupBy(floor_time("event_time", "1 hour").alias("hour_start"), "emoji_type").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    hourly = materialize(hourly)  # read for the last hour and for the series
-    last = hourly.select(F.max("hour_start")).scalar()
-    start = F.timestamp_micros(F.unix_micros(last) - duration_us(history))
-    return (
-        hourly.where(F.col("hour_start") > start)
-        .withColumn("last_hour", last)
-        .groupBy("emoji_type")
-        .applyInPandas(
-            holt_forecaster(),
-            "emoji_type string, last_hour timestamp, forecast_hour timestamp, last_count bigint, "
-            "forecast double, mae_1h double, hours bigint",
+    hourly = materialize(
+        timed.groupBy(floor_time("event_time", "1 hour").alias("hour_start"), "emoji_type").agg(
+            F.count(F.lit(1)).alias("n")
         )
     )
+    hours = hourly.select(F.collect_set("hour_start")).scalar()
+    grid = hourly.select("emoji_type").distinct().select("emoji_type", F.explode(hours).alias("hour_start"))
+    series = grid.join(hourly, ["emoji_type", "hour_start"], "left").select(
+        "emoji_type", "hour_start", F.coalesce(F.col("n"), F.lit(0)).alias("n")
+    )
+    return series.groupBy("emoji_type").applyInPandas(
+        holt_forecaster(),
+        "emoji_type string, last_hour timestamp, forecast_hour timestamp, last_count bigint, "
+        "forecast double, mae_1h double, hours bigint",
+    )
