@@ -24,8 +24,6 @@ _JSON_SPACE = " \t\r\n"
 # A JSON number literal.
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-# Characters after a key within which its number literal must appear.
-_LITERAL_WINDOW = 96
 
 
 def _col(c: Column | str) -> Column:
@@ -111,10 +109,9 @@ def node_text(node: Column | str, raw: Column | str, key: str) -> Column:
     as_text = F.try_variant_get(node, "$", "string")
     kind = F.schema_of_variant(node)
     numeric = kind.isin(*_INTEGRAL_TYPES) | kind.startswith("DECIMAL")
-    # Only the text right after the key can hold the literal; search there, not the whole body.
+    # The literal follows the key: match anchored at the key's position instead of searching the body.
     at = F.locate(f'"{key}"', _col(raw))
-    near = F.substring(_col(raw), at, len(key) + 2 + _LITERAL_WINDOW)
-    literal = F.regexp_extract(near, rf'^"{key}"[ \t\r\n]*:[ \t\r\n]*({_NUMBER})', 1)
+    literal = F.regexp_extract(F.substr(_col(raw), at), rf'^"{key}"[ \t\r\n]*:[ \t\r\n]*({_NUMBER})', 1)
     return F.when(numeric & (at > 0) & (literal != ""), literal).otherwise(as_text)
 
 
