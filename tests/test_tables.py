@@ -11,6 +11,18 @@ from tests.conftest import reaction_rows, spark_rows, ts, write_tables
 DAY = 86400
 
 
+def test_replayed_batch_replaces_its_output(spark, tmp_path):
+    from pulsewire.streaming.runner import idempotent_writer
+
+    out = str(tmp_path / "out")
+    write = idempotent_writer({out: lambda b: b.select("id")})
+    batch = spark.range(5)
+    write(batch, 3)
+    write(batch, 3)  # the same micro-batch after a restart
+    write(spark.range(5, 7), 4)
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(7))
+
+
 def _table(spark, path):
     return spark.read.parquet(path).select("win_date", "window_start", "max_emoji", "max_count")
 
