@@ -1,8 +1,8 @@
 """Constants of the service and session helpers.
 
-The constants are the service's configured values: the reaction emoji, the
-delivery tree of clusters and subscribers, window sizes and the heartbeat
-timeout. Transforms take them as default arguments so callers can override.
+The constants are the service's configured values: the delivery tree of
+clusters and subscribers, topic names, window sizes and the heartbeat timeout.
+Transforms take them as default arguments so callers can override.
 """
 
 from __future__ import annotations
@@ -11,9 +11,6 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# The eight reaction emoji offered to viewers, in the order the client lists them.
-REACTION_EMOJI = ["🔥", "😂", "😢", "😎", "😡", "🏏", "🤡", "🐐"]
-
 # Delivery tree: cluster topics and the subscriber suffixes of each cluster.
 CLUSTERS = ["c1", "c2", "c3"]
 SUBSCRIBERS = ["s1", "s2", "s3"]

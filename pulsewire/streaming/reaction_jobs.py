@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewire.config import CLUSTERS, LEAVES, MAIN_TOPIC, SUBSCRIBERS, WATERMARK_DELAY, WINDOW_SIZE
+from pulsewire.config import CLUSTERS, LEAVES, MAIN_TOPIC, REACTION_TOPIC, SUBSCRIBERS, WATERMARK_DELAY, WINDOW_SIZE
 from pulsewire.functions.json_fields import with_parsed
 from pulsewire.functions.times import utc_date
 from pulsewire.operators import delivery as D
@@ -252,7 +252,7 @@ def start_ingest(
     posts = with_parsed(dedup_records(msgs)).drop("_wrapped", "_object")
     write = idempotent_writer(
         {
-            f"{topic_dir}/emoji_topic": lambda b: b.where("_valid").select("record_id", "value", "received_at"),
+            f"{topic_dir}/{REACTION_TOPIC}": lambda b: b.where("_valid").select("record_id", "value", "received_at"),
             rejects: lambda b: b.where(~F.col("_valid")).select("record_id", "value", "received_at"),
             replies: lambda b: R.admission(b.select("record_id", "value")),
         }
