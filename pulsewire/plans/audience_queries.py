@@ -119,13 +119,16 @@ def reaction_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reaction_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct record that fails validation, with the first reason."""
+    """Every distinct record that fails validation, with the first reason.
+
+    Clean reactions and quarantined records are written in one pass to a
+    reactions table and a quarantine table; the quarantine is read back.
+    """
     use_utc(spark)
     msgs = R.dedup(T.reaction_msgs(spark, base_dir, "record_id", "value", "received_at"))
     checked = R.validate(msgs, T.emoji_catalog(spark, base_dir, "emoji", "active"))
-    return checked.where(F.col("reason").isNotNull()).select(
-        "record_id", "reason", F.col("value").alias("raw"), "received_at"
-    )
+    _, quarantine = S.write_checked(checked, S.run_dir(spark, "reaction_quarantine"))
+    return spark.read.parquet(quarantine).select("record_id", "reason", F.col("value").alias("raw"), "received_at")
 
 
 def outcome_logs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,9 +62,14 @@ def log_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct record that breaks a rule, with the first rule it breaks."""
+    """Every distinct record that breaks a rule, with the first rule it breaks.
+
+    Valid records and failing ones (with their reason) are written in one pass
+    to a clean log table and a quarantine table; the quarantine is read back.
+    """
     checked = L.validate(L.dedup(_logs(spark, base_dir)), T.node_registry(spark, base_dir, "node_id"))
-    return checked.where(F.col("reason").isNotNull()).select("log_id", "reason", "node_id", "log_level", "timestamp")
+    _, quarantine = S.write_checked(checked, S.run_dir(spark, "log_quarantine"))
+    return spark.read.parquet(quarantine).select("log_id", "reason", "node_id", "log_level", "timestamp")
 
 
 def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,6 +33,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_checked(checked: DataFrame, path: str, reason: str = "reason") -> tuple[str, str]:
+    """Write validated records in one pass: ``status=clean`` and ``status=quarantine`` folders.
+
+    Rows with a null ``reason`` are clean. Returns the two folders; together
+    they hold every input row exactly once.
+    """
+    status = F.when(F.col(reason).isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    return f"{path}/status=clean", f"{path}/status=quarantine"
+
+
 def write_partitioned(df: DataFrame, path: str, date_col: str, replace_days: bool = False) -> None:
     """Write ``df`` as Parquet partitioned by ``date_col``.
 

@@ -11,6 +11,20 @@ from tests.conftest import reaction_rows, spark_rows, ts, write_tables
 DAY = 86400
 
 
+def test_quarantine_split_keeps_every_record_once(spark, tmp_path):
+    from pulsewire.operators import reactions as R
+    from tests.conftest import data_dir
+
+    base = data_dir("odd")
+    msgs = R.dedup(spark.read.parquet(f"{base}/reaction_msgs.parquet"))
+    checked = R.validate(msgs, spark.read.parquet(f"{base}/emoji_catalog.parquet"))
+    clean, quarantine = S.write_checked(checked, str(tmp_path / "checked"))
+    clean_ids = [r.record_id for r in spark.read.parquet(clean).select("record_id").collect()]
+    bad_ids = [r.record_id for r in spark.read.parquet(quarantine).select("record_id").collect()]
+    assert spark.read.parquet(quarantine).where("reason IS NULL").count() == 0
+    assert sorted(clean_ids + bad_ids) == sorted(r.record_id for r in msgs.select("record_id").collect())
+
+
 def test_replayed_batch_replaces_its_output(spark, tmp_path):
     from pulsewire.streaming.runner import idempotent_writer
 
