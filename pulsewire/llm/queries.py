@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsewire.llm import copies, mixing, pieces, token_store
+from pulsewire.llm import copies, mixing, pieces, shingle_join, token_store
 from pulsewire.sources.tables import table_path
 
 
@@ -39,3 +39,8 @@ def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode all documents into subword pieces, decode them again, and return digests of both."""
     return pieces.piece_digests(_table(spark, base_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def shingle_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: four-word shingles, similarity of 0.85 or more."""
+    return shingle_join.similar_documents(_table(spark, base_dir, "documents"), words=4, percent=85)
