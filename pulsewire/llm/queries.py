@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsewire.llm import copies, mixing, pieces, shingle_join, token_store
+from pulsewire.llm import copies, mixing, near_vectors, pieces, secrets, shingle_join, token_store
 from pulsewire.sources.tables import table_path
 
 
@@ -44,3 +44,13 @@ def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: four-word shingles, similarity of 0.85 or more."""
     return shingle_join.similar_documents(_table(spark, base_dir, "documents"), words=4, percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of vectors of the same label with a cosine of 0.93 or more."""
+    return near_vectors.near_vectors(_table(spark, base_dir, "embeddings"), threshold=0.93)
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places of passwords, keys and random-looking strings in all documents."""
+    return secrets.secret_digests(_table(spark, base_dir, "documents"))
