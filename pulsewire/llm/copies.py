@@ -76,3 +76,13 @@ def find_copies(docs: DataFrame) -> DataFrame:
         (F.col("row") == F.col("keep.row")).alias("kept"),
         "text_sha256",
     )
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of exact copies, and all its columns."""
+    found = find_copies(docs).where("kept").select(F.col("doc_id").alias("keep_id"), "text_sha256").distinct()
+    sha = F.sha2(ascii_lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), 256)
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), sha.alias("sha"))
+    same = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("sha") == F.col("text_sha256"))
+    # Rows may repeat both id and text; one of them stays.
+    return rows.join(found, same, "left_semi").dropDuplicates(["id", "sha"]).select("document.*")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsewire.llm import copies, mixing, near_vectors, pieces, secrets, shingle_join, token_store
+from pulsewire.llm import copies, mixing, near_vectors, pieces, quality, secrets, shingle_join, token_store, toxicity
 from pulsewire.sources.tables import table_path
 
 
@@ -54,3 +54,13 @@ def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places of passwords, keys and random-looking strings in all documents."""
     return secrets.secret_digests(_table(spark, base_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned from the labelled ones."""
+    return quality.score_quality(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity scores of all documents, learned from the labelled ones."""
+    return toxicity.score_toxicity(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))

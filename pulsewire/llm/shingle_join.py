@@ -321,3 +321,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     return lookup(members, lead, ["component"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
+
+
+def without_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of similar ones, the one with the smallest doc_id, and all its columns."""
+    groups = similar_documents(docs, words, percent)
+    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("dropped")).distinct()
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"))
+    return rows.join(dropped, F.col("id") == F.col("dropped"), "left_anti").select("document.*")
