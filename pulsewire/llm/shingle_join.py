@@ -32,7 +32,7 @@ from pulsewire.llm.segments import WHITE, blocks, cut, sums, text_bytes, word_st
 from pulsewire.sources.store import materialize
 
 U = np.uint64
-SIGNATURES_PER_GROUP = 2_000_000
+ENTRIES_PER_GROUP = 2_000_000
 
 
 def mix_bits(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -155,55 +155,66 @@ def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np
     return np.concatenate(values), np.concatenate(owners)
 
 
-def _sets(words: int, percent: int, with_index: bool):
-    """(doc_id, node, text) to one row a document: its set's size, and its index entries or its shingles."""
+def packed(entries: np.ndarray) -> np.ndarray:
+    """The low 48 bits of each index entry as bytes; entries that then agree by chance cost one comparison."""
+    return np.ascontiguousarray(entries, "<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def unpacked(raw: list[bytes]) -> np.ndarray:
+    flat = np.frombuffer(b"".join(raw), np.uint8).reshape(-1, 6)
+    out = np.zeros((len(flat), 8), np.uint8)
+    out[:, :6] = flat
+    return out.reshape(-1).view("<u8")
+
+
+def _index(words: int, percent: int):
+    """(doc_id, node, text) to the size of each document's set and its packed index entries."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j in blocks(batch.column("text")):
                 shingles, ends = shingle_sets(batch.column("text")[i:j], words)
-                sizes = np.diff(ends)
-                if with_index:
-                    values, owners = signatures(shingles, ends, percent)
-                    order = np.argsort(owners, kind="stable")
-                    values, ends = values[order], np.append(0, np.cumsum(np.bincount(owners, minlength=len(sizes))))
-                else:
-                    values = shingles
-                raw = memoryview(np.ascontiguousarray(values).tobytes())
-                parts = [raw[8 * a : 8 * b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                values, owners = signatures(shingles, ends, percent)
+                raw = memoryview(packed(values[np.argsort(owners, kind="stable")]).tobytes())
+                places = 6 * np.append(0, np.cumsum(np.bincount(owners, minlength=j - i)))
+                parts = [raw[a:b] for a, b in zip(places[:-1], places[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[i:j], batch.column("node")[i:j], pa.array(sizes, pa.int64()), pa.array(parts, pa.binary())],
+                    [batch.column("doc_id")[i:j], batch.column("node")[i:j], pa.array(np.diff(ends), pa.int64()), pa.array(parts, pa.binary())],
                     names=["doc_id", "node", "n_shingles", "content"],
                 )
 
     return run
 
 
-SET_SCHEMA = "doc_id bigint, node bigint, n_shingles bigint, content binary"
-
-
-def _scatter(groups: int):
-    """Deal index entries out to ``groups`` groups, packed; of entries that repeat in a batch one goes on.
+def _scatter(groups: int, star: bool):
+    """Deal index entries out to ``groups`` groups, packed.
 
-    The others are linked to it here, so a value that very many documents share
-    arrives at most once from each batch.
+    With ``star``, of the nodes that share an entry in a batch one goes on, and the
+    others are linked to it here; so a value that very many documents share
+    arrives at most once from each batch. Otherwise each node goes on once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = batch.column("content")
-            values = np.concatenate([np.frombuffer(x.as_buffer(), U) for x in parts] or [np.zeros(0, U)])
-            sizes = [len(x.as_buffer()) // 8 for x in parts]
-            nodes = np.repeat(batch.column("node").to_numpy(), sizes)
-            _, first, which = np.unique(values, return_index=True, return_inverse=True)
-            again = first[which] != np.arange(len(values))
-            near = np.unique(np.stack([nodes[again], nodes[first[which[again]]]]), axis=1)
-            values, nodes = values[~again], nodes[~again]
+            parts = batch.column("content").to_pylist()
+            values = unpacked(parts)
+            nodes = np.repeat(batch.column("node").to_numpy(), [len(x) // 6 for x in parts])
+            if star:
+                _, first, which = np.unique(values, return_index=True, return_inverse=True)
+                again = first[which] != np.arange(len(values))
+                near = _counted(nodes[again], nodes[first[which[again]]], np.ones(again.sum(), np.int64))
+                values, nodes = values[~again], nodes[~again]
+            else:
+                near = np.zeros((3, 0), np.int64)
+                order = np.lexsort((nodes, values))
+                values, nodes = values[order], nodes[order]
+                new = np.append(True, (values[1:] != values[:-1]) | (nodes[1:] != nodes[:-1]))[: len(values)]
+                values, nodes = values[new], nodes[new]
             group = (values % U(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             bounds = np.searchsorted(group[order], np.arange(groups + 1))
             rows = [
-                (g, values[x].tobytes(), nodes[x].tobytes(), near[:, g::groups].tobytes())
+                (g, packed(values[x]).tobytes(), nodes[x].tobytes(), near[:, g::groups].tobytes())
                 for g in range(groups)
                 if len(x := order[bounds[g] : bounds[g + 1]]) or near[:, g::groups].size
             ]
@@ -216,21 +227,121 @@ def _scatter(groups: int):
     return run
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Link the sets that share an index entry of this group to the first of them."""
+def _counted(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Distinct pairs of different nodes, smaller first, with the sum of ``n`` of each: three rows."""
+    a, b = np.minimum(a, b), np.maximum(a, b)
+    order = np.lexsort((b, a))
+    order = order[a[order] != b[order]]
+    a, b, n = a[order], b[order], n[order]
+    if not len(a):
+        return np.zeros((3, 0), np.int64)
+    first = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
+    return np.stack([a[first], b[first], np.add.reduceat(n, first)])
 
-    def flat(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
 
-    values, nodes = flat("entries", U), flat("nodes", np.int64)
-    near = [np.frombuffer(x, np.int64).reshape(2, -1) for x in table.column("near").to_pylist()]
-    order = np.lexsort((nodes, values))
-    values, nodes = values[order], nodes[order]
-    new = np.append(True, values[1:] != values[:-1]) if len(values) else np.zeros(0, bool)
-    head = nodes[np.flatnonzero(new)][np.cumsum(new) - 1] if len(values) else nodes
-    pairs = np.concatenate([np.stack([nodes, head]), *near], axis=1)
-    pairs = np.unique(np.sort(pairs[:, pairs[0] != pairs[1]], axis=0), axis=1)
-    return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
+def _meet(star: bool):
+    """Pairs of nodes that share an index entry of a group, with the number of such entries.
+
+    With ``star``, the nodes of an entry are paired with the first of them, else all with each other.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        values = unpacked(table.column("entries").to_pylist())
+        nodes = np.frombuffer(b"".join(table.column("nodes").to_pylist()), np.int64)
+        pairs = [np.frombuffer(x, np.int64).reshape(3, -1) for x in table.column("near").to_pylist()]
+        order = np.lexsort((nodes, values))
+        values, nodes = values[order], nodes[order]
+        new = np.append(True, values[1:] != values[:-1])[: len(values)]
+        head = np.flatnonzero(new)[np.cumsum(new) - 1] if len(values) else np.zeros(0, np.int64)
+        rank = np.arange(len(values)) - head
+        for back in range(1, int(rank.max(initial=0)) + 1):
+            of = np.flatnonzero(rank > 0 if star else rank >= back)
+            pairs.append(np.stack([nodes[of], nodes[head[of] if star else of - back], np.ones(len(of), np.int64)]))
+            if star:
+                break
+        a, b, n = _counted(*np.concatenate(pairs, axis=1))
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "n": pa.array(n, pa.int64())})
+
+    return run
+
+
+def shared_entries(indexed: DataFrame, star: bool) -> DataFrame:
+    """Nodes of ``indexed`` (node, content) that share index entries: a, b and n, their number."""
+    entries = indexed.agg(F.sum(F.length("content"))).first()[0] or 0
+    groups = entries // 6 // ENTRIES_PER_GROUP + 8
+    return materialize(
+        indexed.where(F.length("content") > 0)
+        .select("node", "content")
+        .mapInArrow(_scatter(groups, star), "part int, entries binary, nodes binary, near binary")
+        .groupBy("part")
+        .applyInArrow(_meet(star), "a bigint, b bigint, n bigint")
+        .groupBy("a", "b")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
+def _histograms(sets: list[np.ndarray]) -> np.ndarray:
+    """Shingles of each set in 128 hash ranges, with 255 for all higher counts."""
+    return np.stack([np.minimum(255, np.bincount((mix_bits(x, 5) >> U(57)).astype(np.int64), minlength=128)) for x in sets]).astype(np.uint8)
+
+
+def _possible(percent: int):
+    """Keep pairs whose histograms leave room for enough common shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 128) for c in ("sketch_a", "sketch_b"))
+            size_a, size_b = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
+            low = np.minimum(x, y)
+            # A full range bounds nothing.
+            most = np.where((low == 255).any(axis=1), np.minimum(size_a, size_b), low.sum(axis=1, dtype=np.int64))
+            keep = (100 + percent) * np.minimum(most, np.minimum(size_a, size_b)) >= percent * (size_a + size_b)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
+def _tile_links(percent: int):
+    """Links among the sets of two tiles, as one link from each set to the smallest one it is connected with here."""
+
+    def run(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_numpy()
+        sets = [np.frombuffer(x, U) for x in table.column("content").to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        known, which = np.unique(np.concatenate(sets), return_inverse=True)
+        row = np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(which, kind="stable")
+        row, which = row[order], which[order]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        step = 8192
+        bounds = np.searchsorted(which, np.arange(0, len(known) + step, step))
+        for k, (i, j) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            held = np.zeros((len(sets), step), np.float32)
+            held[row[i:j], which[i:j] - k * step] = 1
+            common += held @ held.T
+        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        i, j = np.nonzero(np.triu(linked, 1))
+        lowest = nodes.copy()
+        while len(i) and (lowest[i] != lowest[j]).any():
+            low = np.minimum(lowest[i], lowest[j])
+            np.minimum.at(lowest, i, low)
+            np.minimum.at(lowest, j, low)
+        moved = lowest != nodes
+        return pa.table({"a": pa.array(nodes[moved], pa.int64()), "b": pa.array(lowest[moved], pa.int64())})
+
+    return run
+
+
+def family_links(sets: DataFrame, percent: int, tile: int = 256) -> DataFrame:
+    """Links within families: ``sets`` has node, family and content; all members of a family are compared."""
+    sizes = sets.groupBy("family").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    tiles = sizes.select("family", F.ceil(F.col("n") / tile).cast("int").alias("tiles"))
+    members = lookup(sets, tiles, ["family"]).withColumn("own", F.expr("cast(pmod(xxhash64(node), tiles) as int)"))
+    # Each member goes to every pair of tiles that holds its own.
+    paired = members.select(
+        "family", "node", "content", F.explode(F.expr("transform(sequence(0, tiles - 1), t -> struct(least(t, own) as x, greatest(t, own) as y))")).alias("pair")
+    )
+    return materialize(paired.groupBy("family", "pair").applyInArrow(_tile_links(percent), "a bigint, b bigint"))
 
 
 def _similar(percent: int):
@@ -254,16 +365,28 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(both.mapInArrow(_similar(percent), "a bigint, b bigint"))
 
 
-def _entries(percent: int):
+def _set_rows(words: int, percent: int):
+    """(node, text) to the set's shingles, its histogram and its index entries."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [np.frombuffer(x.as_buffer(), U) for x in batch.column("content")]
-            ends = np.append(0, np.cumsum([len(x) for x in parts])).astype(np.int64)
-            values, owners = signatures(np.concatenate(parts), ends, percent)
-            node, group = (batch.column(c).to_numpy()[owners] for c in ("node", "component"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values.view(np.int64)), pa.array(node), pa.array(group)], names=["entry", "node", "component"]
-            )
+            for i, j in blocks(batch.column("text")):
+                shingles, ends = shingle_sets(batch.column("text")[i:j], words)
+                values, owners = signatures(shingles, ends, percent)
+                entries = packed(values[np.argsort(owners, kind="stable")])
+                places = np.append(0, np.cumsum(np.bincount(owners, minlength=j - i)))
+                sets = [shingles[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("node")[i:j],
+                        batch.column("family")[i:j],
+                        pa.array([len(x) for x in sets], pa.int64()),
+                        pa.array([x.tobytes() for x in sets], pa.binary()),
+                        pa.array([x.tobytes() for x in _histograms(sets)], pa.binary()),
+                        pa.array([entries[a:b].tobytes() for a, b in zip(places[:-1], places[1:], strict=True)], pa.binary()),
+                    ],
+                    names=["node", "family", "size", "content", "sketch", "entries"],
+                )
 
     return run
 
@@ -278,40 +401,33 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     a text are compared once. Rows that repeat a doc_id are separate documents; a
     null doc_id counts for nothing in component_id, which is null if all are null.
 
-    Two passes find all links that matter: first each set is compared with one
-    candidate, which joins most groups of near copies; then only candidates in
-    different groups remain to be compared.
+    Candidates that share a tenth of the smaller one's index entries form families.
+    The tenth only decides which way a pair is compared, never whether it is.
     """
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), F.col("text").cast("string").alias("text")
     )
-    indexed = materialize(texts.mapInArrow(_sets(words, percent, True), SET_SCHEMA))
-    entries = indexed.agg(F.sum(F.length("content"))).first()[0] or 0
-    groups = entries // 8 // SIGNATURES_PER_GROUP + 8
-    near = materialize(
-        indexed.where(F.length("content") > 0)
-        .mapInArrow(_scatter(groups), "part int, entries binary, nodes binary, near binary")
-        .groupBy("part")
-        .applyInArrow(_meet, "a bigint, b bigint")
-        .distinct()
-    )
+    indexed = materialize(texts.mapInArrow(_index(words, percent), "doc_id bigint, node bigint, n_shingles bigint, content binary"))
+    near = shared_entries(indexed, star=True)
     met = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    found = lookup(texts, met, ["node"], "left_semi").dropDuplicates(["node"])
-    sets = materialize(found.select("doc_id", "node", "text").mapInArrow(_sets(words, percent, False), SET_SCHEMA)).select("node", "content")
-
-    first = _verified(near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, percent)
-    joined = components(first)
-    labelled = lookup(sets, joined, ["node"], "left").select("node", "content", F.coalesce("component", "node").alias("component"))
-    shared = labelled.mapInArrow(_entries(percent), "entry bigint, node bigint, component bigint")
-    mixed = shared.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_entries = materialize(lookup(shared, mixed.select("entry"), ["entry"], "left_semi"))
-    other = open_entries.select("entry", F.col("node").alias("b"), F.col("component").alias("component_b"))
-    pairs = (
-        open_entries.withColumnRenamed("node", "a").join(other, "entry").where("component < component_b")
-        .select("a", "b").distinct()
+    weights = lookup(indexed.select("node", (F.length("content") / 6).alias("entries")), met, ["node"], "left_semi").distinct()
+    for end in ("a", "b"):
+        near = lookup(near, weights.select(F.col("node").alias(end), F.col("entries").alias(f"entries_{end}")), [end])
+    families = components(near.where("10 * n >= least(entries_a, entries_b)").select("a", "b"))
+    labelled = lookup(met, families, ["node"], "left").select("node", F.coalesce("component", "node").alias("family"))
+    found = lookup(texts.select("node", "text"), labelled, ["node"]).dropDuplicates(["node"]).select("node", "family", "text")
+    sets = materialize(
+        found.mapInArrow(_set_rows(words, percent), "node bigint, family bigint, size bigint, content binary, sketch binary, entries binary")
     )
-    rest = _verified(pairs, sets, percent)
-    links = joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest)
+
+    apart = shared_entries(sets.select(F.col("family").alias("node"), F.col("entries").alias("content")), star=False).select("a", "b")
+    pairs = apart.withColumnsRenamed({"a": "family_a", "b": "family_b"})
+    for end in ("a", "b"):
+        member = sets.select(F.col("family").alias(f"family_{end}"), F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+        pairs = pairs.join(member, f"family_{end}")
+    pairs = pairs.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+    possible = materialize(pairs.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(_possible(percent), "a bigint, b bigint"))
+    links = family_links(sets.select("node", "family", "content"), percent).union(_verified(possible, sets.select("node", "content"), percent))
     groups_of = components(links)
 
     members = lookup(indexed.select("doc_id", "node", "n_shingles"), groups_of, ["node"], "left").withColumn(
