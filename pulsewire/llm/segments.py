@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that are worked on at once; a longer text is one block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 # ASCII white space: tab to carriage return, and space.
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -40,6 +40,7 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]
     for i, n in enumerate(lengths):
         if held and held + n > size:
             yield start, i
+            pa.default_memory_pool().release_unused()
             start, held = i, 0
         held += int(n)
     if start < len(lengths):
@@ -96,7 +97,7 @@ class SegmentIds:
     anew; that bounds the memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], keep: int = 800_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], keep: int = 300_000):
         self.encode, self.keep = encode, keep
         self.known: dict[bytes, bytes] = {}
 

@@ -8,7 +8,8 @@ compared exactly.
 
 Sets are indexed by size band: a set uses the segments of its own band and of
 the next, so that similar sets, which lie at most one band apart, always share
-a scheme. Segments with fewer than two shingles say little and would bring
+a scheme. Segments with fewer than two telling shingles, those that are not
+part of a passage that very many documents share, would bring
 together unrelated sets, so they are left out; a scheme has spare segments to
 make up for that, and a set with more such segments than spare ones indexes all.
 Where it costs less than further segments, some segments also match when one
@@ -117,14 +118,20 @@ def scheme(band: int, percent: int) -> tuple[int, int, int]:
     return best[1:]
 
 
-def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index entries of all sets as 64-bit values, and for each the number of its set."""
+def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index entries of all sets as 64-bit values, and for each the number of its set.
+
+    ``frequent`` lists shingles (ascending) that do not count as telling.
+    """
     sizes = np.diff(ends)
     if not len(shingles):
         return np.zeros(0, U), np.zeros(0, np.int64)
     starts = np.array(band_starts(percent, int(sizes.max())))
     own = np.searchsorted(starts, sizes, "right") - 1
     values, owners = [], []
+    telling = np.ones(len(shingles), bool)
+    if len(frequent):
+        telling = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] != shingles
     for step in (0, 1):
         used = np.flatnonzero(sizes > 0)
         band = own[used] + step
@@ -139,17 +146,22 @@ def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np
         spread = mix_bits(shingles, 3)
         running = np.append(U(0), np.cumsum(spread[order], dtype=U))
         content = running[bounds[1:]] - running[bounds[:-1]]
-        count = np.diff(bounds)
         owner = np.repeat(np.arange(len(used)), segments)
         number = np.arange(total) - base[owner]
         loose = number < deletion[owner]
         label = mix_bits(number.astype(U) + (band[owner].astype(U) << U(32)), 4)
-        thin = count < 2
-        n_thin = sums(thin.astype(np.int64), np.append(base, total))
-        keep = ~thin | (n_thin > spare)[owner]
+        # A set leaves out segments with fewer than two telling shingles; with too many of those, only
+        # segments with fewer than two shingles; with too many of those, none. What a pair can lose
+        # is then never more than the spare segments of either set.
+        keep = np.ones(total, bool)
+        for count in (np.diff(bounds), np.bincount(place[telling], minlength=total)):
+            # With one shingle missing, a segment of two may meet one of one, which has no entry.
+            n_thin = sums((count < 2 + loose).astype(np.int64), np.append(base, total))
+            keep = np.where((n_thin > spare)[owner], keep, count >= 2)
+        every = sums((np.diff(bounds) < 2 + loose).astype(np.int64), np.append(base, total)) > spare
         values.append(mix_bits(content ^ label)[keep])
         owners.append(used[owner[keep]])
-        missing = loose[place] & keep[place]
+        missing = loose[place] & keep[place] & ((np.diff(bounds)[place] > 2) | every[at])
         values.append(mix_bits((content[place] - spread) ^ label[place])[missing])
         owners.append(used[at[missing]])
     return np.concatenate(values), np.concatenate(owners)
@@ -167,14 +179,14 @@ def unpacked(raw: list[bytes]) -> np.ndarray:
     return out.reshape(-1).view("<u8")
 
 
-def _index(words: int, percent: int):
+def _index(words: int, percent: int, frequent: np.ndarray):
     """(doc_id, node, text) to the size of each document's set and its packed index entries."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j in blocks(batch.column("text")):
                 shingles, ends = shingle_sets(batch.column("text")[i:j], words)
-                values, owners = signatures(shingles, ends, percent)
+                values, owners = signatures(shingles, ends, percent, frequent)
                 raw = memoryview(packed(values[np.argsort(owners, kind="stable")]).tobytes())
                 places = 6 * np.append(0, np.cumsum(np.bincount(owners, minlength=j - i)))
                 parts = [raw[a:b] for a, b in zip(places[:-1], places[1:], strict=True)]
@@ -259,6 +271,8 @@ def _meet(star: bool):
             pairs.append(np.stack([nodes[of], nodes[head[of] if star else of - back], np.ones(len(of), np.int64)]))
             if star:
                 break
+            if sum(x.shape[1] for x in pairs[1:]) > 1_000_000:
+                pairs = [_counted(*np.concatenate(pairs, axis=1))]
         a, b, n = _counted(*np.concatenate(pairs, axis=1))
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "n": pa.array(n, pa.int64())})
 
@@ -281,26 +295,68 @@ def shared_entries(indexed: DataFrame, star: bool) -> DataFrame:
 
 
 def _histograms(sets: list[np.ndarray]) -> np.ndarray:
-    """Shingles of each set in 128 hash ranges, with 255 for all higher counts."""
-    return np.stack([np.minimum(255, np.bincount((mix_bits(x, 5) >> U(57)).astype(np.int64), minlength=128)) for x in sets]).astype(np.uint8)
+    """Shingles of each set in 256 hash ranges, with 255 for all higher counts."""
+    return np.stack([np.minimum(255, np.bincount((mix_bits(x, 5) >> U(56)).astype(np.int64), minlength=256)) for x in sets]).astype(np.uint8)
 
 
 def _possible(percent: int):
-    """Keep pairs whose histograms leave room for enough common shingles."""
+    """Keep pairs (a, b) whose histograms leave room for enough common shingles, given the least sizes of both sides."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 128) for c in ("sketch_a", "sketch_b"))
-            size_a, size_b = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 256) for c in ("sketch_a", "sketch_b"))
             low = np.minimum(x, y)
+            most = low.sum(axis=1, dtype=np.int64)
             # A full range bounds nothing.
-            most = np.where((low == 255).any(axis=1), np.minimum(size_a, size_b), low.sum(axis=1, dtype=np.int64))
-            keep = (100 + percent) * np.minimum(most, np.minimum(size_a, size_b)) >= percent * (size_a + size_b)
+            keep = (low == 255).any(axis=1) | ((100 + percent) * most >= percent * (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
+def possible_pairs(pairs: DataFrame, sides: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that may reach the threshold by size and histogram; ``sides`` has node, low, high and sketch."""
+    for end in ("a", "b"):
+        pairs = lookup(pairs, sides.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("low", "high", "sketch"))), [end])
+    fitting = pairs.where(f"100 * high_a >= {percent} * low_b and 100 * high_b >= {percent} * low_a")
+    named = fitting.select("a", "b", F.col("low_a").alias("size_a"), F.col("low_b").alias("size_b"), "sketch_a", "sketch_b")
+    return materialize(named.mapInArrow(_possible(percent), "a bigint, b bigint"))
+
+
+def _highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Histograms of the families in this partition: for each range the highest count of any member."""
+    families: dict[int, list] = {}
+    for batch in batches:
+        for family, low, high, sketch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            counts = np.frombuffer(sketch, np.uint8)
+            if family in families:
+                held = families[family]
+                families[family] = [min(low, held[0]), max(high, held[1]), np.maximum(counts, held[2])]
+            else:
+                families[family] = [low, high, counts]
+            if len(families) >= 100_000:
+                yield _family_rows(families)
+                families = {}
+    if families:
+        yield _family_rows(families)
+
+
+def _family_rows(families: dict[int, list]) -> pa.RecordBatch:
+    low, high, counts = zip(*families.values(), strict=True)
+    columns = [pa.array(list(families), pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array([c.tobytes() for c in counts], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["node", "low", "high", "sketch"])
+
+
+def family_histograms(sets: DataFrame) -> DataFrame:
+    """One row for each family: least and greatest size, and a histogram that no member exceeds.
+
+    Members are merged within partitions first, so that few rows of a large family meet.
+    """
+    fields = "node bigint, low bigint, high bigint, sketch binary"
+    partial = sets.select("family", "size", F.col("size").alias("high"), "sketch").mapInArrow(_highest, fields)
+    return partial.repartition("node").mapInArrow(_highest, fields)
+
+
 def _tile_links(percent: int):
     """Links among the sets of two tiles, as one link from each set to the smallest one it is connected with here."""
 
@@ -365,14 +421,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(both.mapInArrow(_similar(percent), "a bigint, b bigint"))
 
 
-def _set_rows(words: int, percent: int):
+def _set_rows(words: int, percent: int, frequent: np.ndarray):
     """(node, text) to the set's shingles, its histogram and its index entries."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j in blocks(batch.column("text")):
                 shingles, ends = shingle_sets(batch.column("text")[i:j], words)
-                values, owners = signatures(shingles, ends, percent)
+                values, owners = signatures(shingles, ends, percent, frequent)
                 entries = packed(values[np.argsort(owners, kind="stable")])
                 places = np.append(0, np.cumsum(np.bincount(owners, minlength=j - i)))
                 sets = [shingles[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
@@ -391,6 +447,26 @@ def _set_rows(words: int, percent: int):
     return run
 
 
+def _shingles(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j in blocks(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(batch.column("text")[i:j], words)[0].view(np.int64))], names=["shingle"])
+
+    return run
+
+
+def frequent_shingles(texts: DataFrame, words: int, sample: int = 4000) -> np.ndarray:
+    """Shingles in 0.1 % or more of a sample of ``sample`` documents, ascending.
+
+    They decide only which index entries are made and never which documents are
+    linked. The sample holds the documents with the lowest text hash.
+    """
+    some = texts.select("node", "text").orderBy("node").limit(sample).repartition("node")
+    counts = some.mapInArrow(_shingles(words), "shingle bigint").groupBy("shingle").count().where(F.col("count") >= max(4, sample // 1000))
+    return np.sort(counts.select("shingle").toArrow().column(0).to_numpy().view(U))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by links between texts whose shingle sets are ``percent`` % similar or more.
 
@@ -407,7 +483,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), F.col("text").cast("string").alias("text")
     )
-    indexed = materialize(texts.mapInArrow(_index(words, percent), "doc_id bigint, node bigint, n_shingles bigint, content binary"))
+    frequent = frequent_shingles(texts, words)
+    indexed = materialize(texts.mapInArrow(_index(words, percent, frequent), "doc_id bigint, node bigint, n_shingles bigint, content binary"))
     near = shared_entries(indexed, star=True)
     met = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     weights = lookup(indexed.select("node", (F.length("content") / 6).alias("entries")), met, ["node"], "left_semi").distinct()
@@ -417,16 +494,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     labelled = lookup(met, families, ["node"], "left").select("node", F.coalesce("component", "node").alias("family"))
     found = lookup(texts.select("node", "text"), labelled, ["node"]).dropDuplicates(["node"]).select("node", "family", "text")
     sets = materialize(
-        found.mapInArrow(_set_rows(words, percent), "node bigint, family bigint, size bigint, content binary, sketch binary, entries binary")
+        found.mapInArrow(_set_rows(words, percent, frequent), "node bigint, family bigint, size bigint, content binary, sketch binary, entries binary")
     )
 
     apart = shared_entries(sets.select(F.col("family").alias("node"), F.col("entries").alias("content")), star=False).select("a", "b")
-    pairs = apart.withColumnsRenamed({"a": "family_a", "b": "family_b"})
+    families_apart = possible_pairs(apart, materialize(family_histograms(sets)), percent)
+    pairs = families_apart.withColumnsRenamed({"a": "family_a", "b": "family_b"})
     for end in ("a", "b"):
-        member = sets.select(F.col("family").alias(f"family_{end}"), F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}"))
-        pairs = pairs.join(member, f"family_{end}")
-    pairs = pairs.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    possible = materialize(pairs.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(_possible(percent), "a bigint, b bigint"))
+        pairs = pairs.join(sets.select(F.col("family").alias(f"family_{end}"), F.col("node").alias(end)), f"family_{end}")
+    members = sets.select("node", F.col("size").alias("low"), F.col("size").alias("high"), "sketch")
+    possible = possible_pairs(pairs.select("a", "b"), members, percent)
     links = family_links(sets.select("node", "family", "content"), percent).union(_verified(possible, sets.select("node", "content"), percent))
     groups_of = components(links)
 
