@@ -3,9 +3,10 @@
 Message bodies arrive as text. Only standard JSON counts as valid: single-quoted
 strings, truncated bodies and text after the value are invalid. Spark's variant
 parser stops after the first value, so the body is parsed wrapped in brackets:
-``[`` body ``]`` must be an array of exactly one element, and the body must end
-in a character that can close a JSON value. Everything stays in JVM-side
-expressions; no Python runs per row.
+``[`` body ``, "`` hash of the body ``"]`` must be an array of exactly two elements,
+of which the second is that hash. A body that ends early, or holds a second
+value, moves or hides it. Everything stays in JVM-side expressions; no Python
+runs per row.
 
 Parsing is the expensive step, so ``with_parsed`` adds the parsed body as a
 column in a projection of its own: Catalyst keeps an expensive expression that
@@ -18,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Characters that can end a JSON value; JSON whitespace around a value.
-_VALUE_ENDS = ["}", "]", '"', "e", "l", *"0123456789"]
+# JSON white space around a value.
 _JSON_SPACE = " \t\r\n"
 # A JSON number literal.
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -30,9 +30,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _ends_a_value(value: Column) -> Column:
-    """The body's last non-space character can close a JSON value (cheaper than a regex)."""
-    return F.substring(F.rtrim(value, F.lit(_JSON_SPACE)), -1, 1).isin(_VALUE_ENDS)
+def _wrapped(value: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), F.md5(value), F.lit('"]')))
+
+
+def _is_single(wrapped: Column, value: Column) -> Column:
+    """The wrapped body is one JSON value: its hash comes second and nothing follows."""
+    marked = F.try_variant_get(wrapped, "$[1]", "string") == F.md5(value)
+    return F.coalesce(marked & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def _opens_object(value: Column) -> Column:
@@ -46,24 +51,20 @@ def parsed_json(value: Column | str) -> Column:
     which parses each body once.
     """
     value = _col(value)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = first.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(single & _ends_a_value(value), first)
+    wrapped = _wrapped(value)
+    return F.when(_is_single(wrapped, value), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def with_parsed(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the body parsed once, with its validity: ``_wrapped``, ``_valid`` and ``_object``.
 
-    ``_wrapped`` is the variant array ``[body]``; ``_valid`` is true when the
-    body is exactly one valid JSON value (a non-empty body that ends a value
-    and leaves no second element); ``_object`` when that value is an object.
-    Fields are read with ``object_field``, straight from the array, so the
-    parsed body is never copied whole.
+    ``_wrapped`` is the variant array that starts with the body; ``_valid`` is true
+    when the body is exactly one valid JSON value; ``_object`` when that value
+    is an object. Fields are read with ``object_field``, straight from the array,
+    so the parsed body is never copied whole.
     """
-    wrapped = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]"))))
-    single = F.col("_wrapped").isNotNull() & F.try_variant_get("_wrapped", "$[1]", "variant").isNull()
-    valid = wrapped.withColumn("_valid", F.coalesce(single & _ends_a_value(F.col(value)), F.lit(False)))
+    wrapped = df.withColumn("_wrapped", _wrapped(F.col(value)))
+    valid = wrapped.withColumn("_valid", _is_single(F.col("_wrapped"), F.col(value)))
     return valid.withColumn("_object", F.col("_valid") & _opens_object(F.col(value)))
 
 
@@ -72,31 +73,6 @@ def object_field(key: str) -> Column:
     return F.when(F.col("_object"), F.try_variant_get("_wrapped", f"$[0].{key}", "variant"))
 
 
-def is_valid_json(value: Column | str) -> Column:
-    """True when the body is valid JSON of any kind, false otherwise (never null)."""
-    return F.coalesce(parsed_json(value).isNotNull(), F.lit(False))
-
-
-def object_of(parsed: Column | str, value: Column | str) -> Column:
-    """The parsed body when it is a JSON object, else null."""
-    return F.when(_opens_object(_col(value)), _col(parsed))
-
-
-def json_object(value: Column | str) -> Column:
-    """The body as a variant when it is a valid JSON object, else null."""
-    return object_of(parsed_json(value), value)
-
-
-def field_node(doc: Column | str, key: str) -> Column:
-    """Field ``key`` of a parsed object as a variant; null when missing, variant null for JSON null."""
-    return F.try_variant_get(_col(doc), f"$.{key}", "variant")
-
-
-def has_key(doc: Column, key: str) -> Column:
-    """True when the parsed object ``doc`` has ``key``, even with a JSON null."""
-    return F.coalesce(field_node(doc, key).isNotNull(), F.lit(False))
-
-
 def node_text(node: Column | str, raw: Column | str, key: str) -> Column:
     """A field's variant ``node`` as text.
 
@@ -109,23 +85,14 @@ def node_text(node: Column | str, raw: Column | str, key: str) -> Column:
     as_text = F.try_variant_get(node, "$", "string")
     kind = F.schema_of_variant(node)
     numeric = kind.isin(*_INTEGRAL_TYPES) | kind.startswith("DECIMAL")
-    # The literal follows the key: match anchored at the key's position instead of searching the body.
-    at = F.locate(f'"{key}"', _col(raw))
-    literal = F.regexp_extract(F.substr(_col(raw), at), rf'^"{key}"[ \t\r\n]*:[ \t\r\n]*({_NUMBER})', 1)
-    return F.when(numeric & (at > 0) & (literal != ""), literal).otherwise(as_text)
-
-
-def text_field(doc: Column, raw: Column | str, key: str) -> Column:
-    """Field ``key`` of the parsed object ``doc`` as text (see ``node_text``)."""
-    return node_text(field_node(doc, key), raw, key)
+    # The same key may occur in nested objects: the literal is the one with the field's value.
+    literals = F.regexp_extract_all(_col(raw), F.lit(rf'"{key}"[ \t\r\n]*:[ \t\r\n]*({_NUMBER})'), F.lit(1))
+    number = F.try_variant_get(node, "$", "double")
+    literal = F.get(F.filter(literals, lambda x: x.cast("double") == number), F.lit(0))
+    return F.when(numeric, F.coalesce(literal, as_text)).otherwise(as_text)
 
 
 def node_string(node: Column | str) -> Column:
     """A field's variant ``node`` only when it is a JSON string, else null."""
     node = _col(node)
     return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(node, "$", "string"))
-
-
-def string_field(doc: Column, key: str) -> Column:
-    """Field ``key`` only when it is a JSON string, else null."""
-    return node_string(field_node(doc, key))

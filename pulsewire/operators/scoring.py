@@ -94,7 +94,7 @@ def holt_forecaster(alpha: float = 0.5, beta: float = 0.3):
             {
                 "emoji_type": [pdf["emoji_type"].iloc[0]],
                 "last_hour": [last],
-                "forecast_hour": [last + pd.Timedelta(hours=1)],
+                "forecast_hour": [last + 3_600_000_000],
                 "last_count": [int(series[-1])],
                 "forecast": [max(level + trend, 0.0)],
                 "mae_1h": [float(np.mean(errors)) if errors else float("nan")],
@@ -125,8 +125,10 @@ def volume_forecast(reactions: DataFrame) -> DataFrame:
     series = grid.join(hourly, ["emoji_type", "hour_start"], "left").select(
         "emoji_type", "hour_start", F.coalesce(F.col("n"), F.lit(0)).alias("n")
     )
-    return series.groupBy("emoji_type").applyInPandas(
+    # Hours pass through pandas as microseconds: its own times end in 2262.
+    forecast = series.withColumn("hour_start", F.unix_micros("hour_start")).groupBy("emoji_type").applyInPandas(
         holt_forecaster(),
-        "emoji_type string, last_hour timestamp, forecast_hour timestamp, last_count bigint, "
+        "emoji_type string, last_hour bigint, forecast_hour bigint, last_count bigint, "
         "forecast double, mae_1h double, hours bigint",
     )
+    return forecast.withColumns({c: F.timestamp_micros(c) for c in ("last_hour", "forecast_hour")})

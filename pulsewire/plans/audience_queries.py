@@ -127,8 +127,8 @@ def reaction_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     msgs = R.dedup(T.reaction_msgs(spark, base_dir, "record_id", "value", "received_at"))
     checked = R.validate(msgs, T.emoji_catalog(spark, base_dir, "emoji", "active"))
-    _, quarantine = S.write_checked(checked, S.run_dir(spark, "reaction_quarantine"))
-    return spark.read.parquet(quarantine).select("record_id", "reason", F.col("value").alias("raw"), "received_at")
+    failing = S.quarantine(checked, S.run_dir(spark, "reaction_quarantine"))
+    return failing.select("record_id", "reason", F.col("value").alias("raw"), "received_at")
 
 
 def outcome_logs(spark: SparkSession, base_dir: str) -> DataFrame:

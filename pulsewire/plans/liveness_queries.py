@@ -121,7 +121,7 @@ def failures_by_service(spark: SparkSession, base_dir: str) -> DataFrame:
 def live_node_timeline(spark: SparkSession, base_dir: str, timeout: str = DEFAULT_TIMEOUT) -> DataFrame:
     """Live nodes per minute and service."""
     hb = _hb(spark, base_dir, "node_id", "received_at")
-    last = V.latest_arrival(hb)
+    last = V.latest_arrival(hb.where("node_id is not null"))
     live = V.live_per_minute(hb, timeout).where(F.col("minute") <= last)
     registry = T.node_registry(spark, base_dir, "node_id", "service_name")
     return (

@@ -68,8 +68,8 @@ def log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     to a clean log table and a quarantine table; the quarantine is read back.
     """
     checked = L.validate(L.dedup(_logs(spark, base_dir)), T.node_registry(spark, base_dir, "node_id"))
-    _, quarantine = S.write_checked(checked, S.run_dir(spark, "log_quarantine"))
-    return spark.read.parquet(quarantine).select("log_id", "reason", "node_id", "log_level", "timestamp")
+    failing = S.quarantine(checked, S.run_dir(spark, "log_quarantine"))
+    return failing.select("log_id", "reason", "node_id", "log_level", "timestamp")
 
 
 def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,6 +44,13 @@ def write_checked(checked: DataFrame, path: str, reason: str = "reason") -> tupl
     return f"{path}/status=clean", f"{path}/status=quarantine"
 
 
+def quarantine(checked: DataFrame, path: str) -> DataFrame:
+    """Write validated records with ``write_checked`` and return the failing ones, which may be none."""
+    write_checked(checked, path)
+    stored = checked.sparkSession.read.schema(checked.schema.add("status", "string")).parquet(path)
+    return stored.where("status = 'quarantine'").drop("status")
+
+
 def write_partitioned(df: DataFrame, path: str, date_col: str, replace_days: bool = False) -> None:
     """Write ``df`` as Parquet partitioned by ``date_col``.
 
@@ -51,7 +58,8 @@ def write_partitioned(df: DataFrame, path: str, date_col: str, replace_days: boo
     all other days are left untouched (dynamic partition overwrite); otherwise
     rows are appended.
     """
-    writer = df.repartition(date_col).write.partitionBy(date_col)
+    # A large day is written by several tasks; small ones are not scattered over many files.
+    writer = df.hint("rebalance", F.col(date_col)).write.partitionBy(date_col)
     if replace_days:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -154,16 +154,16 @@ def start_status_upsert(heartbeats: DataFrame, table: str, checkpoint: str, once
     return run(writer, once)
 
 
-def start_last_seen(heartbeats: DataFrame, table: str, checkpoint: str, delay: str = "10 minutes", once: bool = True):
+def start_last_seen(heartbeats: DataFrame, table: str, checkpoint: str, once: bool = True):
     """Standing job: keep each node's latest arrival and distinct arrival count.
 
     Spark's state store does the merging: repeated ``(node_id, received_at)``
-    pairs are dropped (state bounded by a watermark ``delay`` on arrival time)
+    pairs are dropped, however late (their state is kept, so no beat is lost),
     and a per-node aggregation in update mode emits the changed nodes of each
     micro-batch, which replace their rows in a versioned table. ``last_seen``
     is a maximum, so an out-of-order row never moves it back.
     """
-    distinct = heartbeats.withWatermark("received_at", delay).dropDuplicates(["node_id", "received_at"])
+    distinct = heartbeats.dropDuplicates(["node_id", "received_at"])
     per_node = distinct.groupBy("node_id").agg(
         F.max("received_at").alias("last_seen"), F.count(F.lit(1)).alias("beat_count")
     )

@@ -204,14 +204,16 @@ def start_session_feed(
     return run(writer, once)
 
 
-def dedup_records(msgs: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Each broker record once; state is bounded by a watermark on arrival time.
+def dedup_records(msgs: DataFrame, delay: str | None = None) -> DataFrame:
+    """Each broker record once, however late it arrives.
 
-    Copies carry the original's ``received_at``, so ``(record_id,
+    Without ``delay`` the ids of all records stay in the state store, so none is
+    lost. With it, a watermark on arrival time bounds the state. Copies carry the original's ``received_at``, so ``(record_id,
     received_at)`` identifies a record and its state expires ``delay`` after
-    arrival. A copy arriving later than that is behind the watermark and is
-    dropped as late, so it never yields a second row either.
+    arrival; any record, new or repeated, that is then behind the watermark is dropped.
     """
+    if delay is None:
+        return msgs.dropDuplicates(["record_id"])
     return msgs.withWatermark("received_at", delay).dropDuplicates(["record_id", "received_at"])
 
 
@@ -227,7 +229,7 @@ def start_dedup(msgs: DataFrame, out: str, checkpoint: str, delay: str = "10 min
     return run(writer, once)
 
 
-def start_topic_archive(msgs: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes", once: bool = True):
+def start_topic_archive(msgs: DataFrame, out: str, checkpoint: str, delay: str | None = None, once: bool = True):
     """Standing job: archive raw records once each, partitioned by UTC arrival date."""
     archived = dedup_records(msgs, delay).withColumn("arrival_date", utc_date("received_at"))
     writer = (
