@@ -97,7 +97,7 @@ class SegmentIds:
     anew; that bounds the memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], keep: int = 300_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], keep: int = 150_000):
         self.encode, self.keep = encode, keep
         self.known: dict[bytes, bytes] = {}
 
