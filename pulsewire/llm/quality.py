@@ -24,7 +24,7 @@ from pulsewire.sources.store import materialize
 STATISTICS = [
     "words", "word_length", "distinct_words", "top_word", "repeated_next", "capitals", "digits", "marks", "odd_marks",
     "lone_marks", "marked_ends", "words_per_line", "long_words", "beyond_ascii",
-]
+]
 #: A rule: bounds on statistics, each as (statistic, above, bound).
 Rule = tuple[tuple[int, bool, float], ...]
 
@@ -69,7 +69,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         sums(lone.astype(np.int64), places) / n, sums(odd_end.astype(np.int64), places) / n,
         np.log1p(n / (1 + sums(LINE[data].astype(np.int64), offsets))), sums((length > 20).astype(np.int64), places) / n,
         sums((data > 127).astype(np.int64), offsets) / size,
-    ]
+    ]
     return np.stack(columns, axis=1)
 
 

@@ -116,13 +116,13 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     call_rows = linked.select(
         "conv_id", F.col("at").alias("turn"), "step", "part", F.lit("call").alias("kind"), F.col("result").isNotNull().alias("linked"), "valid",
         line(role=F.lit("tool_call"), id=F.col("id"), name=F.col("name"), arguments=arguments, result=F.col("result.content")).alias("line"),
-    )
+    )
     plain = parsed.where(~is_call & ~is_result).select(
         "conv_id", "turn", F.lit(0).alias("step"), F.lit(-1).alias("part"), F.lit("message").alias("kind"), F.lit(None).cast("boolean").alias("linked"),
         F.lit(None).cast("boolean").alias("valid"), line(role=F.col("role"), content=F.col("text")).alias("line"),
-    )
+    )
     orphans = lookup(first, calls.select("conv_id", "id").distinct(), ["conv_id", "id"], "left_anti").select(
         "conv_id", F.col("result.turn").alias("turn"), F.lit(0).alias("step"), F.lit(-1).alias("part"), F.lit("orphan").alias("kind"), F.lit(False).alias("linked"),
         F.lit(None).cast("boolean").alias("valid"), line(role=F.lit("tool"), id=F.col("id"), content=F.col("result.content")).alias("line"),
-    )
+    )
     return call_rows.union(plain).union(orphans)

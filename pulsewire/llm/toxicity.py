@@ -28,7 +28,7 @@ from pulsewire.sources.store import materialize
 # Common insults, so that a small sample of labels does not leave them out.
 INSULTS = {"idiot", "idiots", "moron", "stupid", "loser", "scum", "trash", "worthless", "pathetic", "disgusting", "clown"}
 # Words that address the reader, in English, German, French and Spanish.
-ADDRESS = {"you", "your", "youre", "u", "ur", "yourself", "du", "dich", "dir", "dein", "deine", "ihr", "euch", "tu", "te", "toi", "ton", "ta", "vous", "votre", "tú", "tus", "usted", "ustedes"}
+ADDRESS = {"you", "your", "youre", "u", "ur", "yourself", "du", "dich", "dir", "dein", "deine", "ihr", "euch", "tu", "te", "toi", "ton", "ta", "vous", "votre", "tú", "tus", "usted", "ustedes"}
 # Digits and marks that stand in for letters.
 DISGUISE = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "*": "", ".": "", "-": "", "_": ""})
 STEM = range(5, 9)
