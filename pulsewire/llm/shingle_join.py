@@ -8,10 +8,10 @@ compared exactly.
 
 Sets are indexed by size band: a set uses the segments of its own band and of
 the next, so that similar sets, which lie at most one band apart, always share
-a scheme. Segments with fewer than two telling shingles, those that are not
-part of a passage that very many documents share, would bring
-together unrelated sets, so they are left out; a scheme has spare segments to
-make up for that, and a set with more such segments than spare ones indexes all.
+a scheme. Segments with few telling shingles, those that are not part of a passage
+that very many documents share, would bring together unrelated sets, so they are
+left out as far as a set can spare them; a scheme has more segments than it needs
+to make up for that.
 Where it costs less than further segments, some segments also match when one
 shingle is missing (one-deletion neighbourhood), which absorbs two differences.
 """
@@ -128,6 +128,7 @@ def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int, frequent: n
         return np.zeros(0, U), np.zeros(0, np.int64)
     starts = np.array(band_starts(percent, int(sizes.max())))
     own = np.searchsorted(starts, sizes, "right") - 1
+    starts_after = np.array(band_starts(percent, 4 * int(sizes.max()) + 4))[1:]
     values, owners = [], []
     telling = np.ones(len(shingles), bool)
     if len(frequent):
@@ -136,7 +137,7 @@ def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int, frequent: n
         used = np.flatnonzero(sizes > 0)
         band = own[used] + step
         plans = np.array([scheme(int(b), percent) for b in band])
-        segments, deletion, spare = plans.T
+        segments, deletion, _ = plans.T
         base = np.cumsum(segments) - segments
         at = np.repeat(np.arange(len(used)), sizes[used])
         place = (mix_bits(shingles, 2) % segments[at].astype(U)).astype(np.int64) + base[at]
@@ -150,15 +151,24 @@ def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int, frequent: n
         number = np.arange(total) - base[owner]
         loose = number < deletion[owner]
         label = mix_bits(number.astype(U) + (band[owner].astype(U) << U(32)), 4)
-        # A set leaves out segments with fewer than two telling shingles; with too many of those, only
-        # segments with fewer than two shingles; with too many of those, none. What a pair can lose
-        # is then never more than the spare segments of either set.
+        # Sets that share this scheme and reach the threshold differ in at most ``differ`` shingles for the
+        # size of this one, so it may leave out as many segments as are more than that takes.
+        size = sizes[used]
+        partner = np.minimum(size * 100 // percent, starts_after[band] - 1)
+        differ = (100 - percent) * (size + partner) // (100 + percent)
+        spare = segments + deletion - 1 - differ
+        # It leaves out segments with fewer than two shingles, then those with no telling one, then those with
+        # fewer than two; each step only if all it takes can be spared. What a pair can lose is then never
+        # more than either set can spare. A one-deletion segment absorbs two differences, so it weighs two.
         keep = np.ones(total, bool)
-        for count in (np.diff(bounds), np.bincount(place[telling], minlength=total)):
-            # With one shingle missing, a segment of two may meet one of one, which has no entry.
-            n_thin = sums((count < 2 + loose).astype(np.int64), np.append(base, total))
-            keep = np.where((n_thin > spare)[owner], keep, count >= 2)
-        every = sums((np.diff(bounds) < 2 + loose).astype(np.int64), np.append(base, total)) > spare
+        count, told = np.diff(bounds), np.bincount(place[telling], minlength=total)
+        ends_of, weight = np.append(base, total), 1 + loose.astype(np.int64)
+        for least in (0, 1, 2):
+            # With one shingle missing, a segment may meet one that has a shingle less.
+            thin = (count < 2 + loose) | (told < least + (loose if least else 0))
+            spared = sums(thin * weight, ends_of) <= spare
+            keep = np.where(spared[owner], (count >= 2) & (told >= least), keep)
+        every = sums((count < 2 + loose) * weight, ends_of) > spare
         values.append(mix_bits(content ^ label)[keep])
         owners.append(used[owner[keep]])
         missing = loose[place] & keep[place] & ((np.diff(bounds)[place] > 2) | every[at])
