@@ -25,7 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsewire.llm.linking import components, lookup
@@ -477,21 +477,19 @@ def frequent_shingles(texts: DataFrame, words: int, sample: int = 4000) -> np.nd
     return np.sort(counts.select("shingle").toArrow().column(0).to_numpy().view(U))
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents by links between texts whose shingle sets are ``percent`` % similar or more.
+def text_node() -> Column:
+    """The 64-bit hash that stands for a row's text."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
-    Takes doc_id and text (other columns are ignored) and returns for each row
-    doc_id, n_shingles and component_id, the smallest doc_id reachable by links,
-    itself included. Null and empty texts, and texts without words, have an empty
-    set and link with nothing. Texts are told apart by a 64-bit hash, so copies of
-    a text are compared once. Rows that repeat a doc_id are separate documents; a
-    null doc_id counts for nothing in component_id, which is null if all are null.
+
+def linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, node, n_shingles and component of each row; all texts that links connect share a component.
 
     Candidates that share a tenth of the smaller one's index entries form families.
     The tenth only decides which way a pair is compared, never whether it is.
     """
     texts = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), F.col("text").cast("string").alias("text")
+        F.col("doc_id").cast("bigint").alias("doc_id"), text_node().alias("node"), F.col("text").cast("string").alias("text")
     )
     frequent = frequent_shingles(texts, words)
     indexed = materialize(texts.mapInArrow(_index(words, percent, frequent), "doc_id bigint, node bigint, n_shingles bigint, content binary"))
@@ -517,9 +515,22 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     links = family_links(sets.select("node", "family", "content"), percent).union(_verified(possible, sets.select("node", "content"), percent))
     groups_of = components(links)
 
-    members = lookup(indexed.select("doc_id", "node", "n_shingles"), groups_of, ["node"], "left").withColumn(
+    return lookup(indexed.select("doc_id", "node", "n_shingles"), groups_of, ["node"], "left").withColumn(
         "component", F.coalesce("component", "node")
     )
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents by links between texts whose shingle sets are ``percent`` % similar or more.
+
+    Takes doc_id and text (other columns are ignored) and returns for each row
+    doc_id, n_shingles and component_id, the smallest doc_id reachable by links,
+    itself included. Null and empty texts, and texts without words, have an empty
+    set and link with nothing. Texts are told apart by a 64-bit hash, so copies of
+    a text are compared once. Rows that repeat a doc_id are separate documents; a
+    null doc_id counts for nothing in component_id, which is null if all are null.
+    """
+    members = linked_documents(docs, words, percent)
     lead = members.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return lookup(members, lead, ["component"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
@@ -527,8 +538,23 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 
 def without_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of similar ones, the one with the smallest doc_id, and all its columns."""
-    groups = similar_documents(docs, words, percent)
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("dropped")).distinct()
-    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"))
-    return rows.join(dropped, F.col("id") == F.col("dropped"), "left_anti").select("document.*")
+    """``docs`` with one document of each group of similar ones, and all its columns.
+
+    The one with the smallest doc_id stays; a null doc_id comes last. Rows that repeat a
+    doc_id are separate documents, so where several have the smallest one, one of them stays.
+    """
+    members = linked_documents(docs, words, percent).where("n_shingles > 0")
+    texts = materialize(members.groupBy("component", "doc_id", "node").agg(F.count(F.lit(1)).alias("n")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node", "n")).alias("keep")
+    groups = texts.groupBy("component").agg(first, F.sum("n").alias("size")).where("size > 1")
+    others = lookup(texts, groups, ["component"]).where("not (doc_id <=> keep.doc_id and node = keep.node)")
+    same = F.col("id").eqNullSafe(F.col("other_id")) & (F.col("node") == F.col("other_node"))
+    named = lambda table, doc_id, node: table.select(F.col(doc_id).alias("other_id"), F.col(node).alias("other_node"))
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("bigint").alias("id"), text_node().alias("node"))
+    rest = rows.join(named(others, "doc_id", "node"), same, "left_anti")
+    repeated = materialize(named(groups.where("keep.n > 1"), "keep.doc_id", "keep.node"))
+    if not repeated.isEmpty():
+        # Rows may repeat both id and text; one of them stays.
+        once = rest.join(repeated, same, "left_semi").dropDuplicates(["id", "node"])
+        rest = rest.join(repeated, same, "left_anti").union(once)
+    return rest.select("document.*")
