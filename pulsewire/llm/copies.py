@@ -56,6 +56,21 @@ def with_recipes(docs: DataFrame) -> DataFrame:
     return named.select("row", "doc_id", "text_sha256", recipe.alias("recipe"))
 
 
+def copy_groups(recipes: DataFrame) -> DataFrame:
+    """The groups of rows with equal recipes: recipe, text_sha256, keep (doc_id and row) and group_size.
+
+    Afterwards the texts' SHA-256 confirms that each group holds one text; a group
+    where the smallest and the largest differ is split by it.
+    """
+    sizes = [F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")]
+    groups = materialize(recipes.groupBy("recipe").agg(F.min("text_sha256").alias("text_sha256"), F.max("text_sha256").alias("largest"), *sizes))
+    mixed = groups.where("text_sha256 != largest").select("recipe")
+    if mixed.isEmpty():
+        return groups.drop("largest")
+    apart = lookup(recipes, mixed, ["recipe"], "left_semi").groupBy("recipe", "text_sha256").agg(*sizes)
+    return groups.where("text_sha256 = largest").drop("largest").union(apart)
+
+
 def find_copies(docs: DataFrame) -> DataFrame:
     """Mark exact copies in ``docs`` (doc_id, text; other columns are ignored).
 
@@ -65,11 +80,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     when rows repeat a doc_id; a null doc_id is kept only if all are null.
     """
     recipes = with_recipes(docs)
-    # The texts' SHA-256 in the key confirms that equal recipes stand for equal texts.
-    groups = recipes.groupBy("recipe", "text_sha256").agg(
-        F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
-    )
-    return lookup(recipes, groups, ["recipe", "text_sha256"]).select(
+    return lookup(recipes, copy_groups(recipes), ["recipe", "text_sha256"]).select(
         "doc_id",
         F.col("keep.doc_id").alias("keep_id"),
         "group_size",
