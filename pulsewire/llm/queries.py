@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsewire.llm import copies, mixing, near_vectors, pieces, quality, secrets, shingle_join, token_store, toxicity
+from pulsewire.llm import (
+    copies,
+    licenses,
+    mixing,
+    near_vectors,
+    pieces,
+    quality,
+    secrets,
+    shingle_join,
+    token_store,
+    toxicity,
+    vector_codes,
+)
 from pulsewire.sources.tables import table_path
 
 
@@ -64,3 +76,13 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity scores of all documents, learned from the labelled ones."""
     return toxicity.score_toxicity(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes of all vectors: 16 parts, each with a codebook of 64 entries."""
+    return vector_codes.code_digests(_table(spark, base_dir, "embeddings"))
+
+
+def license_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases and notices in all documents."""
+    return licenses.license_digests(_table(spark, base_dir, "documents"))
