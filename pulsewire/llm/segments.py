@@ -92,24 +92,30 @@ class SegmentIds:
     """Remembers the token ids of segments, so that each is encoded about once per worker.
 
     ``encode`` turns a list of distinct segments into their ids, each as packed
-    uint32. When more
-    than ``keep`` segments are remembered, all are forgotten and looked up
-    anew; that bounds the memory and changes no result.
+    uint32. At most about ``keep_bytes`` of memory are used: when they are
+    full, all segments are forgotten and looked up anew, and segments of more
+    than ``longest`` bytes, which hardly repeat, are never kept. Neither changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], keep: int = 150_000):
-        self.encode, self.keep = encode, keep
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], keep_bytes: int = 24 << 20, longest: int = 64):
+        self.encode, self.keep_bytes, self.longest = encode, keep_bytes, longest
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
 
     def lookup(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``segments`` in a row, and the offset of each segment's ids."""
         wanted = segments.to_pylist()
-        if len(self.known) > self.keep:
-            self.known.clear()
-        known = self.known
-        new = [s for s in wanted if s not in known]
-        known.update(zip(new, self.encode(new), strict=True))
-        lists = [known[s] for s in wanted]
+        new = [s for s in wanted if s not in self.known]
+        encoded = dict(zip(new, self.encode(new), strict=True))
+        lists = [encoded[s] if s in encoded else self.known[s] for s in wanted]
+        kept = {s: ids for s, ids in encoded.items() if len(s) <= self.longest}
+        # Besides its bytes, a pair takes about 200 bytes for two objects and their place in the table.
+        size = sum(len(s) + len(ids) + 200 for s, ids in kept.items())
+        if self.held + size > self.keep_bytes:
+            self.known, self.held = {}, 0
+        if size <= self.keep_bytes:
+            self.known.update(kept)
+            self.held += size
         offsets = np.zeros(len(lists) + 1, np.int64)
         np.cumsum([len(x) // 4 for x in lists], out=offsets[1:])
         return np.frombuffer(b"".join(lists), np.uint32), offsets

@@ -168,3 +168,17 @@ def test_manifest_of_few_and_repeated_rows(spark):
     assert alone.leaf == alone.subroot == alone.root == sha("1:1----") and alone.verified and alone.proof_sha256 == sha("")
     repeated = manifest.verify_manifest(spark.createDataFrame([(None, "a", "b", 1, "c")] * 40, schema)).collect()
     assert len(repeated) == 40 and all(r.verified for r in repeated)
+
+
+def test_segment_memory_is_bounded_by_bytes():
+    import pyarrow as pa
+
+    from pulsewire.llm.segments import SegmentIds
+
+    # Long texts without spaces are one segment each and must not pile up.
+    memory = SegmentIds(lambda segments: [np.frombuffer(s.ljust(-(-len(s) // 4) * 4), np.uint32).tobytes() for s in segments], keep_bytes=20_000)
+    for i in range(200):
+        words = [b"%d" % (i * 50 + k) for k in range(50)] + [("字" * 3000 + str(i)).encode(), b"again"]
+        ids, offsets = memory.lookup(pa.array(words, pa.large_binary()))
+        assert [ids[a:b].tobytes().rstrip(b" ") for a, b in zip(offsets, offsets[1:], strict=False)] == words
+        assert memory.held <= 20_000 and sum(len(k) + len(v) for k, v in memory.known.items()) <= 20_000
