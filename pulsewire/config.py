@@ -21,6 +21,20 @@ MAIN_TOPIC = "main_topic"
 REACTION_TOPIC = "emoji_topic"
 LOG_ROUTES = {"INFO": "info_log", "ERROR": "error_log"}
 HEARTBEAT_ORIGINS = ["client", "server", "cpub"]
+HEARTBEAT_TOPICS = [origin + "Heartbeat" for origin in HEARTBEAT_ORIGINS]
+# Ingest's own topics: bodies that are not JSON, and the reply to each post.
+REJECT_TOPIC, REPLY_TOPIC = "emoji_rejects", "emoji_replies"
+# Every topic that a user of the service may subscribe to.
+SERVICE_TOPICS = [REACTION_TOPIC, MAIN_TOPIC, *CLUSTERS, *LEAVES, *LOG_ROUTES.values(), *HEARTBEAT_TOPICS]
+# Which job publishes which topics. On a file system each job has a folder of its own.
+PUBLISHERS = {
+    "ingest": [REACTION_TOPIC, REJECT_TOPIC, REPLY_TOPIC],
+    "winners": [MAIN_TOPIC],
+    "cluster_relay": [*CLUSTERS, *LOG_ROUTES.values()],
+    **{f"subscriber_relay_{c}": [c + s for s in SUBSCRIBERS] for c in CLUSTERS},
+    "log_routing": [*LOG_ROUTES.values()],
+    "heartbeat_routing": HEARTBEAT_TOPICS,
+}
 
 WINDOW_SIZE = "2 seconds"
 WATERMARK_DELAY = "1 second"

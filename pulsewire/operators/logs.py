@@ -153,8 +153,9 @@ def outcome_logs(
     emoji: str = "emoji",
     at: str = "at",
     source_id: str = "source_id",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One structured log per outcome of a service's send, forward or publish step.
+    """One structured log per outcome of a service's send, forward or publish step, with the columns ``keep``.
 
     ``ok`` outcomes give an INFO log, the others an ERROR log with nested
     details, in the service's own wording (``SERVICE_TEMPLATES``). ``at`` is
@@ -181,4 +182,5 @@ def outcome_logs(
         ).alias("error_details"),
         (F.unix_micros(at) / 1e6).alias("timestamp"),
         F.col(source_id).alias(source_id),
+        *keep,
     )

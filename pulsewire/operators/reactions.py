@@ -70,8 +70,8 @@ def timed_reactions(msgs: DataFrame, keep: Sequence[str] = ("record_id", "receiv
     return dedup(with_event_time(decode(msgs, keep)))
 
 
-def admission(msgs: DataFrame) -> DataFrame:
-    """Ingest's decision for each posted body.
+def admission(msgs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Ingest's decision for each posted body, with its ``record_id`` and the columns ``keep``.
 
     ``forwarded`` is true for any valid JSON value; ``status_code`` is 200 when
     the body is an object with an ``emoji_type`` key (whatever its value), else
@@ -79,10 +79,11 @@ def admission(msgs: DataFrame) -> DataFrame:
     The two decisions are independent: a valid body without the key is still
     forwarded.
     """
-    nodes = _with_nodes(msgs, ("record_id",))
+    nodes = _with_nodes(msgs, ("record_id", *keep))
     acknowledged = F.col("_n_emoji_type").isNotNull()
     return nodes.select(
         "record_id",
+        *keep,
         F.col("_valid").alias("forwarded"),
         F.when(acknowledged, 200).otherwise(500).cast("int").alias("status_code"),
         F.when(acknowledged, node_string("_n_emoji_type")).alias("emoji"),
@@ -164,11 +165,8 @@ def winner_payload(winners: DataFrame, topic: str = "main_topic") -> DataFrame:
 
 def cluster_fanout(messages: DataFrame, clusters: Sequence[str] = ("c1", "c2", "c3")) -> DataFrame:
     """Copy every message unchanged to every cluster topic; a narrow Generate, no shuffle."""
-    return messages.select(
-        F.explode(F.array(*[F.lit(c) for c in clusters])).alias("topic"),
-        "window_start",
-        "value",
-    )
+    others = [c for c in messages.columns if c != "topic"]
+    return messages.select(F.explode(F.array(*[F.lit(c) for c in clusters])).alias("topic"), *others)
 
 
 def subscriber_fanout(
@@ -180,13 +178,8 @@ def subscriber_fanout(
     df = cluster_messages
     if only_clusters is not None:
         df = df.where(F.col("topic").isin(list(only_clusters)))
-    return df.select(
-        F.explode(
-            F.transform(F.array(*[F.lit(s) for s in subscribers]), lambda s: F.concat(F.col("topic"), s))
-        ).alias("topic"),
-        "window_start",
-        "value",
-    )
+    leaves = F.transform(F.array(*[F.lit(s) for s in subscribers]), lambda s: F.concat(F.col("topic"), s))
+    return df.select(F.explode(leaves).alias("topic"), *[c for c in df.columns if c != "topic"])
 
 
 def leaf_of(user_id: Column | str, leaves: Sequence[str]) -> Column:

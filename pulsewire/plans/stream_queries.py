@@ -8,16 +8,20 @@ run continuously against live topic folders or Kafka.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewire.config import CLUSTERS, MAIN_TOPIC, use_utc
+from pulsewire.config import CLUSTERS, LEAVES, LOG_ROUTES, MAIN_TOPIC, use_utc
 from pulsewire.plans.reaction_queries import REACTIONS_CTE_SQL, WINNERS_CTE_SQL
 from pulsewire.sources import store as S
 from pulsewire.sources import tables as T
+from pulsewire.sources.topics import Topics, records, topic_source
 from pulsewire.streaming import liveness_jobs as LJ
 from pulsewire.streaming import log_jobs as GJ
 from pulsewire.streaming import reaction_jobs as RJ
+from pulsewire.streaming import service
 from pulsewire.streaming import winner_tables as WT
 
 
@@ -44,41 +48,60 @@ def stream_window_winner(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def _live_winners(spark: SparkSession, base_dir: str, work: str) -> None:
-    RJ.start_live_winners(_reactions(spark, base_dir), f"{work}/topics", f"{work}/checkpoints/live")
+def _live_winners(spark: SparkSession, base_dir: str, work: str) -> Topics:
+    topics = Topics(f"{work}/topics")
+    RJ.start_live_winners(_reactions(spark, base_dir), topics, f"{work}/checkpoints/live")
+    return topics
 
 
 def live_winner_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main-topic winner messages published by the live winner job."""
     work = _start(spark, "live_winner_stream")
-    _live_winners(spark, base_dir, work)
-    msgs = RJ.read_topic(spark, f"{work}/topics", MAIN_TOPIC, stream=False)
-    return msgs.select(F.lit(MAIN_TOPIC).alias("topic"), "window_start", "value")
+    return RJ.read_messages(spark, _live_winners(spark, base_dir, work), [MAIN_TOPIC])
 
 
-def _relay(spark: SparkSession, base_dir: str, work: str) -> None:
-    _live_winners(spark, base_dir, work)
-    RJ.start_cluster_relay(spark, f"{work}/topics", f"{work}/checkpoints/clusters")
-    for cluster in CLUSTERS:
-        RJ.start_subscriber_relay(spark, f"{work}/topics", f"{work}/checkpoints/{cluster}", cluster)
+def _relay(spark: SparkSession, base_dir: str, work: str, clusters: Sequence[str] = CLUSTERS) -> Topics:
+    topics = _live_winners(spark, base_dir, work)
+    RJ.start_cluster_relay(spark, topics, f"{work}/checkpoints/clusters")
+    for cluster in clusters:
+        RJ.start_subscriber_relay(spark, topics, f"{work}/checkpoints/{cluster}", cluster)
+    return topics
 
 
-def winner_delivery_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Leaf-topic messages after the cluster and subscriber relays."""
+def winner_delivery_stream(spark: SparkSession, base_dir: str, only_clusters: Sequence[str] | None = None) -> DataFrame:
+    """Leaf-topic messages after the cluster and subscriber relays, optionally of some clusters' relays only."""
     work = _start(spark, "winner_delivery_stream")
-    _relay(spark, base_dir, work)
-    return RJ.read_leaves(spark, f"{work}/topics").select("topic", "window_start", "value")
+    return RJ.read_messages(spark, _relay(spark, base_dir, work, only_clusters or CLUSTERS), LEAVES)
 
 
 def subscriber_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Winners delivered to each connected client session by the feed job."""
     work = _start(spark, "subscriber_feed_stream")
-    _relay(spark, base_dir, work)
+    topics = _relay(spark, base_dir, work)
     sessions = T.client_sessions(spark, base_dir, "session_id", "user_id", "leaf_topic", "joined_at", "left_at")
-    RJ.start_session_feed(spark, f"{work}/topics", sessions, f"{work}/feed", f"{work}/checkpoints/feed")
+    RJ.start_session_feed(spark, topics, sessions, f"{work}/feed", f"{work}/checkpoints/feed")
     return spark.read.parquet(f"{work}/feed")
 
 
+def relay_outcome_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The publisher's log of each main-topic message that the relay passed on."""
+    work = _start(spark, "relay_outcome_stream")
+    topics = Topics(f"{work}/topics")
+    messages = T.stream_table(spark, base_dir, "relay_msgs").where(F.col("topic") == MAIN_TOPIC)
+    RJ.start_logged_relay(messages, topics, f"{work}/checkpoint")
+    logs = topic_source(spark, topics, list(LOG_ROUTES.values()), stream=False)
+    return records(logs, "record_id bigint, " + GJ.LOG_SCHEMA).select("record_id", *GJ.RECORD_FIELDS)
+
+
+def topic_service_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages on each topic after the whole service has processed all posts, logs and heartbeats."""
+    work = _start(spark, "topic_service_job")
+    topics = Topics(f"{work}/topics")
+    posts, logs, heartbeats = (T.stream_table(spark, base_dir, t) for t in ("reaction_msgs", "log_msgs", "heartbeat_msgs"))
+    service.start_service(posts, logs, heartbeats, topics, f"{work}/out", f"{work}/checkpoints")
+    return service.topic_volumes(spark, topics)
+
+
 def stream_reaction_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each broker record passed on once by the streaming de-duplication job."""
     work = _start(spark, "stream_reaction_dedup")
@@ -96,10 +119,9 @@ def reaction_topic_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 def reaction_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replies of the ingest job: forwarding and status per distinct post."""
     work = _start(spark, "reaction_ingest_job")
-    RJ.start_ingest(
-        _reactions(spark, base_dir), f"{work}/topics", f"{work}/rejects", f"{work}/replies", f"{work}/checkpoint"
-    )
-    return spark.read.parquet(f"{work}/replies").select("record_id", "forwarded", "status_code", "emoji")
+    topics = Topics(f"{work}/topics")
+    RJ.start_ingest(_reactions(spark, base_dir), topics, f"{work}/checkpoint")
+    return RJ.read_replies(spark, topics)
 
 
 def winner_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,21 +138,23 @@ def winner_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.read_version(spark, f"{work}/winners", WT.WINNER_SCHEMA)
 
 
+def _routed_heartbeats(spark: SparkSession, base_dir: str, work: str) -> Topics:
+    topics = Topics(f"{work}/topics")
+    LJ.start_heartbeat_routing(T.stream_table(spark, base_dir, "heartbeat_msgs"), topics, f"{work}/checkpoints/routing")
+    return topics
+
+
 def heartbeat_routing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heartbeats as published to their collectors' topics."""
     work = _start(spark, "heartbeat_routing_stream")
-    hb = T.stream_table(spark, base_dir, "heartbeat_msgs")
-    LJ.start_heartbeat_routing(hb, f"{work}/topics", f"{work}/checkpoint")
-    cols = ("topic", "node_id", "origin", "message_type", "status", "timestamp", "received_at")
-    return spark.read.parquet(f"{work}/topics").select(*cols)
+    sent = LJ.read_heartbeat_topics(spark, _routed_heartbeats(spark, base_dir, work), stream=False)
+    return sent.select("topic", *LJ.HEARTBEAT_FIELDS, "received_at")
 
 
 def node_failure_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outage alerts of the streaming failure monitor over the heartbeat topics."""
     work = _start(spark, "node_failure_stream")
-    hb = T.stream_table(spark, base_dir, "heartbeat_msgs")
-    LJ.start_heartbeat_routing(hb, f"{work}/topics", f"{work}/checkpoints/routing")
-    LJ.start_failure_alerts(spark, f"{work}/topics", f"{work}/alerts", f"{work}/checkpoints/alerts")
+    LJ.start_failure_alerts(spark, _routed_heartbeats(spark, base_dir, work), f"{work}/alerts", f"{work}/checkpoints/alerts")
     return spark.read.parquet(f"{work}/alerts")
 
 
@@ -150,52 +174,47 @@ def node_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.read_version(spark, f"{work}/status", LJ.STATUS_SCHEMA)
 
 
-def _routed_logs(spark: SparkSession, base_dir: str, work: str) -> None:
-    logs = T.stream_table(spark, base_dir, "log_msgs")
-    GJ.start_log_routing(logs, f"{work}/topics", f"{work}/dropped", f"{work}/checkpoints/routing")
+def _routed_logs(spark: SparkSession, base_dir: str, work: str) -> Topics:
+    topics = Topics(f"{work}/topics")
+    GJ.start_log_routing(T.stream_table(spark, base_dir, "log_msgs"), topics, f"{work}/checkpoints/routing")
+    return topics
 
 
 def log_routing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log records as published to info_log and error_log."""
+    """Log records as published to info_log and error_log; the dropped ones are counted per level."""
     work = _start(spark, "log_routing_stream")
-    _routed_logs(spark, base_dir, work)
-    info = GJ.read_log_topic(spark, f"{work}/topics", "info_log", stream=False).withColumn("topic", F.lit("info_log"))
-    error = GJ.read_log_topic(spark, f"{work}/topics", "error_log", stream=False).withColumn("topic", F.lit("error_log"))
-    return info.unionByName(error).select("topic", *GJ.RECORD_FIELDS)
+    topics = _routed_logs(spark, base_dir, work)
+    GJ.start_drop_counts(T.stream_table(spark, base_dir, "log_msgs"), f"{work}/dropped", f"{work}/checkpoints/dropped")
+    return GJ.read_log_topics(spark, topics, stream=False).select("topic", *GJ.RECORD_FIELDS)
 
 
 def stream_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts raised from the error topic as records arrive."""
     work = _start(spark, "stream_error_alerts")
-    _routed_logs(spark, base_dir, work)
-    GJ.start_error_alerts(spark, f"{work}/topics", f"{work}/alerts", f"{work}/checkpoints/alerts")
+    GJ.start_error_alerts(spark, _routed_logs(spark, base_dir, work), f"{work}/alerts", f"{work}/checkpoints/alerts")
     return spark.read.parquet(f"{work}/alerts")
 
 
-def _archive(spark: SparkSession, base_dir: str, work: str) -> None:
-    _routed_logs(spark, base_dir, work)
-    GJ.start_log_archive(spark, f"{work}/topics", f"{work}/archive", f"{work}/alerts", f"{work}/checkpoints/archive")
+def _archive(spark: SparkSession, base_dir: str, work: str) -> str:
+    topics, archive = _routed_logs(spark, base_dir, work), f"{work}/archive"
+    GJ.start_log_archive(spark, topics, archive, f"{work}/checkpoints/archive")
+    return archive
 
 
 def log_archive_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archive lines written by the archive job, with id and level."""
+    """Archive lines written by the archive job, with id and level; ERROR records also raise alerts."""
     work = _start(spark, "log_archive_stream")
-    _archive(spark, base_dir, work)
-    lines = GJ.read_archive(spark, f"{work}/archive", stream=False)
-    return lines.select(
-        F.get_json_object("line", "$.log_id").alias("log_id"),
-        F.get_json_object("line", "$.log_level").alias("log_level"),
-        "line",
-    )
+    archive = _archive(spark, base_dir, work)
+    GJ.start_error_alerts(spark, Topics(f"{work}/topics"), f"{work}/alerts", f"{work}/checkpoints/alerts")
+    field = {name: F.get_json_object("line", f"$.{name}").alias(name) for name in ("log_id", "log_level")}
+    return GJ.read_archive(spark, archive, stream=False).select(*field.values(), "line")
 
 
 def log_index_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The day-partitioned store written incrementally from the archive."""
     work = _start(spark, "log_index_stream")
-    _archive(spark, base_dir, work)
-    GJ.start_log_index(spark, f"{work}/archive", f"{work}/store", f"{work}/rejects", f"{work}/checkpoints/index")
-    cols = ("log_date", "log_id", "node_id", "log_level", "message", "service_name", "error_details", "timestamp", "event_time")
-    return spark.read.parquet(f"{work}/store").select(*cols)
+    GJ.start_log_index(spark, _archive(spark, base_dir, work), f"{work}/store", f"{work}/checkpoints/index")
+    return GJ.read_index(spark, f"{work}/store")
 
 
 # Reference SQL (DuckDB): what each job has published once its input is drained.

@@ -94,6 +94,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` unless it is there."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
     """Highest committed version of a versioned table at ``path`` (None when empty).
 

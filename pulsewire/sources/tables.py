@@ -31,6 +31,7 @@ SCHEMAS = {
         "session_id bigint, user_id string, node_id bigint, leaf_topic string, "
         "joined_at timestamp, left_at timestamp"
     ),
+    "relay_msgs": "record_id bigint, topic string, value string, received_at timestamp",
     "emoji_catalog": "emoji string, label string, active boolean, added_at timestamp",
 }
 

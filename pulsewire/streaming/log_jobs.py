@@ -1,11 +1,12 @@
-"""Standing jobs on service logs: routing, archive with alerts, and the day-partitioned index.
+"""Standing jobs on service logs: routing, archive, alerts and the day-partitioned index.
 
-    posted logs -> route by level -> info_log / error_log topics (JSON files)
-    topics -> archive (one JSON line per record) + alerts for ERROR records
+    posted logs -> route by level -> info_log / error_log topics
+    topics -> archive (one JSON line per record); error_log -> alerts
     archive files -> parse -> event time and day -> store partitioned by log_date
 
-Each stage keeps its own checkpoint; the archive reader only picks up files it
-has not read before, which is the file-tail position of a log shipper.
+Each job keeps its own checkpoint and writes through Spark's file sink. Its list of
+finished micro-batches is what the next job reads, and how far that job has read it is the position
+from which it resumes: no line is skipped or stored twice, wherever a job stops.
 """
 
 from __future__ import annotations
@@ -16,66 +17,60 @@ from pyspark.sql import functions as F
 from pulsewire.config import LOG_ROUTES
 from pulsewire.functions.json_fields import parsed_json
 from pulsewire.operators import logs as L
+from pulsewire.sources.store import make_folder
 from pulsewire.sources.tables import SCHEMAS
+from pulsewire.sources.topics import Topics, records, to_record, topic_sink, topic_source
 from pulsewire.streaming.runner import idempotent_writer, run
 
 LOG_SCHEMA = SCHEMAS["log_msgs"]
 RECORD_FIELDS = ("log_id", "node_id", "log_level", "message_type", "message", "service_name", "error_details", "timestamp")
+INDEX_SCHEMA = (
+    "valid boolean, log_date date, log_id string, node_id bigint, log_level string, message string, service_name string, "
+    "error_details struct<error_code:string,error_message:string>, timestamp double, event_time timestamp, line string"
+)
+STORE_COLUMNS = ("log_id", "node_id", "log_level", "message", "service_name", "error_details", "timestamp", "event_time")
 
 
-def start_log_routing(logs: DataFrame, topic_dir: str, drops: str, checkpoint: str, once: bool = True):
-    """Standing job: publish INFO and ERROR records as JSON to their topics, count the rest.
+def start_log_routing(logs: DataFrame, topics: Topics, checkpoint: str, once: bool = True):
+    """Standing job: publish INFO and ERROR records as JSON to their topics; other levels go nowhere."""
+    routed = L.route(logs).select("topic", to_record(RECORD_FIELDS).alias("value"))
+    return topic_sink(routed, topics, checkpoint, "log_routing", once)
 
-    Each routed record goes unchanged to ``<topic_dir>/<topic>``; records of
-    any other level (null included) are counted per level in ``drops``.
+
+def start_drop_counts(logs: DataFrame, drops: str, checkpoint: str, once: bool = True):
+    """Standing job: count the records of each level that no route accepts, per micro-batch.
+
+    Only the level is read; a repeated micro-batch replaces its own counts.
     """
-    outputs = {
-        f"{topic_dir}/{topic}": (lambda level: lambda b: b.where(F.col("log_level") == level).select(*RECORD_FIELDS))(
-            level
-        )
-        for level, topic in LOG_ROUTES.items()
-    }
-    outputs[drops] = lambda b: (
-        b.where(~F.coalesce(F.col("log_level").isin(list(LOG_ROUTES)), F.lit(False)))
-        .groupBy("log_level")
-        .agg(F.count(F.lit(1)).alias("dropped"))
-    )
-    write = idempotent_writer(outputs, fmt="json")
-    writer = logs.writeStream.queryName("log_routing").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return run(writer, once)
-
-
-def read_log_topic(spark: SparkSession, topic_dir: str, topic: str, stream: bool = True) -> DataFrame:
-    reader = spark.readStream if stream else spark.read
-    return reader.schema(LOG_SCHEMA).json(f"{topic_dir}/{topic}").select(*RECORD_FIELDS)
+    unrouted = ~F.coalesce(F.col("log_level").isin(list(LOG_ROUTES)), F.lit(False))
+    write = idempotent_writer({drops: lambda b: b.groupBy("log_level").agg(F.count(F.lit(1)).alias("dropped"))})
+    writer = logs.select("log_level").where(unrouted).writeStream.queryName("log_drops").foreachBatch(write)
+    return run(writer.option("checkpointLocation", checkpoint), once)
 
 
-def archive_line(records: DataFrame) -> DataFrame:
-    """Each record as one JSON line holding all its fields (error details nested)."""
-    return records.select("log_id", "log_level", F.to_json(F.struct(*RECORD_FIELDS)).alias("line"))
+def read_log_topics(spark: SparkSession, topics: Topics, *names: str, stream: bool = True) -> DataFrame:
+    """Log records of the topics ``names`` (default: all log topics), with ``topic``."""
+    envelopes = topic_source(spark, topics, names or list(LOG_ROUTES.values()), stream)
+    return records(envelopes, LOG_SCHEMA).drop("received_at")
 
 
-def start_log_archive(
-    spark: SparkSession, topic_dir: str, archive: str, alerts: str, checkpoint: str, once: bool = True
-):
-    """Standing job: append every routed record to the archive and alert on each ERROR record."""
-    merged = read_log_topic(spark, topic_dir, LOG_ROUTES["INFO"]).unionByName(
-        read_log_topic(spark, topic_dir, LOG_ROUTES["ERROR"])
-    )
-    write_lines = idempotent_writer({archive: lambda b: archive_line(b).select(F.col("line").alias("value"))}, "text")
-    write_alerts = idempotent_writer({alerts: L.error_alerts}, "parquet")
+def start_log_archive(spark: SparkSession, topics: Topics, archive: str, checkpoint: str, once: bool = True):
+    """Standing job: append every record of both log topics, whole, as one JSON line to the archive."""
+    merged = topic_source(spark, topics, list(LOG_ROUTES.values()))
+    writer = merged.select("value").writeStream.queryName("log_archive").format("text").option("path", archive)
+    return run(writer.option("checkpointLocation", checkpoint), once)
 
-    def write_both(batch: DataFrame, batch_id: int) -> None:
-        write_lines(batch, batch_id)
-        write_alerts(batch, batch_id)
 
-    writer = merged.writeStream.queryName("log_archive").foreachBatch(write_both).option(
-        "checkpointLocation", checkpoint
-    )
-    return run(writer, once)
+def start_error_alerts(spark: SparkSession, topics: Topics, out: str, checkpoint: str, once: bool = True):
+    """Standing job: one alert per record of the error topic, details flattened."""
+    alerts = L.error_alerts(read_log_topics(spark, topics, LOG_ROUTES["ERROR"]))
+    writer = alerts.writeStream.queryName("error_alerts").format("parquet").option("path", out)
+    return run(writer.option("checkpointLocation", checkpoint), once)
 
 
 def read_archive(spark: SparkSession, archive: str, stream: bool = True) -> DataFrame:
+    """Lines of the archive's finished files; a stream goes on after the last file it has read."""
+    make_folder(spark, archive)
     reader = spark.readStream if stream else spark.read
     return reader.schema("value string").text(archive).select(F.col("value").alias("line"))
 
@@ -87,45 +82,23 @@ def parse_archive(lines: DataFrame) -> DataFrame:
     return L.with_event_time(parsed.select("line", "valid", "r.*"))
 
 
-def start_log_index(spark: SparkSession, archive: str, store: str, rejects: str, checkpoint: str, once: bool = True):
+def start_log_index(spark: SparkSession, archive: str, index: str, checkpoint: str, once: bool = True):
     """Standing job: store new archive lines in the day-partitioned log store.
 
-    Two queries share the archive as their source, each with its own
-    checkpoint: valid lines go to the store (exactly-once file sink,
-    partitioned by ``log_date``); lines that are not valid JSON are kept aside.
+    Lines that are not valid JSON are kept aside in a partition of their own, so
+    that each line is read and parsed once and is in exactly one place.
     """
-    store_cols = ("log_date", "log_id", "node_id", "log_level", "message", "service_name", "error_details", "timestamp", "event_time")
-    parsed = parse_archive(read_archive(spark, archive))
-    stored = run(
-        parsed.where("valid")
-        .select(*store_cols)
-        .writeStream.queryName("log_index")
-        .format("parquet")
-        .partitionBy("log_date")
-        .option("path", store)
-        .option("checkpointLocation", f"{checkpoint}/store"),
-        once,
-    )
-    kept_aside = run(
-        parse_archive(read_archive(spark, archive))
-        .where(~F.col("valid"))
-        .select("line")
-        .writeStream.queryName("log_index_rejects")
-        .format("parquet")
-        .option("path", rejects)
-        .option("checkpointLocation", f"{checkpoint}/rejects"),
-        once,
-    )
-    return stored, kept_aside
-
-
-def start_error_alerts(spark: SparkSession, topic_dir: str, out: str, checkpoint: str, once: bool = True):
-    """Standing job: one alert per record of the error topic, details flattened."""
-    alerts = L.error_alerts(read_log_topic(spark, topic_dir, LOG_ROUTES["ERROR"]))
-    writer = (
-        alerts.writeStream.queryName("error_alerts")
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
-    return run(writer, once)
+    parsed = parse_archive(read_archive(spark, archive)).withColumn("line", F.when(~F.col("valid"), F.col("line")))
+    rows = parsed.select("valid", "log_date", *STORE_COLUMNS, "line")
+    writer = rows.writeStream.queryName("log_index").format("parquet").partitionBy("valid", "log_date").option("path", index)
+    return run(writer.option("checkpointLocation", checkpoint), once)
+
+
+def read_index(spark: SparkSession, index: str) -> DataFrame:
+    """The stored logs; a filter on ``log_date`` reads only those days."""
+    return spark.read.schema(INDEX_SCHEMA).parquet(index).where("valid").select("log_date", *STORE_COLUMNS)
+
+
+def read_unparsable(spark: SparkSession, index: str) -> DataFrame:
+    """The archive lines that were kept aside."""
+    return spark.read.schema(INDEX_SCHEMA).parquet(index).where("not valid").select("line")

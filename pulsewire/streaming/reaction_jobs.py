@@ -19,22 +19,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewire.config import CLUSTERS, LEAVES, MAIN_TOPIC, REACTION_TOPIC, SUBSCRIBERS, WATERMARK_DELAY, WINDOW_SIZE
-from pulsewire.functions.json_fields import with_parsed
+from pulsewire.config import (
+    CLUSTERS,
+    LEAVES,
+    LOG_ROUTES,
+    MAIN_TOPIC,
+    REACTION_TOPIC,
+    REJECT_TOPIC,
+    REPLY_TOPIC,
+    SUBSCRIBERS,
+    WATERMARK_DELAY,
+    WINDOW_SIZE,
+)
+from pulsewire.functions.json_fields import node_string, object_field, with_parsed
 from pulsewire.functions.times import utc_date
 from pulsewire.operators import delivery as D
 from pulsewire.operators import reactions as R
-from pulsewire.streaming.runner import idempotent_writer, run
+from pulsewire.operators.logs import LOG_COLUMNS, outcome_logs
+from pulsewire.sources.topics import Topics, records, to_record, topic_sink, topic_source
+from pulsewire.streaming.runner import run
 
-TOPIC_SCHEMA = "window_start string, value string"
 MESSAGE_FIELDS = "max_emoji string, max_count bigint, window_start string, window_end string"
 
 
 def windowed_reactions(msgs: DataFrame, size: str = WINDOW_SIZE, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Decoded, timed and watermarked reactions with their window, repeats dropped."""
-    timed = R.with_event_time(R.decode(msgs, keep=("record_id", "received_at")))
+    """Decoded, timed and watermarked reactions with their window, repeats dropped.
+
+    Messages of the reaction topic have no ``record_id``: ingest has put each post there once.
+    """
+    keys = [c for c in ("record_id",) if c in msgs.columns]
+    timed = R.with_event_time(R.decode(msgs, keep=(*keys, "received_at")))
     windowed = timed.withWatermark("event_time", delay).withColumn("window", F.window("event_time", size))
-    return windowed.where(F.col("window").isNotNull()).dropDuplicates(["record_id", "window"])
+    windowed = windowed.where(F.col("window").isNotNull())
+    return windowed.dropDuplicates([*keys, "window"]) if keys else windowed
 
 
 def stream_counts(msgs: DataFrame, size: str = WINDOW_SIZE, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -93,101 +110,78 @@ def start_window_winners(msgs: DataFrame, out: str, checkpoint: str, once: bool
     return run(writer, once)
 
 
-def start_live_winners(msgs: DataFrame, topic_dir: str, checkpoint: str, once: bool = True):
+def start_live_winners(msgs: DataFrame, topics: Topics, checkpoint: str, once: bool = True):
     """Standing job: publish each closed window's winner once to the main topic.
 
-    The topic is a folder of Parquet files with ``window_start`` and the JSON
-    ``value``; consumers key on ``window_start``. Empty micro-batches add no files.
+    ``msgs`` are broker records or messages of the reaction topic. Consumers key
+    on the message's ``window_start``. Empty micro-batches publish nothing.
     """
-    messages = R.winner_payload(stream_winners(msgs), MAIN_TOPIC).drop("topic")
-    writer = (
-        messages.writeStream.queryName("live_winners")
-        .format("parquet")
-        .option("path", f"{topic_dir}/{MAIN_TOPIC}")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return run(writer, once)
-
-
-def read_topic(spark: SparkSession, topic_dir: str, topic: str, stream: bool = True) -> DataFrame:
-    """A topic folder as a (streaming) DataFrame of ``window_start, value``."""
-    path = f"{topic_dir}/{topic}"
-    if stream:
-        return spark.readStream.schema(TOPIC_SCHEMA).parquet(path)
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    messages = R.winner_payload(stream_winners(msgs), MAIN_TOPIC).select("topic", "value")
+    return topic_sink(messages, topics, checkpoint, "winners", once)
 
 
 def start_cluster_relay(
-    spark: SparkSession, topic_dir: str, checkpoint: str, clusters: Sequence[str] = CLUSTERS, once: bool = True
+    spark: SparkSession, topics: Topics, checkpoint: str, clusters: Sequence[str] = CLUSTERS, once: bool = True
 ):
-    """Relay every main-topic message unchanged to each cluster topic."""
-    fanned = R.cluster_fanout(read_topic(spark, topic_dir, MAIN_TOPIC), clusters)
-    writer = (
-        fanned.writeStream.queryName("cluster_relay")
-        .format("parquet")
-        .partitionBy("topic")
-        .option("path", f"{topic_dir}/clusters")
-        .option("checkpointLocation", checkpoint)
-    )
-    return run(writer, once)
+    """Standing job: relay every main-topic message unchanged to each cluster topic."""
+    fanned = R.cluster_fanout(topic_source(spark, topics, [MAIN_TOPIC]).select("value"), clusters)
+    return topic_sink(fanned, topics, checkpoint, "cluster_relay", once)
 
 
 def start_subscriber_relay(
     spark: SparkSession,
-    topic_dir: str,
+    topics: Topics,
     checkpoint: str,
     cluster: str,
     subscribers: Sequence[str] = SUBSCRIBERS,
     once: bool = True,
 ):
-    """Relay one cluster topic's messages to each of its subscriber leaf topics.
+    """Standing job: relay one cluster topic's messages to each of its subscriber leaf topics."""
+    fanned = R.subscriber_fanout(topic_source(spark, topics, [cluster]).select("topic", "value"), subscribers)
+    return topic_sink(fanned, topics, checkpoint, f"subscriber_relay_{cluster}", once)
+
+
+def start_logged_relay(
+    messages: DataFrame, topics: Topics, checkpoint: str, clusters: Sequence[str] = CLUSTERS, once: bool = True
+):
+    """Standing job: relay main-topic records to the cluster topics and log each outcome as the publisher does.
 
-    Each relay is its own query with its own sink folder: a file sink's commit
-    log belongs to one query, so relays never share an output folder.
+    ``messages`` has record_id, value and received_at; a repeated record_id is one
+    message. Every message is relayed unchanged. One that is a JSON object with a
+    ``max_emoji`` gives an INFO log, any other an ERROR log; logs carry the record's
+    id, and their own ids depend on it alone. Messages and logs leave in one step.
     """
-    # Read the cluster sink's root so only files in its commit log are seen; the topic is a partition.
-    clusters = spark.readStream.schema(TOPIC_SCHEMA + ", topic string").parquet(f"{topic_dir}/clusters")
-    source = clusters.where(F.col("topic") == cluster)
-    fanned = R.subscriber_fanout(source, subscribers)
-    writer = (
-        fanned.writeStream.queryName(f"subscriber_relay_{cluster}")
-        .format("parquet")
-        .partitionBy("topic")
-        .option("path", f"{topic_dir}/leaves/{cluster}")
-        .option("checkpointLocation", checkpoint)
-    )
-    return run(writer, once)
+    parsed = with_parsed(messages.select("record_id", "value", "received_at").dropDuplicates(["record_id"]))
+    emoji = object_field("max_emoji")
+    outcomes = parsed.select("record_id", "value", F.col("received_at").alias("at"), emoji.isNotNull().alias("ok"), node_string(emoji).alias("emoji"))
+    logs = outcome_logs(outcomes, "PUBLISHER", source_id="record_id", keep=["value"])
+    log_topic = F.element_at(F.create_map(*(F.lit(x) for pair in LOG_ROUTES.items() for x in pair)), F.col("log_level"))
+    copies = [F.struct(F.lit(c).alias("topic"), F.col("value")) for c in clusters]
+    log = F.struct(log_topic.alias("topic"), to_record(["record_id", *LOG_COLUMNS]).alias("value"))
+    sent = logs.select(F.inline(F.array(*copies, log)))
+    return topic_sink(sent, topics, checkpoint, "cluster_relay", once)
 
 
-def read_leaves(
-    spark: SparkSession, topic_dir: str, stream: bool = False, clusters: Sequence[str] = CLUSTERS
-) -> DataFrame:
-    """All leaf topics of ``clusters``, with ``topic`` from the folder names."""
-    schema = "window_start string, value string, topic string"
-    reader = spark.readStream if stream else spark.read
-    parts = [reader.schema(schema).parquet(f"{topic_dir}/leaves/{c}") for c in clusters]
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return merged
+def read_messages(spark: SparkSession, topics: Topics, names: Sequence[str], stream: bool = False) -> DataFrame:
+    """Winner messages of the topics ``names``: topic, window_start and the JSON ``value``."""
+    sent = topic_source(spark, topics, names, stream)
+    return sent.select("topic", F.get_json_object("value", "$.window_start").alias("window_start"), "value")
 
 
 def start_session_feed(
-    spark: SparkSession, topic_dir: str, sessions: DataFrame, out: str, checkpoint: str, once: bool = True
+    spark: SparkSession, topics: Topics, sessions: DataFrame, out: str, checkpoint: str, once: bool = True
 ):
     """Deliver each leaf message to every session connected to that leaf at the window's end.
 
     A stream-static join: each micro-batch of leaf messages meets the sessions
     table on the leaf name, then the exact connection interval is checked.
     """
-    msgs = read_leaves(spark, topic_dir, stream=True)
-    fields = F.from_json("value", MESSAGE_FIELDS)
+    msgs = records(topic_source(spark, topics, LEAVES), MESSAGE_FIELDS)
     parsed = msgs.select(
         F.col("topic").alias("leaf_topic"),
-        F.to_timestamp(fields["window_start"], "yyyy-MM-dd HH:mm:ss").alias("window_start"),
-        F.to_timestamp(fields["window_end"], "yyyy-MM-dd HH:mm:ss").alias("window_end"),
-        fields["max_emoji"].alias("max_emoji"),
+        F.to_timestamp("window_start", "yyyy-MM-dd HH:mm:ss").alias("window_start"),
+        F.to_timestamp("window_end", "yyyy-MM-dd HH:mm:ss").alias("window_end"),
+        "max_emoji",
     )
     valid = D.valid_sessions(sessions, LEAVES)
     joined = parsed.join(valid, "leaf_topic").where(
@@ -242,22 +236,26 @@ def start_topic_archive(msgs: DataFrame, out: str, checkpoint: str, delay: str |
     return run(writer, once)
 
 
-def start_ingest(
-    msgs: DataFrame, topic_dir: str, rejects: str, replies: str, checkpoint: str, once: bool = True
-):
+def start_ingest(msgs: DataFrame, topics: Topics, checkpoint: str, once: bool = True):
     """Ingest tier as a job: forward valid JSON bodies, keep the rest aside, record each reply.
 
-    Bodies that parse as JSON go unchanged to the reaction topic; others go to
-    ``rejects`` with their record id; every post's reply goes to ``replies``.
-    Each micro-batch's outputs are written idempotently by batch id.
+    ``msgs`` has record_id, value and received_at; a repeated record_id is one post.
+    Valid JSON goes unchanged to the reaction topic, any other body with its
+    record_id to the reject topic, and the reply that each poster gets to the
+    reply topic. One step publishes all of them, so they always agree.
     """
-    posts = with_parsed(dedup_records(msgs)).drop("_wrapped", "_object")
-    write = idempotent_writer(
-        {
-            f"{topic_dir}/{REACTION_TOPIC}": lambda b: b.where("_valid").select("record_id", "value", "received_at"),
-            rejects: lambda b: b.where(~F.col("_valid")).select("record_id", "value", "received_at"),
-            replies: lambda b: R.admission(b.select("record_id", "value")),
-        }
+    posts = dedup_records(msgs.select("record_id", "value", "received_at"))
+    decided = R.admission(posts, keep=("value", "received_at"))
+    body = F.struct(
+        F.when(F.col("forwarded"), REACTION_TOPIC).otherwise(REJECT_TOPIC).alias("topic"),
+        F.when(F.col("forwarded"), F.col("value")).otherwise(to_record(["record_id", "value"])).alias("value"),
     )
-    writer = posts.writeStream.queryName("ingest").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return run(writer, once)
+    reply = F.struct(F.lit(REPLY_TOPIC).alias("topic"), to_record(["record_id", "forwarded", "status_code", "emoji"]).alias("value"))
+    sent = decided.select("received_at", F.inline(F.array(body, reply)))
+    return topic_sink(sent, topics, checkpoint, "ingest", once)
+
+
+def read_replies(spark: SparkSession, topics: Topics, stream: bool = False) -> DataFrame:
+    """The reply to each post: record_id, forwarded, status_code and emoji."""
+    schema = "record_id bigint, forwarded boolean, status_code int, emoji string"
+    return records(topic_source(spark, topics, [REPLY_TOPIC], stream), schema).drop("topic", "received_at")

@@ -10,6 +10,7 @@ from pulsewire.operators import liveness as V
 from pulsewire.plans import reaction_queries as rq
 from pulsewire.plans import stream_queries as sq
 from pulsewire.sources.tables import SCHEMAS
+from pulsewire.sources.topics import Topics
 from pulsewire.streaming import liveness_jobs as LJ
 from pulsewire.streaming import reaction_jobs as RJ
 from pulsewire.streaming.runner import dropped_by_watermark
@@ -81,7 +82,7 @@ def test_failure_stream_equals_batch(spark, tmp_path):
 def test_failure_stream_timeout_edge(spark, tmp_path):
     plan = [(1, range(0, 31, 3)), (2, [0, 9, 19, 21]), (3, [0, 3])]
     rows = [(n, "client", "HEARTBEAT", "UP", "s", ts(s)) for n, secs in plan for s in secs]
-    topics = str(tmp_path / "topics")
+    topics = Topics(str(tmp_path / "topics"))
     hb = spark.createDataFrame(rows, SCHEMAS["heartbeat_msgs"])
     LJ.start_heartbeat_routing(_as_stream(spark, hb, str(tmp_path / "src")), topics, str(tmp_path / "ck1"))
     LJ.start_failure_alerts(spark, topics, str(tmp_path / "alerts"), str(tmp_path / "ck2"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pulsewire.operators.logs import outcome_logs
-from pulsewire.sources.topics import topic_sink, topic_source
+from pulsewire.sources.topics import Topics, topic_sink, topic_source
 from tests.conftest import ts
 
 
@@ -37,9 +37,17 @@ def test_topics_round_trip_on_files(spark, tmp_path):
     src = str(tmp_path / "src")
     spark.createDataFrame(rows, "topic string, value string, received_at timestamp").write.parquet(src)
     stream = spark.readStream.schema("topic string, value string, received_at timestamp").parquet(src)
-    topic_sink(stream, str(tmp_path / "ck1"), folder=str(tmp_path / "topics"))
-    merged = topic_source(spark, ["a", "b"], folder=str(tmp_path / "topics"))
+    where = Topics(str(tmp_path / "topics"), {"first": ["a", "b", "c"], "second": ["b", "d"]})
+    topic_sink(stream, where, str(tmp_path / "ck1"), "first")
+    merged = topic_source(spark, where, ["a", "b", "d"])
     query = merged.writeStream.format("memory").queryName("round_trip").trigger(availableNow=True).start()
     query.awaitTermination()
     got = sorted(tuple(r) for r in spark.sql("SELECT topic, value, received_at FROM round_trip").collect())
     assert got == sorted(r for r in rows if r[0] in ("a", "b"))
+    with pytest.raises(ValueError, match="no job publishes"):
+        topic_source(spark, where, ["e"])
+
+
+def test_one_setting_chooses_the_broker():
+    assert Topics("kafka:one:9092,two:9092").kafka_servers == "one:9092,two:9092"
+    assert Topics("/shared/topics").kafka_servers is None
