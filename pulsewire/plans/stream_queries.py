@@ -23,6 +23,7 @@ from pulsewire.streaming import log_jobs as GJ
 from pulsewire.streaming import reaction_jobs as RJ
 from pulsewire.streaming import service
 from pulsewire.streaming import winner_tables as WT
+from pulsewire.streaming.drops import log_drops, read_drops, with_record_range
 
 
 def _start(spark: SparkSession, job: str) -> str:
@@ -35,12 +36,32 @@ def _reactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Closed 2-second window counts from the reaction stream."""
+    """Closed 2-second window counts from the reaction stream; late rows are counted per micro-batch."""
     work = _start(spark, "stream_window_counts")
-    RJ.start_window_counts(_reactions(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
+    with log_drops(spark, "window_counts", f"{work}/drops"):
+        RJ.start_window_counts(_reactions(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
 
+def stream_watermark_drops(spark: SparkSession, base_dir: str, batches: int = 10) -> DataFrame:
+    """Reactions that came too late for their window, per micro-batch and stateful operator.
+
+    The records arrive in the order of their ids, in ``batches`` portions of about equal
+    size, and the counting job is started again for each.
+    """
+    work = _start(spark, "stream_watermark_drops")
+    msgs = T.reaction_msgs(spark, base_dir)
+    cuts = sorted(set(msgs.approxQuantile("record_id", [i / batches for i in range(1, batches)], 0.01)))
+    for low, high in zip([None, *cuts], [*cuts, None], strict=True):
+        portion = msgs if low is None else msgs.where(F.col("record_id") > low)
+        portion = portion if high is None else portion.where(F.col("record_id") <= high)
+        portion.dropDuplicates(["record_id"]).write.mode("append").parquet(f"{work}/records")
+        arriving = with_record_range(spark.readStream.schema(T.SCHEMAS["reaction_msgs"]).parquet(f"{work}/records"))
+        with log_drops(spark, "window_counts", f"{work}/drops"):
+            RJ.start_window_counts(arriving, f"{work}/out", f"{work}/checkpoint")
+    return read_drops(spark, f"{work}/drops")
+
+
 def stream_window_winner(spark: SparkSession, base_dir: str) -> DataFrame:
     """One winner per closed 2-second window from the reaction stream."""
     work = _start(spark, "stream_window_winner")
@@ -50,7 +71,8 @@ def stream_window_winner(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _live_winners(spark: SparkSession, base_dir: str, work: str) -> Topics:
     topics = Topics(f"{work}/topics")
-    RJ.start_live_winners(_reactions(spark, base_dir), topics, f"{work}/checkpoints/live")
+    with log_drops(spark, "winners", f"{work}/drops"):
+        RJ.start_live_winners(_reactions(spark, base_dir), topics, f"{work}/checkpoints/live")
     return topics
 
 
