@@ -20,6 +20,7 @@ from pulsewire.sources import tables as T
 from pulsewire.sources.topics import Topics, records, topic_source
 from pulsewire.streaming import liveness_jobs as LJ
 from pulsewire.streaming import log_jobs as GJ
+from pulsewire.streaming import reaction_archive as RA
 from pulsewire.streaming import reaction_jobs as RJ
 from pulsewire.streaming import service
 from pulsewire.streaming import winner_tables as WT
@@ -131,11 +132,20 @@ def stream_reaction_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(T.SCHEMAS["reaction_msgs"]).parquet(f"{work}/out")
 
 
+def _reaction_archive(spark: SparkSession, base_dir: str, work: str) -> str:
+    RA.start_topic_archive(_reactions(spark, base_dir), f"{work}/archive", f"{work}/checkpoint")
+    return f"{work}/archive"
+
+
 def reaction_topic_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw reaction archive, partitioned by arrival date, one row per record."""
-    work = _start(spark, "reaction_topic_archive")
-    RJ.start_topic_archive(_reactions(spark, base_dir), f"{work}/archive", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/archive").select("arrival_date", "record_id", "partition_no", "value", "received_at")
+    archive = _reaction_archive(spark, base_dir, _start(spark, "reaction_topic_archive"))
+    return RA.read_reaction_archive(spark, archive).select("arrival_date", "record_id", "partition_no", "value", "received_at")
+
+
+def user_erasure_job(spark: SparkSession, base_dir: str, user_ids: Sequence[str] = ("user_7",)) -> DataFrame:
+    """Erased and kept records per day after all reactions of some users were erased from the archive."""
+    return RA.erase_users(spark, _reaction_archive(spark, base_dir, _start(spark, "user_erasure_job")), user_ids)
 
 
 def reaction_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,7 +167,7 @@ def winner_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The winners table kept current by merging each micro-batch's recounted windows."""
     work = _start(spark, "winner_table_upsert")
     WT.start_winner_upsert(_reactions(spark, base_dir), f"{work}/records", f"{work}/winners", f"{work}/checkpoint")
-    return S.read_version(spark, f"{work}/winners", WT.WINNER_SCHEMA)
+    return S.read_keyed(spark, f"{work}/winners", WT.WINNER_SCHEMA)
 
 
 def _routed_heartbeats(spark: SparkSession, base_dir: str, work: str) -> Topics:
@@ -185,7 +195,7 @@ def stream_node_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     work = _start(spark, "stream_node_last_seen")
     hb = T.stream_table(spark, base_dir, "heartbeat_msgs")
     LJ.start_last_seen(hb, f"{work}/state", f"{work}/checkpoint")
-    return S.read_version(spark, f"{work}/state", LJ.LAST_SEEN_SCHEMA)
+    return S.read_keyed(spark, f"{work}/state", LJ.LAST_SEEN_SCHEMA)
 
 
 def node_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,7 +203,7 @@ def node_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     work = _start(spark, "node_status_upsert")
     hb = T.stream_table(spark, base_dir, "heartbeat_msgs")
     LJ.start_status_upsert(hb, f"{work}/status", f"{work}/checkpoint")
-    return S.read_version(spark, f"{work}/status", LJ.STATUS_SCHEMA)
+    return S.read_keyed(spark, f"{work}/status", LJ.STATUS_SCHEMA)
 
 
 def _routed_logs(spark: SparkSession, base_dir: str, work: str) -> Topics:

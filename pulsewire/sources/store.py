@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewire.config import WORK_SUBDIR, checkpoint_root
@@ -100,39 +101,80 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
-def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """Highest committed version of a versioned table at ``path`` (None when empty).
+# Keyed tables are split into this many buckets; a merge rewrites only those it touches.
+BUCKETS = 64
 
-    With ``before``, only versions below it count: a replayed batch ``n``
-    merges into version ``n - 1`` or older, never into its own earlier attempt.
 
-    A versioned table keeps each full state in ``<path>/v=<n>``; a version is
-    committed once its ``_SUCCESS`` marker exists, so a half-written version
-    left by a failed task is never read.
+def bucket_of(*keys: str) -> Column:
+    """The bucket of a key in a keyed table."""
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("string")
+
+
+def current_buckets(spark: SparkSession, path: str, before: int | None = None) -> dict[str, int]:
+    """The version that holds each bucket's current state in the keyed table at ``path``.
+
+    A table keeps version ``n`` of its changed buckets in ``<path>/v=<n>/bucket=<b>``. A
+    version counts once its ``_SUCCESS`` marker exists, so a half-written one is never
+    read. With ``before``, only versions below it count: a repeated batch ``n``
+    merges into what was there before it, never into its own earlier attempt.
     """
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                n = int(name[2:])
-                if before is not None and n >= before:
-                    continue
-                best = n if best is None or n > best else best
-    return best
-
-
-def read_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """The latest committed state of a versioned table (empty with ``schema`` when none)."""
-    version = latest_version(spark, path, before)
-    if version is None:
+        return {}
+    current: dict[str, int] = {}
+    folders = [s.getPath() for s in fs.listStatus(hpath) if s.isDirectory() and s.getPath().getName().startswith("v=")]
+    for folder in sorted(folders, key=lambda f: int(f.getName()[2:])):
+        version = int(folder.getName()[2:])
+        inside = [s.getPath().getName() for s in fs.listStatus(folder)]
+        if "_SUCCESS" in inside and (before is None or version < before):
+            current |= {name.removeprefix("bucket="): version for name in inside if name.startswith("bucket=")}
+    return current
+
+
+def read_keyed(
+    spark: SparkSession, path: str, schema: str, before: int | None = None, buckets: Sequence[str] | None = None
+) -> DataFrame:
+    """The current rows of a keyed table (empty with ``schema`` when none), or those of some ``buckets``."""
+    current = current_buckets(spark, path, before)
+    wanted = [f"{path}/v={v}/bucket={b}" for b, v in current.items() if buckets is None or b in buckets]
+    if not wanted:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/v={version}")
+    return spark.read.schema(schema).parquet(*wanted)
 
 
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write the full new state as version ``version``; rewriting a version replaces it."""
-    df.write.mode("overwrite").parquet(f"{path}/v={version}")
+class KeyedTable:
+    """A table that a job keeps current by merging batches of changes into it, by key.
+
+    ``merge`` combines current rows and changes into the new rows of their keys. ``bucket``
+    assigns rows to buckets by their key. Only buckets that a batch touches are read and
+    written anew, so its work does not grow with the table. Superseded
+    versions are removed one batch later, if this job wrote them since it was started.
+    """
+
+    def __init__(self, path: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame], bucket: Column):
+        self.path, self.schema, self.merge, self.bucket = path, schema, merge, bucket
+        self.written: list[int] = []
+
+    def apply(self, changes: DataFrame, version: int) -> None:
+        """Merge ``changes`` as batch ``version``; doing it again replaces the first attempt."""
+        spark = changes.sparkSession
+        changes = changes.persist()
+        try:
+            touched = [r[0] for r in changes.select(self.bucket).distinct().collect()]
+            if not touched:
+                return
+            current = read_keyed(spark, self.path, self.schema, before=version, buckets=touched)
+            merged = self.merge(current, changes).withColumn("bucket", self.bucket)
+            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version}")
+        finally:
+            changes.unpersist()
+        self._remove_superseded(spark, version)
+        self.written.append(version)
+
+    def _remove_superseded(self, spark: SparkSession, version: int) -> None:
+        # A repeated batch needs the state before it, which stays until the next one.
+        needed = set(current_buckets(spark, self.path, before=version).values()) | {version}
+        for old in [v for v in self.written if v not in needed]:
+            fs, folder = _fs(spark, f"{self.path}/v={old}")
+            fs.delete(folder, True)
+            self.written.remove(old)

@@ -21,7 +21,7 @@ from pulsewire.functions.times import duration_us, plus
 from pulsewire.operators import liveness as V
 from pulsewire.sources import store as S
 from pulsewire.sources.topics import Topics, records, to_record, topic_sink, topic_source
-from pulsewire.streaming.runner import run
+from pulsewire.streaming.runner import first_deliveries, run
 
 # Node id reserved for clock ticks; no real node uses it.
 CLOCK_NODE = -1
@@ -113,22 +113,13 @@ def start_failure_alerts(
     return run(writer.option("checkpointLocation", checkpoint), once)
 
 
-def merge_status(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Node status after a batch: first and last arrival and rows seen, keyed by node.
+def merge_status(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Node status after some changes: first and last arrival and rows seen, keyed by node.
 
     Inserts new nodes and updates existing ones; the result does not depend on
     how rows are split into batches or ordered within them.
     """
-    update = (
-        batch.where(F.col("node_id").isNotNull())
-        .groupBy("node_id")
-        .agg(
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-            F.count(F.lit(1)).alias("beat_rows"),
-        )
-    )
-    both = current.unionByName(update)
+    both = current.unionByName(changes)
     return both.groupBy("node_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
@@ -137,50 +128,37 @@ def merge_status(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def start_status_upsert(heartbeats: DataFrame, table: str, checkpoint: str, once: bool = True):
-    """Standing job: merge each micro-batch of heartbeats into the node status table.
-
-    The table is versioned: batch ``n`` reads the latest version before ``n``,
-    merges, and writes version ``n`` in full, so a replayed batch rewrites its
-    own version and never merges twice.
-    """
+    """Standing job: merge each micro-batch of heartbeats into the node status table, keyed by node."""
+    status = S.KeyedTable(table, STATUS_SCHEMA, merge_status, S.bucket_of("node_id"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        current = S.read_version(spark, table, STATUS_SCHEMA, before=batch_id)
-        S.write_version(merge_status(current, batch), table, batch_id)
+        seen = batch.where(F.col("node_id").isNotNull()).groupBy("node_id")
+        times = [F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")]
+        status.apply(seen.agg(*times, F.count(F.lit(1)).alias("beat_rows")), batch_id)
 
     writer = heartbeats.writeStream.queryName("node_status").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return run(writer, once)
 
 
-def start_last_seen(heartbeats: DataFrame, table: str, checkpoint: str, once: bool = True):
-    """Standing job: keep each node's latest arrival and distinct arrival count.
+def merge_last_seen(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Latest arrival and number of beats per node after some changes; null ids are one node."""
+    both = current.unionByName(changes)
+    return both.groupBy("node_id").agg(F.max("last_seen").alias("last_seen"), F.sum("beat_count").cast("bigint").alias("beat_count"))
+
 
-    Spark's state store does the merging: repeated ``(node_id, received_at)``
-    pairs are dropped, however late (their state is kept, so no beat is lost),
-    and a per-node aggregation in update mode emits the changed nodes of each
-    micro-batch, which replace their rows in a versioned table. ``last_seen``
-    is a maximum, so an out-of-order row never moves it back.
+def start_last_seen(heartbeats: DataFrame, table: str, checkpoint: str, remember: str = "1 day", once: bool = True):
+    """Standing job: keep each node's latest arrival and distinct arrival count in a keyed table.
+
+    A beat that is delivered again within ``remember`` counts once; a new one counts however
+    late it comes. ``last_seen`` is a maximum, so an out-of-order row never moves it back.
+    Each micro-batch publishes the buckets of the nodes that it changed.
     """
-    distinct = heartbeats.dropDuplicates(["node_id", "received_at"])
-    per_node = distinct.groupBy("node_id").agg(
-        F.max("received_at").alias("last_seen"), F.count(F.lit(1)).alias("beat_count")
-    )
+    last_seen = S.KeyedTable(table, LAST_SEEN_SCHEMA, merge_last_seen, S.bucket_of("node_id"))
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        if changed.isEmpty():
-            return
-        spark = changed.sparkSession
-        current = S.read_version(spark, table, LAST_SEEN_SCHEMA, before=batch_id)
-        kept = current.join(changed.select("node_id"), current["node_id"].eqNullSafe(changed["node_id"]), "left_anti")
-        S.write_version(kept.unionByName(changed.select(*kept.columns)), table, batch_id)
-
-    writer = (
-        per_node.writeStream.queryName("node_last_seen")
-        .outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        beats = batch.groupBy("node_id").agg(F.max("received_at").alias("last_seen"), F.count(F.lit(1)).alias("beat_count"))
+        last_seen.apply(beats, batch_id)
+
+    distinct = first_deliveries(heartbeats.select("node_id", "received_at"), ["node_id", "received_at"], remember)
+    writer = distinct.writeStream.queryName("node_last_seen").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return run(writer, once)

@@ -32,12 +32,11 @@ from pulsewire.config import (
     WINDOW_SIZE,
 )
 from pulsewire.functions.json_fields import node_string, object_field, with_parsed
-from pulsewire.functions.times import utc_date
 from pulsewire.operators import delivery as D
 from pulsewire.operators import reactions as R
 from pulsewire.operators.logs import LOG_COLUMNS, outcome_logs
 from pulsewire.sources.topics import Topics, records, to_record, topic_sink, topic_source
-from pulsewire.streaming.runner import run
+from pulsewire.streaming.runner import first_deliveries, run
 
 MESSAGE_FIELDS = "max_emoji string, max_count bigint, window_start string, window_end string"
 
@@ -151,7 +150,7 @@ def start_logged_relay(
     ``max_emoji`` gives an INFO log, any other an ERROR log; logs carry the record's
     id, and their own ids depend on it alone. Messages and logs leave in one step.
     """
-    parsed = with_parsed(messages.select("record_id", "value", "received_at").dropDuplicates(["record_id"]))
+    parsed = with_parsed(first_deliveries(messages.select("record_id", "value", "received_at"), ["record_id"]))
     emoji = object_field("max_emoji")
     outcomes = parsed.select("record_id", "value", F.col("received_at").alias("at"), emoji.isNotNull().alias("ok"), node_string(emoji).alias("emoji"))
     logs = outcome_logs(outcomes, "PUBLISHER", source_id="record_id", keep=["value"])
@@ -198,53 +197,22 @@ def start_session_feed(
     return run(writer, once)
 
 
-def dedup_records(msgs: DataFrame, delay: str | None = None) -> DataFrame:
-    """Each broker record once, however late it arrives.
-
-    Without ``delay`` the ids of all records stay in the state store, so none is
-    lost. With it, a watermark on arrival time bounds the state. Copies carry the original's ``received_at``, so ``(record_id,
-    received_at)`` identifies a record and its state expires ``delay`` after
-    arrival; any record, new or repeated, that is then behind the watermark is dropped.
-    """
-    if delay is None:
-        return msgs.dropDuplicates(["record_id"])
-    return msgs.withWatermark("received_at", delay).dropDuplicates(["record_id", "received_at"])
-
-
-def start_dedup(msgs: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes", once: bool = True):
+def start_dedup(msgs: DataFrame, out: str, checkpoint: str, remember: str = "1 day", once: bool = True):
     """Standing job: pass each broker record on once to Parquet at ``out``."""
-    writer = (
-        dedup_records(msgs, delay)
-        .writeStream.queryName("reaction_dedup")
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
-    return run(writer, once)
-
-
-def start_topic_archive(msgs: DataFrame, out: str, checkpoint: str, delay: str | None = None, once: bool = True):
-    """Standing job: archive raw records once each, partitioned by UTC arrival date."""
-    archived = dedup_records(msgs, delay).withColumn("arrival_date", utc_date("received_at"))
-    writer = (
-        archived.writeStream.queryName("reaction_archive")
-        .format("parquet")
-        .partitionBy("arrival_date")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
-    return run(writer, once)
+    writer = first_deliveries(msgs, ["record_id"], remember).writeStream.queryName("reaction_dedup").format("parquet")
+    return run(writer.option("path", out).option("checkpointLocation", checkpoint), once)
 
 
-def start_ingest(msgs: DataFrame, topics: Topics, checkpoint: str, once: bool = True):
+def start_ingest(msgs: DataFrame, topics: Topics, checkpoint: str, remember: str = "1 day", once: bool = True):
     """Ingest tier as a job: forward valid JSON bodies, keep the rest aside, record each reply.
 
-    ``msgs`` has record_id, value and received_at; a repeated record_id is one post.
+    ``msgs`` has record_id, value and received_at; a record_id that is repeated
+    within ``remember`` is one post, and a new post is admitted however late it comes.
     Valid JSON goes unchanged to the reaction topic, any other body with its
     record_id to the reject topic, and the reply that each poster gets to the
     reply topic. One step publishes all of them, so they always agree.
     """
-    posts = dedup_records(msgs.select("record_id", "value", "received_at"))
+    posts = first_deliveries(msgs.select("record_id", "value", "received_at"), ["record_id"], remember)
     decided = R.admission(posts, keep=("value", "received_at"))
     body = F.struct(
         F.when(F.col("forwarded"), REACTION_TOPIC).otherwise(REJECT_TOPIC).alias("topic"),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -26,6 +27,17 @@ def run(writer: DataStreamWriter, once: bool = True, interval: str | None = None
     return writer.trigger(processingTime=interval or "2 seconds").start()
 
 
+def first_deliveries(rows: DataFrame, keys: Sequence[str], remember: str = "1 day") -> DataFrame:
+    """The first of all rows of a stream that share ``keys``.
+
+    Keys are remembered for ``remember`` of the time at which they were processed, which
+    bounds the state. That time never runs behind, so a row that has not
+    been seen before passes however old its own timestamps are.
+    """
+    timed = rows.withColumn("_processed_at", F.current_timestamp()).withWatermark("_processed_at", remember)
+    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_processed_at")
+
+
 def dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows that stateful operators dropped as late, over the query's recent progress."""
     total = 0

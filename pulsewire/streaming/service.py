@@ -33,7 +33,7 @@ def start_service(
     """
     spark = posts.sparkSession
     jobs = [
-        lambda ck: reaction_jobs.start_ingest(posts, topics, ck, once),
+        lambda ck: reaction_jobs.start_ingest(posts, topics, ck, once=once),
         lambda ck: reaction_jobs.start_live_winners(topic_source(spark, topics, [REACTION_TOPIC]), topics, ck, once),
         lambda ck: reaction_jobs.start_cluster_relay(spark, topics, ck, once=once),
         *(lambda ck, c=c: reaction_jobs.start_subscriber_relay(spark, topics, ck, c, once=once) for c in CLUSTERS),

@@ -51,7 +51,15 @@ def recount(records: DataFrame, windows: DataFrame, size: str = WINDOW_SIZE) ->
 def start_winner_upsert(
     msgs: DataFrame, records: str, table: str, checkpoint: str, size: str = WINDOW_SIZE, once: bool = True
 ):
-    """Standing job: merge each micro-batch's recounted windows into the winners table."""
+    """Standing job: merge each micro-batch's recounted windows into the winners table.
+
+    The table is kept in buckets by UTC day, so a micro-batch rewrites only the days that it changes.
+    """
+
+    def replace(current: DataFrame, changes: DataFrame) -> DataFrame:
+        return current.join(changes, "window_start", "left_anti").unionByName(changes)
+
+    winners = S.KeyedTable(table, WINNER_SCHEMA, replace, utc_date("window_start").cast("string"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -69,9 +77,7 @@ def start_winner_upsert(
             .dropDuplicates(["record_id"])
         )
         fresh = recount(seen, windows, size).select(*[c.split()[0] for c in WINNER_SCHEMA.split(", ")])
-        current = S.read_version(spark, table, WINNER_SCHEMA, before=batch_id)
-        kept = current.join(windows, "window_start", "left_anti")
-        S.write_version(kept.unionByName(fresh), table, batch_id)
+        winners.apply(fresh, batch_id)
 
     writer = msgs.writeStream.queryName("winner_upsert").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return run(writer, once)

@@ -12,7 +12,7 @@ from pulsewire.operators import reactions as R
 from pulsewire.operators.delivery import cells_of, covering_cells
 from pulsewire.plans import audience_queries as aud
 from pulsewire.sources.tables import SCHEMAS
-from pulsewire.streaming import reaction_jobs as RJ
+from pulsewire.streaming import reaction_archive as RA
 
 START = dt.datetime(2026, 11, 2)
 LAST_SECOND = 253402300799
@@ -71,5 +71,5 @@ def test_archive_keeps_records_that_arrive_late(spark, tmp_path):
         row = [(min(i, 2), 0, "{}", START + dt.timedelta(hours=hours))]
         spark.createDataFrame(row, SCHEMAS["reaction_msgs"]).coalesce(1).write.mode("append").parquet(source)
         stream = spark.readStream.schema(SCHEMAS["reaction_msgs"]).parquet(source)
-        RJ.start_topic_archive(stream, str(tmp_path / "out"), str(tmp_path / "state"))
-    assert sorted(r.record_id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [0, 1, 2]
+        RA.start_topic_archive(stream, str(tmp_path / "out"), str(tmp_path / "state"))
+    assert sorted(r.record_id for r in RA.read_reaction_archive(spark, str(tmp_path / "out")).collect()) == [0, 1, 2]

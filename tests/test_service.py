@@ -18,7 +18,7 @@ from pulsewire.streaming import liveness_jobs as LJ
 from pulsewire.streaming import log_jobs as GJ
 from pulsewire.streaming import reaction_jobs as RJ
 from pulsewire.streaming import service
-from tests.conftest import reaction_rows, ts
+from tests.conftest import forget_last_commit, reaction_rows, ts
 
 
 def add(spark, folder, table, rows):
@@ -32,15 +32,6 @@ def log(i, level):
     return (f"id-{i}", 1, level, "LOG", f"line\n{i}", "CLIENT", details, 1704067200.5 + i)
 
 
-def forget_last_commit(checkpoint):
-    """Leave ``checkpoint`` as a stop between writing a micro-batch and committing it does."""
-    commits = sorted((c for c in os.listdir(f"{checkpoint}/commits") if c.isdigit()), key=int)
-    os.remove(f"{checkpoint}/commits/{commits[-1]}")
-    crc = f"{checkpoint}/commits/.{commits[-1]}.crc"
-    if os.path.exists(crc):
-        os.remove(crc)
-
-
 def test_stopped_log_jobs_neither_lose_nor_repeat_lines(spark, tmp_path):
     source, archive, index = (str(tmp_path / x) for x in ("source", "archive", "index"))
     topics, ck = Topics(str(tmp_path / "topics")), {x: str(tmp_path / "ck" / x) for x in ("routing", "archive", "alerts", "index")}

@@ -75,7 +75,7 @@ def test_winner_upsert_is_independent_of_batches(spark, tmp_path):
         work = tmp_path / f"b{size}"
         stream = _stream_in_batches(spark, str(work / "src"), rows, size)
         WT.start_winner_upsert(stream, str(work / "records"), str(work / "winners"), str(work / "ck"))
-        results.append(spark_rows(S.read_version(spark, str(work / "winners"), WT.WINNER_SCHEMA)))
+        results.append(spark_rows(S.read_keyed(spark, str(work / "winners"), WT.WINNER_SCHEMA)))
     assert results[0] == results[1]
     by_start = {r[0]: r for r in results[0]}
     assert len(by_start) == len(results[0]) == 10
@@ -95,7 +95,7 @@ def test_status_upsert_is_independent_of_batches(spark, tmp_path):
         stream = spark.readStream.schema(SCHEMAS["heartbeat_msgs"]).option("maxFilesPerTrigger", 1).parquet(folder)
         table = str(tmp_path / f"status{size}")
         LJ.start_status_upsert(stream, table, str(tmp_path / f"ck{size}"))
-        results.append(spark_rows(S.read_version(spark, table, LJ.STATUS_SCHEMA)))
+        results.append(spark_rows(S.read_keyed(spark, table, LJ.STATUS_SCHEMA)))
     assert results[0] == results[1]
     assert [r[0] for r in results[0]] == [1, 2]
     assert all(r[1] == ts(0).isoformat() and r[2] == ts(57).isoformat() and r[3] == 20 for r in results[0])
