@@ -34,6 +34,7 @@ PUBLISHERS = {
     **{f"subscriber_relay_{c}": [c + s for s in SUBSCRIBERS] for c in CLUSTERS},
     "log_routing": [*LOG_ROUTES.values()],
     "heartbeat_routing": HEARTBEAT_TOPICS,
+    "repairs": [MAIN_TOPIC, *LEAVES],
 }
 
 WINDOW_SIZE = "2 seconds"
@@ -47,9 +48,10 @@ MAX_EPOCH_SECOND = 253402300799
 WORK_SUBDIR = "pulsewire"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all times of the service are UTC."""
+def prepare_session(spark: SparkSession) -> None:
+    """Pin what the service's data needs: times in UTC, and JSON objects may repeat a key."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -5,7 +5,8 @@ strings, truncated bodies and text after the value are invalid. Spark's variant
 parser stops after the first value, so the body is parsed wrapped in brackets:
 ``[`` body ``, "`` hash of the body ``"]`` must be an array of exactly two elements,
 of which the second is that hash. A body that ends early, or holds a second
-value, moves or hides it. Everything stays in JVM-side expressions; no Python
+value, moves or hides it. Of a key that an object repeats, the last value counts; Spark accepts
+such objects when the session is prepared by ``config.prepare_session``. Everything stays in JVM-side expressions; no Python
 runs per row.
 
 Parsing is the expensive step, so ``with_parsed`` adds the parsed body as a
@@ -30,13 +31,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _mark(value: Column) -> Column:
+    return F.hex(F.xxhash64(value))
+
+
 def _wrapped(value: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), F.md5(value), F.lit('"]')))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), _mark(value), F.lit('"]')))
 
 
 def _is_single(wrapped: Column, value: Column) -> Column:
     """The wrapped body is one JSON value: its hash comes second and nothing follows."""
-    marked = F.try_variant_get(wrapped, "$[1]", "string") == F.md5(value)
+    marked = F.try_variant_get(wrapped, "$[1]", "string") == _mark(value)
     return F.coalesce(marked & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), F.lit(False))
 
 
@@ -85,11 +90,20 @@ def node_text(node: Column | str, raw: Column | str, key: str) -> Column:
     as_text = F.try_variant_get(node, "$", "string")
     kind = F.schema_of_variant(node)
     numeric = kind.isin(*_INTEGRAL_TYPES) | kind.startswith("DECIMAL")
-    # The same key may occur in nested objects: the literal is the one with the field's value.
-    literals = F.regexp_extract_all(_col(raw), F.lit(rf'"{key}"[ \t\r\n]*:[ \t\r\n]*({_NUMBER})'), F.lit(1))
-    number = F.try_variant_get(node, "$", "double")
-    literal = F.get(F.filter(literals, lambda x: x.cast("double") == number), F.lit(0))
-    return F.when(numeric, F.coalesce(literal, as_text)).otherwise(as_text)
+    literal = F.lit(rf'"{key}"[ \t\r\n]*:[ \t\r\n]*({_NUMBER})')
+    found = F.regexp_extract_all(_col(raw), literal, F.lit(1))
+    # The key may occur in nested objects too, or more than once; then its last place at the top counts.
+    at_top = F.regexp_extract_all(_top_level(_col(raw), key), literal, F.lit(1))
+    text = F.when(F.size(found) > 1, F.element_at(at_top, -1)).otherwise(F.get(found, F.lit(0)))
+    return F.when(numeric, F.coalesce(text, as_text)).otherwise(as_text)
+
+
+def _top_level(raw: Column, key: str) -> Column:
+    """A JSON object without what is nested in it, and of its strings only ``key`` where it is one."""
+    bare = F.regexp_replace(F.ltrim(raw, F.lit(_JSON_SPACE)), rf'("{key}"(?=[ \t\r\n]*:))|"(?:[^"\\]|\\.)*"', "$1")
+    # Each step takes out the innermost objects and arrays; there are at most as many steps as brackets.
+    inner = r"(?<=.)(?:\{[^{}]*\}|\[[^\[\]]*\])"
+    return F.aggregate(F.sequence(F.lit(1), F.regexp_count(bare, F.lit(r"[\[{]"))), bare, lambda text, _: F.regexp_replace(text, inner, "0"))
 
 
 def node_string(node: Column | str) -> Column:

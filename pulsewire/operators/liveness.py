@@ -75,6 +75,21 @@ def node_failures(
     )
 
 
+def zone_outages(heartbeats: DataFrame, registry: DataFrame, timeout: str = HEARTBEAT_TIMEOUT) -> DataFrame:
+    """Per zone and hour with an outage: outages, failed nodes and active nodes of the zone.
+
+    A node is active in an hour if it was heard from within ``timeout`` before its start or
+    during it, so that every node that fails in an hour is active in it. Only registered nodes count.
+    """
+    hour = lambda ts: F.date_trunc("hour", ts)
+    outages = node_failures(heartbeats, timeout).join(registry, "node_id").groupBy("zone", hour(F.col("failed_at")).alias("hour_start"))
+    failed = outages.agg(F.count(F.lit(1)).alias("outages"), F.count_distinct("node_id").alias("failed_nodes"))
+    at = F.array_distinct(F.array(hour(F.col("received_at")), hour(plus("received_at", timeout))))
+    heard = heartbeats.select("node_id", F.explode(at).alias("hour_start")).distinct().join(registry, "node_id")
+    active = heard.groupBy("zone", "hour_start").agg(F.count(F.lit(1)).alias("active_nodes"))
+    return failed.join(active, ["zone", "hour_start"]).select("zone", "hour_start", "outages", "failed_nodes", "active_nodes")
+
+
 def live_nodes(heartbeats: DataFrame, timeout: str = HEARTBEAT_TIMEOUT, as_of: Column | None = None) -> DataFrame:
     """Nodes heard from within ``timeout`` of ``as_of``, with microseconds of silence."""
     as_of = latest_arrival(heartbeats) if as_of is None else as_of

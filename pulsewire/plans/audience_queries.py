@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsewire.config import LEAVES, use_utc
+from pulsewire.config import LEAVES, prepare_session
 from pulsewire.functions.times import floor_time, utc_date
 from pulsewire.operators import audience as A
 from pulsewire.operators import delivery as D
@@ -19,7 +19,7 @@ from pulsewire.sources import tables as T
 
 
 def _timed(spark: SparkSession, base_dir: str, *keep: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     cols = ["record_id", "value", *[k for k in keep if k not in ("record_id", "value")]]
     return R.timed_reactions(T.reaction_msgs(spark, base_dir, *cols), keep=["record_id", *cols[2:]])
 
@@ -82,7 +82,7 @@ def emoji_share_ewma(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unknown_emoji_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reactions with an emoji the service does not offer: retired catalog emoji or unknown text."""
-    use_utc(spark)
+    prepare_session(spark)
     decoded = R.dedup(R.decode(T.reaction_msgs(spark, base_dir, "record_id", "value"), keep=("record_id",)))
     catalog = T.emoji_catalog(spark, base_dir, "emoji", "active").withColumnRenamed("emoji", "emoji_type")
     joined = decoded.where(F.col("emoji_type").isNotNull()).join(catalog, "emoji_type", "left")
@@ -100,7 +100,7 @@ def heavy_hitter_users(spark: SparkSession, base_dir: str, k: int = 20) -> DataF
     its own users' counters) and the top k is taken per task before one final
     merge of k rows per task.
     """
-    use_utc(spark)
+    prepare_session(spark)
     decoded = R.dedup(R.decode(T.reaction_msgs(spark, base_dir, "record_id", "value"), keep=("record_id",)))
     counts = decoded.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("est_count"))
     best = counts.orderBy(F.col("est_count").desc(), F.col("user_id")).limit(k)
@@ -124,7 +124,7 @@ def reaction_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     Clean reactions and quarantined records are written in one pass to a
     reactions table and a quarantine table; the quarantine is read back.
     """
-    use_utc(spark)
+    prepare_session(spark)
     msgs = R.dedup(T.reaction_msgs(spark, base_dir, "record_id", "value", "received_at"))
     checked = R.validate(msgs, T.emoji_catalog(spark, base_dir, "emoji", "active"))
     failing = S.quarantine(checked, S.run_dir(spark, "reaction_quarantine"))
@@ -133,7 +133,7 @@ def reaction_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def outcome_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """One structured log per ingest outcome: INFO when acknowledged, ERROR with details when not."""
-    use_utc(spark)
+    prepare_session(spark)
     msgs = R.dedup(T.reaction_msgs(spark, base_dir, "record_id", "value", "received_at"))
     return R.outcome_logs(msgs)
 
@@ -186,7 +186,7 @@ def leaf_delivery_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def session_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected sessions and distinct users per leaf at each whole UTC minute."""
-    use_utc(spark)
+    prepare_session(spark)
     sessions = T.client_sessions(spark, base_dir, "session_id", "user_id", "leaf_topic", "joined_at", "left_at")
     return D.connected_per_minute(sessions)
 
@@ -200,8 +200,8 @@ def incident_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("reactions"))
     )
     errors = (
-        L.with_event_time(L.dedup(T.log_msgs(spark, base_dir, "log_id", "log_level", "timestamp")))
-        .where(F.col("event_time").isNotNull() & (L.norm("log_level") == "ERROR"))
+        L.with_event_time(L.dedup(T.log_msgs(spark, base_dir, "log_id", "log_level", "timestamp").where(L.norm("log_level") == "ERROR")))
+        .where(F.col("event_time").isNotNull())
         .groupBy(floor_time("event_time", "1 minute").alias("minute"))
         .agg(F.count(F.lit(1)).alias("error_logs"))
     )

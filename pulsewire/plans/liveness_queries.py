@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewire.config import use_utc
+from pulsewire.config import prepare_session
 from pulsewire.functions.times import bucket_index, duration_us, floor_time, utc_date
 from pulsewire.operators import liveness as V
 from pulsewire.operators import logs as L
@@ -16,12 +18,17 @@ DEFAULT_TIMEOUT = "9 seconds"
 
 
 def _hb(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return T.heartbeat_msgs(spark, base_dir, *columns)
 
 
-def _alerts(spark: SparkSession, base_dir: str, timeout: str = DEFAULT_TIMEOUT) -> DataFrame:
-    return V.node_failures(_hb(spark, base_dir, "node_id", "received_at"), timeout)
+def _time(as_of: dt.datetime | str | None) -> Column | None:
+    """A cut-off given as a UTC time or its text; None is the latest arrival."""
+    return None if as_of is None else F.lit(as_of).cast("timestamp")
+
+
+def _alerts(spark: SparkSession, base_dir: str, timeout: str = DEFAULT_TIMEOUT, as_of: dt.datetime | str | None = None) -> DataFrame:
+    return V.node_failures(_hb(spark, base_dir, "node_id", "received_at"), timeout, _time(as_of))
 
 
 def heartbeat_route(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,14 +41,24 @@ def node_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.node_last_seen(_hb(spark, base_dir, "node_id", "received_at"))
 
 
-def node_failures(spark: SparkSession, base_dir: str, timeout: str = DEFAULT_TIMEOUT) -> DataFrame:
-    """Every outage up to the latest arrival."""
-    return _alerts(spark, base_dir, timeout).drop("rejoined_at")
+def node_failures(
+    spark: SparkSession, base_dir: str, timeout: str = DEFAULT_TIMEOUT, as_of: dt.datetime | str | None = None
+) -> DataFrame:
+    """Every outage up to ``as_of``, by default the latest arrival."""
+    return _alerts(spark, base_dir, timeout, as_of).drop("rejoined_at")
+
 
+def node_zone_outages(spark: SparkSession, base_dir: str, timeout: str = DEFAULT_TIMEOUT) -> DataFrame:
+    """Per registry zone and hour, outages beside the zone's active nodes."""
+    registry = T.node_registry(spark, base_dir, "node_id", "zone")
+    return V.zone_outages(_hb(spark, base_dir, "node_id", "received_at"), registry, timeout)
 
-def live_nodes(spark: SparkSession, base_dir: str, timeout: str = DEFAULT_TIMEOUT) -> DataFrame:
-    """Nodes live at the latest arrival, with microseconds of silence."""
-    return V.live_nodes(_hb(spark, base_dir, "node_id", "received_at"), timeout)
+
+def live_nodes(
+    spark: SparkSession, base_dir: str, timeout: str = DEFAULT_TIMEOUT, as_of: dt.datetime | str | None = None
+) -> DataFrame:
+    """Nodes live at ``as_of``, by default the latest arrival, with microseconds of silence."""
+    return V.live_nodes(_hb(spark, base_dir, "node_id", "received_at"), timeout, _time(as_of))
 
 
 def node_outages(spark: SparkSession, base_dir: str, timeout: str = DEFAULT_TIMEOUT) -> DataFrame:
@@ -78,7 +95,7 @@ def node_restarts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unregistered_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Node ids seen in heartbeats or logs but absent from the registry."""
-    use_utc(spark)
+    prepare_session(spark)
     beats = (
         T.heartbeat_msgs(spark, base_dir, "node_id")
         .where(F.col("node_id").isNotNull())
@@ -102,7 +119,7 @@ def unregistered_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silent_registered_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registered nodes that never sent a heartbeat."""
-    use_utc(spark)
+    prepare_session(spark)
     registry = T.node_registry(spark, base_dir, "node_id", "service_name", "registered_at", "retired_at")
     beats = T.heartbeat_msgs(spark, base_dir, "node_id").where(F.col("node_id").isNotNull())
     return registry.join(beats, "node_id", "left_anti")
@@ -147,9 +164,11 @@ def errors_before_failure(spark: SparkSession, base_dir: str, lookback: str = "6
         "failed_at",
         F.explode(F.sequence(bucket_index(lo, minute), bucket_index(hi, minute))).alias("_m"),
     )
+    # Copies are identical, so records are selected before copies are compared.
+    records = T.log_msgs(spark, base_dir, "log_id", "node_id", "log_level", "message", "timestamp")
     errors = (
-        L.with_event_time(L.dedup(T.log_msgs(spark, base_dir, "log_id", "node_id", "log_level", "message", "timestamp")))
-        .where((F.col("log_level") == "ERROR") & F.col("node_id").isNotNull() & F.col("event_time").isNotNull())
+        L.with_event_time(L.dedup(records.where((F.col("log_level") == "ERROR") & F.col("node_id").isNotNull())))
+        .where(F.col("event_time").isNotNull())
         .select("node_id", "log_id", "event_time", "message", time_bucket("event_time", "1 minute").alias("_m"))
     )
     joined = spans.join(errors, ["node_id", "_m"]).where(
@@ -249,6 +268,18 @@ NODE_FAILURES_SQL = ALERTS_CTE_SQL + """
 SELECT node_id, last_seen, failed_at FROM alerts
 """
 
+NODE_ZONE_OUTAGES_SQL = ALERTS_CTE_SQL + """
+, failed AS (
+  SELECT zone, date_trunc('hour', failed_at) AS hour_start, count(*) AS outages, count(DISTINCT node_id) AS failed_nodes
+  FROM alerts JOIN node_registry USING (node_id) GROUP BY ALL
+)
+SELECT f.*, (
+  SELECT count(DISTINCT h.node_id) FROM heartbeat_msgs h JOIN node_registry r USING (node_id)
+  WHERE r.zone = f.zone AND h.received_at >= f.hour_start - INTERVAL 9 SECOND AND h.received_at < f.hour_start + INTERVAL 1 HOUR
+) AS active_nodes
+FROM failed f
+"""
+
 NODE_OUTAGES_SQL = ALERTS_CTE_SQL + """
 SELECT node_id, last_seen, failed_at, rejoined_at, epoch_us(rejoined_at) - epoch_us(last_seen) AS silent_us
 FROM alerts

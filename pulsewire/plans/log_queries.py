@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewire.config import use_utc
+from pulsewire.config import LOG_ROUTES, prepare_session
 from pulsewire.functions.times import floor_time
 from pulsewire.operators import logs as L
 from pulsewire.sources import store as S
@@ -25,17 +27,19 @@ STORE_COLUMNS = (
 
 
 def _logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return T.log_msgs(spark, base_dir)
 
 
-def _distinct_timed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.with_event_time(L.dedup(_logs(spark, base_dir)))
+def _distinct_timed(spark: SparkSession, base_dir: str, only: Column | None = None) -> DataFrame:
+    """Each record once, with its event time. Copies are identical, so ``only`` selects before they are compared."""
+    logs = _logs(spark, base_dir)
+    return L.with_event_time(L.dedup(logs if only is None else logs.where(only)))
 
 
-def log_route(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every row routed by exact level to info_log or error_log; other levels dropped."""
-    return L.route(_logs(spark, base_dir))
+def log_route(spark: SparkSession, base_dir: str, routes: Mapping[str, str] = LOG_ROUTES) -> DataFrame:
+    """Every row routed by exact level to its topic in ``routes``; other levels dropped."""
+    return L.route(_logs(spark, base_dir), routes)
 
 
 def log_route_drops(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,7 +100,7 @@ def error_rate_by_service(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def error_code_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """ERROR records by service and error message: count, nodes, first and last seen."""
-    logs = _distinct_timed(spark, base_dir).where(F.col("log_level") == "ERROR")
+    logs = _distinct_timed(spark, base_dir, F.col("log_level") == "ERROR")
     return logs.groupBy("service_name", F.col("error_details.error_message").alias("error_message")).agg(
         F.count(F.lit(1)).alias("error_count"),
         F.count_distinct("node_id").alias("node_count"),
@@ -116,9 +120,8 @@ def latest_logs_per_node(spark: SparkSession, base_dir: str, n: int = 3) -> Data
 
 def log_message_search(spark: SparkSession, base_dir: str, term: str = "timeout") -> DataFrame:
     """Every distinct record whose message contains ``term``, ignoring case."""
-    logs = L.dedup(_logs(spark, base_dir))
-    hits = logs.where(F.lower(F.col("message")).contains(term.lower()))
-    return hits.select("log_id", "node_id", "service_name", "log_level", "timestamp")
+    hits = _logs(spark, base_dir).where(F.lower(F.col("message")).contains(term.lower()))
+    return L.dedup(hits).select("log_id", "node_id", "service_name", "log_level", "timestamp")
 
 
 def log_term_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,9 +147,8 @@ def log_templates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def error_bursts(spark: SparkSession, base_dir: str, size: str = "60 seconds", threshold: int = 5) -> DataFrame:
     """Nodes with at least ``threshold`` ERROR records in one epoch-aligned window."""
-    logs = _distinct_timed(spark, base_dir).where(
-        F.col("node_id").isNotNull() & F.col("event_time").isNotNull() & (L.norm("log_level") == "ERROR")
-    )
+    errors = F.col("node_id").isNotNull() & (L.norm("log_level") == "ERROR")
+    logs = _distinct_timed(spark, base_dir, errors).where(F.col("event_time").isNotNull())
     return (
         logs.groupBy("node_id", floor_time("event_time", size).alias("window_start"))
         .agg(F.count(F.lit(1)).alias("error_count"))
@@ -184,15 +186,32 @@ def log_store_scan(spark: SparkSession, base_dir: str, start_date=None, end_date
     return df.select("log_date", "log_id", "node_id", "log_level", "message", "service_name", "timestamp")
 
 
+def search_store(spark: SparkSession, store: str, start_date=None, end_date=None, n: int = 3) -> DataFrame:
+    """The n newest logs of a range of days in the log store at ``store``, ranked from the newest.
+
+    A log's day follows from its timestamp, so the newest days are read first, twice as many
+    each time, and older ones only while fewer than n logs were found.
+    """
+    days = S.stored_days(spark, store, "log_date")
+    days = [d for d in days if str(start_date or d) <= d <= str(end_date or d)]
+    logs = S.read_days(spark, store, "log_date").where(F.col("event_time").isNotNull())
+    within, width = logs.where("false"), 1
+    while days:
+        within = logs.where(F.col("log_date").between(*(F.lit(d).cast("date") for d in (days[-width:][0], days[-1]))))
+        if width >= len(days) or within.limit(n).count() == n:
+            break
+        width *= 2
+    best = L.top_n(within, n)
+    return best.select(
+        F.col("rank").cast("int"), "log_id", "node_id", "log_level", "message", "service_name", "timestamp", "log_date"
+    )
+
+
 def log_search(spark: SparkSession, base_dir: str, start_date=None, end_date=None, n: int = 3) -> DataFrame:
     """The n newest stored logs of a range of days."""
     path = S.run_dir(spark, "log_store")
     build_log_store(spark, base_dir, path)
-    df = S.read_days(spark, path, "log_date", start_date, end_date).where(F.col("event_time").isNotNull())
-    best = L.top_n(df, n)
-    return best.select(
-        F.col("rank").cast("int"), "log_id", "node_id", "log_level", "message", "service_name", "timestamp", "log_date"
-    )
+    return search_store(spark, path, start_date, end_date, n)
 
 
 # Reference SQL (DuckDB). Log rows with event time and UTC day, as CTE `timed`;

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewire.config import CLUSTERS, LEAVES, LOG_ROUTES, MAIN_TOPIC, use_utc
+from pulsewire.config import CLUSTERS, LEAVES, LOG_ROUTES, MAIN_TOPIC, prepare_session
 from pulsewire.plans.reaction_queries import REACTIONS_CTE_SQL, WINNERS_CTE_SQL
 from pulsewire.sources import store as S
 from pulsewire.sources import tables as T
@@ -28,7 +28,7 @@ from pulsewire.streaming.drops import log_drops, read_drops, with_record_range
 
 
 def _start(spark: SparkSession, job: str) -> str:
-    use_utc(spark)
+    prepare_session(spark)
     return S.run_dir(spark, job)
 
 

@@ -95,6 +95,14 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def stored_days(spark: SparkSession, path: str, date_col: str) -> list[str]:
+    """The days that a day-partitioned store holds, in order; found from its folders alone."""
+    fs, hpath = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    days = [n.removeprefix(f"{date_col}=") for n in names if n.startswith(f"{date_col}=")]
+    return sorted(d for d in days if not d.startswith("__"))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` unless it is there."""
     fs, hpath = _fs(spark, path)

@@ -95,6 +95,15 @@ def topic_sink(
     return run(writer.queryName(publisher).option("checkpointLocation", checkpoint), once)
 
 
+def publish(envelopes: DataFrame, where: Topics, publisher: str) -> None:
+    """Publish the rows of a batch job, each to the topic in its ``topic`` column."""
+    if where.kafka_servers:
+        envelopes.select("topic", "value").write.format("kafka").option("kafka.bootstrap.servers", where.kafka_servers).save()
+    else:
+        rows = envelopes.select("value", F.current_timestamp().alias("received_at"), "topic")
+        rows.write.mode("append").partitionBy("topic").parquet(f"{where.location.rstrip('/')}/{publisher}")
+
+
 def to_record(columns: Sequence[str]) -> Column:
     """The columns of a row as one JSON object; nulls are left out."""
     return F.to_json(F.struct(*columns))

@@ -12,7 +12,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("reaction_msgs", "log_msgs", "heartbeat_msgs", "node_registry", "client_sessions", "emoji_catalog")
+from pulsewire.config import prepare_session
+
+TABLES = ("reaction_msgs", "log_msgs", "heartbeat_msgs", "node_registry", "client_sessions", "emoji_catalog", "relay_msgs")
 
 
 def data_dir(name: str) -> str:
@@ -33,6 +35,7 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pulsewire-test-"))
     session.sparkContext.setLogLevel("ERROR")
+    prepare_session(session)
     yield session
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pulsewire.config import prepare_session
 from pulsewire.functions.json_fields import with_parsed
 from pulsewire.operators import reactions as R
 from pulsewire.operators.delivery import cells_of, covering_cells
@@ -60,11 +61,24 @@ def test_only_one_whole_value_is_valid_json(spark):
 
 
 def test_number_text_is_that_of_the_field_itself(spark):
-    bodies = {'{"meta":{"timestamp":5},"timestamp":1793577601}': "1793577601", '{"emoji_type":"timestamp","timestamp":1.50}': "1.50"}
+    bodies = {
+        '{"meta":{"timestamp":5},"timestamp":1793577601}': "1793577601",
+        '{"emoji_type":"timestamp","timestamp":1.50}': "1.50",
+        '{"meta":{"timestamp":1.50},"timestamp":1.5}': "1.5",
+        ' {"a":[{"timestamp":2.50}, "]}\\""],"timestamp" : 2.5, "b":{"c":{"timestamp":2.500}}}': "2.5",
+        '{"timestamp":1,"timestamp":2.0}': "2.0",
+    }
     df = spark.createDataFrame([(i, v, START) for i, v in enumerate(bodies)], "record_id bigint, value string, received_at timestamp")
     assert [r.ts_text for r in R.decode(df).orderBy("record_id").collect()] == list(bodies.values())
 
 
+def test_objects_may_repeat_a_key(spark):
+    prepare_session(spark)
+    rows = [(1, '{"emoji_type":"a","emoji_type":"b"}', START), (2, '{"emoji_type":"a","x":1,"x":2}', START)]
+    df = spark.createDataFrame(rows, "record_id bigint, value string, received_at timestamp")
+    assert {r.record_id: (r.forwarded, r.status_code, r.emoji) for r in R.admission(df).collect()} == {1: (True, 200, "b"), 2: (True, 200, "a")}
+
+
 def test_archive_keeps_records_that_arrive_late(spark, tmp_path):
     source = str(tmp_path / "source")
     for i, hours in enumerate([5, 9, 0, 0]):
