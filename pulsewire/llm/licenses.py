@@ -75,7 +75,7 @@ def rare_words(docs: DataFrame, notices: list[tuple[str, str, str]], rare: int)
     return [sorted(sorted(set(notice.split())), key=lambda w: -idf[w])[:rare] for _, notice, _ in notices]
 
 
-def find_licenses(docs: DataFrame, notices: list[tuple[str, str, str]] = NOTICES, rare: int = 6, agree: int = 2) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: list[tuple[str, str, str]] = NOTICES, rare: int = 3, agree: int = 2) -> DataFrame:
     """Licence statements in ``docs`` (doc_id, text; other columns are ignored).
 
     A notice is found where ``agree`` or more of its ``rare`` rarest words and its
