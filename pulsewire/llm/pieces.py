@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsewire.llm.segments import SegmentIds, blocks, cut, gather, text_bytes
+from pulsewire.llm.segments import SegmentIds, blocks, cut, gather, small_batches, text_bytes
 
 SPACE_MARK = "▁".encode()
 
@@ -209,6 +209,7 @@ def _encoded(model_file: str, digests: bool):
 
 
 def _texts(docs: DataFrame) -> DataFrame:
+    small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 

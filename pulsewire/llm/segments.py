@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Bytes of text that are worked on at once; a longer text is one block of its own.
 BLOCK_BYTES = 2 << 20
@@ -97,7 +98,7 @@ class SegmentIds:
     than ``longest`` bytes, which hardly repeat, are never kept. Neither changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], keep_bytes: int = 24 << 20, longest: int = 64):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], keep_bytes: int = 32 << 20, longest: int = 64):
         self.encode, self.keep_bytes, self.longest = encode, keep_bytes, longest
         self.known: dict[bytes, bytes] = {}
         self.held = 0
@@ -105,17 +106,36 @@ class SegmentIds:
     def lookup(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``segments`` in a row, and the offset of each segment's ids."""
         wanted = segments.to_pylist()
-        new = [s for s in wanted if s not in self.known]
-        encoded = dict(zip(new, self.encode(new), strict=True))
-        lists = [encoded[s] if s in encoded else self.known[s] for s in wanted]
-        kept = {s: ids for s, ids in encoded.items() if len(s) <= self.longest}
+        lists = list(map(self.known.get, wanted))
+        missing = [i for i, ids in enumerate(lists) if ids is None]
+        new = [wanted[i] for i in missing]
+        encoded = self.encode(new)
+        for i, ids in zip(missing, encoded, strict=True):
+            lists[i] = ids
+        self._remember(new, encoded)
+        offsets = np.zeros(len(lists) + 1, np.int64)
+        np.cumsum([len(x) // 4 for x in lists], out=offsets[1:])
+        return np.frombuffer(b"".join(lists), np.uint32), offsets
+
+    def _remember(self, new: list[bytes], encoded: list[bytes]) -> None:
+        if max(map(len, new), default=0) > self.longest:
+            short = [(s, ids) for s, ids in zip(new, encoded, strict=True) if len(s) <= self.longest]
+            new, encoded = [s for s, _ in short], [ids for _, ids in short]
         # Besides its bytes, a pair takes about 200 bytes for two objects and their place in the table.
-        size = sum(len(s) + len(ids) + 200 for s, ids in kept.items())
+        size = sum(map(len, new)) + sum(map(len, encoded)) + 200 * len(new)
         if self.held + size > self.keep_bytes:
             self.known, self.held = {}, 0
         if size <= self.keep_bytes:
-            self.known.update(kept)
+            self.known.update(zip(new, encoded, strict=True))
             self.held += size
-        offsets = np.zeros(len(lists) + 1, np.int64)
-        np.cumsum([len(x) // 4 for x in lists], out=offsets[1:])
-        return np.frombuffer(b"".join(lists), np.uint32), offsets
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python workers in batches of at most ``rows`` rows, for the session from now on.
+
+    Spark's usual 10,000 long texts take much memory on both sides, and texts are worked on in small blocks anyway.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(name))
+    if not 0 < current <= rows:
+        spark.conf.set(name, rows)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsewire.llm.segments import SegmentIds, blocks, cut, gather, text_bytes
+from pulsewire.llm.segments import SegmentIds, blocks, cut, gather, small_batches, text_bytes
 from pulsewire.sources.store import run_dir
 
 BLOCK = 128
@@ -239,6 +239,7 @@ def write_token_store(
     Texts are sorted before they are tokenized, so the range sampling reads
     only ids and no text is tokenized twice.
     """
+    small_batches(docs.sparkSession)
     ordered = (
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
         .repartitionByRange("doc_id")
