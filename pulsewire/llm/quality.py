@@ -8,6 +8,8 @@ Spark column expression that scores any number of documents.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Iterator
 
 import numpy as np
@@ -117,7 +119,8 @@ def fit_rules(sample: DataFrame, trees: int = 12, depth: int = 3, penalty: float
     """Fit the ensemble on (statistics, label); returns its intercept and its weighted rules.
 
     With one label only, there is nothing to tell apart: no rules, and an
-    intercept for that label; without any rows the intercept is 0.
+    intercept for that label; without any rows the intercept is 0. Where no tree can
+    split, as with few or equal texts, the intercept is that of the labels' own share.
     """
     rates = sample.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("p")).first()
     if not rates.n or rates.p in (0.0, 1.0):
@@ -126,6 +129,8 @@ def fit_rules(sample: DataFrame, trees: int = 12, depth: int = 3, penalty: float
     rows = sample.select("label", "statistics", array_to_vector("statistics").alias("features"), F.when(F.col("label") == 1, 0.5 / rates.p).otherwise(0.5 / (1 - rates.p)).alias("weight"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, weightCol="weight", featureSubsetStrategy="0.5", minInstancesPerNode=5).fit(rows)
     rules = tree_rules(forest)
+    if not rules:
+        return math.log(rates.p / (1 - rates.p)), []
     held = rows.select("label", array_to_vector(F.array(*map(rule_column, rules))).alias("features"))
     model = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60).fit(held)
     weights = model.coefficients.toArray()
