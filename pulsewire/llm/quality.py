@@ -9,7 +9,6 @@ Spark column expression that scores any number of documents.
 from __future__ import annotations
 
 import math
-
 from collections.abc import Iterator
 
 import numpy as np
