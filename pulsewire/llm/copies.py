@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsewire.llm.linking import lookup
+from pulsewire.llm.linking import left_out, lookup
 from pulsewire.sources.store import materialize
 
 # 1,024 characters at least, then up to the next sentence end or the end of the text; 8,192 at most.
@@ -90,10 +90,12 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of exact copies, and all its columns."""
-    found = find_copies(docs).where("kept").select(F.col("doc_id").alias("keep_id"), "text_sha256").distinct()
+    """``docs`` with one row of each group of exact copies, and all its columns.
+
+    The largest doc_id stays, a null one only if all are null. Rows may repeat
+    both id and text; one of them stays. Null and empty texts are copies of each other.
+    """
+    found = find_copies(docs).where("group_size > 1").groupBy(F.col("doc_id").alias("id"), F.col("text_sha256").alias("content"))
+    rows = materialize(found.agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")))
     sha = F.sha2(ascii_lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), 256)
-    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), sha.alias("sha"))
-    same = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("sha") == F.col("text_sha256"))
-    # Rows may repeat both id and text; one of them stays.
-    return rows.join(found, same, "left_semi").dropDuplicates(["id", "sha"]).select("document.*")
+    return left_out(docs, sha, rows.where("not kept"), rows.where("kept and n > 1"))

@@ -1,11 +1,11 @@
-"""Joins that survive hot keys, and connected components of a link table."""
+"""Joins that survive hot keys, samples, and connected components of a link table."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsewire.sources.store import materialize
@@ -24,6 +24,45 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner")
     return joined.drop("_key_hash")
 
 
+def if_small(table: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``table``, marked to be sent to all tasks if it has at most ``rows`` rows; larger ones are shuffled.
+
+    The rows should be short, and the table cheap to read or materialized, as it is counted first.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
+
+
+def hash_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
+    """One row for each of the ``size`` lowest distinct values of ``key``, a 64-bit hash.
+
+    The values are chosen first and sent to all tasks, so only chosen rows are
+    moved. A text with very many copies takes one place, not all of them.
+    """
+    chosen = rows.select(key.alias("_sampled")).distinct().orderBy("_sampled").limit(size)
+    return rows.withColumn("_sampled", key).join(F.broadcast(chosen), "_sampled", "left_semi").dropDuplicates(["_sampled"]).drop("_sampled")
+
+
+def left_out(docs: DataFrame, content: Column, others: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``docs`` without the rows named in ``others``, and with one row for each name in ``repeated``.
+
+    Rows are named by ``id`` (their doc_id, which may be null) and ``content``, a hash of
+    the text. While few rows are named, the names go to the documents and no text is moved.
+    """
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), content.alias("content"))
+
+    def joined(rows: DataFrame, names: DataFrame, how: str) -> DataFrame:
+        names = names.select(F.col("id").alias("other_id"), F.col("content").alias("other"))
+        return rows.join(names, F.col("id").eqNullSafe(F.col("other_id")) & (F.col("content") == F.col("other")), how)
+
+    rest = joined(rows, if_small(materialize(others)), "left_anti")
+    repeated = materialize(repeated)
+    if not repeated.isEmpty():
+        repeated = if_small(repeated)
+        once = joined(rest, repeated, "left_semi").dropDuplicates(["id", "content"])
+        rest = joined(rest, repeated, "left_anti").union(once)
+    return rest.select("document.*")
+
+
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links of one partition by links from each node to its smallest connected node."""
     parent: dict[int, int] = {}

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsewire.llm.linking import components, lookup
+from pulsewire.llm.linking import components, hash_sample, left_out, lookup
 from pulsewire.llm.segments import WHITE, blocks, cut, sums, text_bytes, word_starts
 from pulsewire.sources.store import materialize
 
@@ -385,6 +385,7 @@ def _tile_links(percent: int):
             held = np.zeros((len(sets), step), np.float32)
             held[row[i:j], which[i:j] - k * step] = 1
             common += held @ held.T
+        common = common.astype(np.int64)
         linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
         i, j = np.nonzero(np.triu(linked, 1))
         lowest = nodes.copy()
@@ -398,37 +399,64 @@ def _tile_links(percent: int):
     return run
 
 
-def family_links(sets: DataFrame, percent: int, tile: int = 256) -> DataFrame:
-    """Links within families: ``sets`` has node, family and content; all members of a family are compared."""
-    sizes = sets.groupBy("family").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    tiles = sizes.select("family", F.ceil(F.col("n") / tile).cast("int").alias("tiles"))
-    members = lookup(sets, tiles, ["family"]).withColumn("own", F.expr("cast(pmod(xxhash64(node), tiles) as int)"))
-    # Each member goes to every pair of tiles that holds its own.
-    paired = members.select(
-        "family", "node", "content", F.explode(F.expr("transform(sequence(0, tiles - 1), t -> struct(least(t, own) as x, greatest(t, own) as y))")).alias("pair")
-    )
-    return materialize(paired.groupBy("family", "pair").applyInArrow(_tile_links(percent), "a bigint, b bigint"))
-
+def _beside_leader(percent: int):
+    """Whether each visitor of a family is similar to the family's leader."""
 
-def _similar(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("content_a"), batch.column("content_b"), strict=True):
+            linked = []
+            for x, y in zip(batch.column("content"), batch.column("leader"), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), U), np.frombuffer(y.as_buffer(), U)
                 both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                linked.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
+            columns = [*(batch.column(c) for c in ("family", "node", "own")), pa.array(linked, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["family", "node", "own", "linked"])
 
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets reach the threshold, compared in full."""
-    content = sets.select(F.col("node").alias("a"), F.col("content").alias("content_a"))
-    other = sets.select(F.col("node").alias("b"), F.col("content").alias("content_b"))
-    both = lookup(lookup(pairs, content, ["a"]), other, ["b"]).select("a", "b", "content_a", "content_b")
-    return materialize(both.mapInArrow(_similar(percent), "a bigint, b bigint"))
+def family_visits(sets: DataFrame, apart: DataFrame, percent: int) -> DataFrame:
+    """Compare families with their leaders: family, node, own and linked (to the leader).
+
+    ``sets`` has node, family and content; the leader of a family is the node that
+    names it. Its visitors are its other members (``own``) and the members of smaller
+    families that it is paired with in ``apart`` (a, b). So a family that very many
+    others are paired with is read once, not once for each of them.
+    """
+    sizes = sets.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
+    pairs = apart
+    for end in ("a", "b"):
+        pairs = lookup(pairs, sizes.select(F.col("family").alias(end), F.col("members").alias(f"members_{end}")), [end])
+    larger = F.col("members_a") >= F.col("members_b")
+    hosts = pairs.select(F.when(larger, F.col("a")).otherwise(F.col("b")).alias("host"), F.when(larger, F.col("b")).otherwise(F.col("a")).alias("family"))
+    guests = sets.select("family", "node").join(hosts, "family").select(F.col("host").alias("family"), "node", F.lit(False).alias("own"))
+    visits = sets.where("node != family").select("family", "node", F.lit(True).alias("own")).union(guests)
+    leaders = sets.where("node = family").select("family", F.col("content").alias("leader"))
+    both = lookup(lookup(visits, sets.select("node", "content"), ["node"]), leaders, ["family"])
+    return materialize(both.mapInArrow(_beside_leader(percent), "family bigint, node bigint, own boolean, linked boolean"))
+
+
+def family_links(sets: DataFrame, apart: DataFrame, percent: int, tile: int = 256) -> DataFrame:
+    """Links (a, b) that connect all that is similar within families and between those paired in ``apart``.
+
+    Visitors that are similar to a family's leader are connected by that alone. Only
+    the others are compared with the whole family and with its linked guests, in tiles.
+    """
+    visits = family_visits(sets, apart, percent)
+    crowds = sets.where("node != family").select("family").distinct()
+    rest = lookup(visits.where("not linked").select("family", "node"), crowds, ["family"], "left_semi")
+    there = visits.where("own or linked").select("family", "node").union(sets.where("node = family").select("family", "node"))
+    tiles = lambda rows, name: rows.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias(name))
+    plan = materialize(lookup(tiles(there, "rows"), tiles(rest, "columns"), ["family"]))
+    own = lambda n: F.expr(f"cast(pmod(xxhash64(node), {n}) as int)")
+    every = lambda n: F.explode(F.expr(f"sequence(0, {n} - 1)"))
+    # Each side's tile meets every tile of the other side.
+    placed = lookup(there, plan, ["family"]).select("family", "node", own("rows").alias("row"), every("columns").alias("column")).union(
+        lookup(rest, plan, ["family"]).select("family", "node", every("rows").alias("row"), own("columns").alias("column"))
+    )
+    filled = lookup(placed.distinct(), sets.select("node", "content"), ["node"])
+    tiled = materialize(filled.groupBy("family", "row", "column").applyInArrow(_tile_links(percent), "a bigint, b bigint"))
+    return visits.where("linked").select(F.col("node").alias("a"), F.col("family").alias("b")).union(tiled)
 
 
 def _set_rows(words: int, percent: int, frequent: np.ndarray):
@@ -467,12 +495,12 @@ def _shingles(words: int):
 
 
 def frequent_shingles(texts: DataFrame, words: int, sample: int = 4000) -> np.ndarray:
-    """Shingles in 0.1 % or more of a sample of ``sample`` documents, ascending.
+    """Shingles in 0.1 % or more of a sample of ``sample`` texts, ascending.
 
     They decide only which index entries are made and never which documents are
-    linked. The sample holds the documents with the lowest text hash.
+    linked. The sample holds the distinct texts with the lowest hash.
     """
-    some = texts.select("node", "text").orderBy("node").limit(sample).repartition("node")
+    some = hash_sample(texts.select("text"), text_node(), sample)
     counts = some.mapInArrow(_shingles(words), "shingle bigint").groupBy("shingle").count().where(F.col("count") >= max(4, sample // 1000))
     return np.sort(counts.select("shingle").toArrow().column(0).to_numpy().view(U))
 
@@ -507,12 +535,7 @@ def linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     apart = shared_entries(sets.select(F.col("family").alias("node"), F.col("entries").alias("content")), star=False).select("a", "b")
     families_apart = possible_pairs(apart, materialize(family_histograms(sets)), percent)
-    pairs = families_apart.withColumnsRenamed({"a": "family_a", "b": "family_b"})
-    for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("family").alias(f"family_{end}"), F.col("node").alias(end)), f"family_{end}")
-    members = sets.select("node", F.col("size").alias("low"), F.col("size").alias("high"), "sketch")
-    possible = possible_pairs(pairs.select("a", "b"), members, percent)
-    links = family_links(sets.select("node", "family", "content"), percent).union(_verified(possible, sets.select("node", "content"), percent))
+    links = family_links(sets.select("node", "family", "content"), families_apart, percent)
     groups_of = components(links)
 
     return lookup(indexed.select("doc_id", "node", "n_shingles"), groups_of, ["node"], "left").withColumn(
@@ -548,13 +571,6 @@ def without_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node", "n")).alias("keep")
     groups = texts.groupBy("component").agg(first, F.sum("n").alias("size")).where("size > 1")
     others = lookup(texts, groups, ["component"]).where("not (doc_id <=> keep.doc_id and node = keep.node)")
-    same = F.col("id").eqNullSafe(F.col("other_id")) & (F.col("node") == F.col("other_node"))
-    named = lambda table, doc_id, node: table.select(F.col(doc_id).alias("other_id"), F.col(node).alias("other_node"))
-    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("bigint").alias("id"), text_node().alias("node"))
-    rest = rows.join(named(others, "doc_id", "node"), same, "left_anti")
-    repeated = materialize(named(groups.where("keep.n > 1"), "keep.doc_id", "keep.node"))
-    if not repeated.isEmpty():
-        # Rows may repeat both id and text; one of them stays.
-        once = rest.join(repeated, same, "left_semi").dropDuplicates(["id", "node"])
-        rest = rest.join(repeated, same, "left_anti").union(once)
-    return rest.select("document.*")
+    named = lambda table, doc_id, node: table.select(F.col(doc_id).alias("id"), F.col(node).alias("content"))
+    repeated = named(groups.where("keep.n > 1"), "keep.doc_id", "keep.node")
+    return left_out(docs, text_node(), named(others, "doc_id", "node"), repeated)
