@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsewire.llm.linking import hash_sample
+
 ASSIGN = r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
@@ -52,12 +54,12 @@ def located(gaps: Column, found: Column) -> Column:
 def train_random_model(docs: DataFrame, sample_docs: int = 5000, least: int = 8) -> list[float]:
     """Log-likelihood ratios of all character pairs: random strings against ordinary ones.
 
-    The sample is the ``sample_docs`` documents with the lowest hash. Strings that a
+    The sample is the ``sample_docs`` distinct texts with the lowest hash. Strings that a
     pattern marks as secret are labelled random, all others ordinary, and each distinct
     string counts once. Pairs are smoothed by one, so a pair never seen speaks for neither side.
     """
     text = F.coalesce("text", F.lit(""))
-    sample = docs.select("doc_id", text.alias("text")).orderBy(F.xxhash64("text")).limit(sample_docs).repartition(F.xxhash64("text"))
+    sample = hash_sample(docs.select("doc_id", text.alias("text")), F.xxhash64("text"), sample_docs)
     values = F.filter(F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(1)), lambda v: F.length(v) >= 8)
     known = F.concat(values, *(F.regexp_extract_all("text", F.lit(p), F.lit(0)) for p in (ACCESS, HEX)))
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(STRING % least), F.lit(0)))
