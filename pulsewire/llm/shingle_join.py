@@ -29,11 +29,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsewire.llm.linking import components, hash_sample, left_out, lookup
-from pulsewire.llm.segments import WHITE, blocks, cut, sums, text_bytes, word_starts
+from pulsewire.llm.segments import WHITE, blocks, cut, small_batches, sums, text_bytes, word_starts
 from pulsewire.sources.store import materialize
 
 U = np.uint64
-ENTRIES_PER_GROUP = 2_000_000
+# Entries that meet in one task at once; a worker takes about 100 bytes for each.
+ENTRIES_PER_GROUP = 1_000_000
 
 
 def mix_bits(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -516,6 +517,7 @@ def linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     Candidates that share a tenth of the smaller one's index entries form families.
     The tenth only decides which way a pair is compared, never whether it is.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), text_node().alias("node"), F.col("text").cast("string").alias("text")
     )
