@@ -127,12 +127,8 @@ def log_message_search(spark: SparkSession, base_dir: str, term: str = "timeout"
 def log_term_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inverted index of message terms: records containing each term and its occurrences."""
     logs = L.dedup(_logs(spark, base_dir).select("log_id", "message"))
-    per_log = (
-        logs.select("log_id", F.explode(L.terms(F.col("message"))).alias("term"))
-        .groupBy("log_id", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_log.groupBy("term").agg(F.count(F.lit(1)).alias("log_count"), F.sum("n").alias("occurrences"))
+    words = logs.select(F.inline(L.marked_terms(F.col("message"))))
+    return words.groupBy("term").agg(F.count_if("first").alias("log_count"), F.count(F.lit(1)).alias("occurrences"))
 
 
 def log_templates(spark: SparkSession, base_dir: str) -> DataFrame:
