@@ -14,6 +14,10 @@ left out as far as a set can spare them; a scheme has more segments than it need
 to make up for that.
 Where it costs less than further segments, some segments also match when one
 shingle is missing (one-deletion neighbourhood), which absorbs two differences.
+
+These entries find families of similar sets. Sets of different families meet only if
+they share one of their rarest shingles: each set leaves out as many of its most
+frequent ones as any similar set must share with it, less one (prefix filter).
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ from pulsewire.sources.store import materialize
 U = np.uint64
 # Entries that meet in one task at once; a worker takes about 100 bytes for each.
 ENTRIES_PER_GROUP = 1_000_000
+# Shingles whose frequency is known to all tasks, 12 bytes each. The others count as equally rare.
+RANKED_SHINGLES = 1_000_000
 
 
 def mix_bits(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -178,6 +184,27 @@ def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int, frequent: n
     return np.concatenate(values), np.concatenate(owners)
 
 
+def rarest(
+    shingles: np.ndarray, ends: np.ndarray, percent: int, frequent: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, and for each the number of its set; similar sets share at least one.
+
+    ``frequent`` lists shingles (ascending) with their ``counts``; all others are rarer. A set
+    shares at least ``percent`` % of its shingles with a similar one. If all sets order their
+    shingles alike, the rarest shared one is therefore among the first of both.
+    """
+    sizes = np.diff(ends)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    count = np.zeros(len(shingles), np.int64)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
+        count = np.where(frequent[at] == shingles, counts[at], 0)
+    order = np.lexsort((shingles, count, owners))
+    first = sizes - (percent * sizes + 99) // 100 + 1
+    keep = np.arange(len(shingles)) - np.repeat(ends[:-1], sizes) < np.repeat(first, sizes)
+    return shingles[order[keep]], owners[keep]
+
+
 def packed(entries: np.ndarray) -> np.ndarray:
     """The low 48 bits of each index entry as bytes; entries that then agree by chance cost one comparison."""
     return np.ascontiguousarray(entries, "<u8").view(np.uint8).reshape(-1, 8)[:, :6]
@@ -274,6 +301,9 @@ def _meet(star: bool):
         pairs = [np.frombuffer(x, np.int64).reshape(3, -1) for x in table.column("near").to_pylist()]
         order = np.lexsort((nodes, values))
         values, nodes = values[order], nodes[order]
+        if not star:  # A family arrives once from each batch.
+            once = np.append(True, (values[1:] != values[:-1]) | (nodes[1:] != nodes[:-1]))[: len(values)]
+            values, nodes = values[once], nodes[once]
         new = np.append(True, values[1:] != values[:-1])[: len(values)]
         head = np.flatnonzero(new)[np.cumsum(new) - 1] if len(values) else np.zeros(0, np.int64)
         rank = np.arange(len(values)) - head
@@ -460,16 +490,13 @@ def family_links(sets: DataFrame, apart: DataFrame, percent: int, tile: int = 25
     return visits.where("linked").select(F.col("node").alias("a"), F.col("family").alias("b")).union(tiled)
 
 
-def _set_rows(words: int, percent: int, frequent: np.ndarray):
-    """(node, text) to the set's shingles, its histogram and its index entries."""
+def _set_rows(words: int):
+    """(node, family, text) to the set's shingles and its histogram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j in blocks(batch.column("text")):
                 shingles, ends = shingle_sets(batch.column("text")[i:j], words)
-                values, owners = signatures(shingles, ends, percent, frequent)
-                entries = packed(values[np.argsort(owners, kind="stable")])
-                places = np.append(0, np.cumsum(np.bincount(owners, minlength=j - i)))
                 sets = [shingles[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -478,14 +505,48 @@ def _set_rows(words: int, percent: int, frequent: np.ndarray):
                         pa.array([len(x) for x in sets], pa.int64()),
                         pa.array([x.tobytes() for x in sets], pa.binary()),
                         pa.array([x.tobytes() for x in _histograms(sets)], pa.binary()),
-                        pa.array([entries[a:b].tobytes() for a, b in zip(places[:-1], places[1:], strict=True)], pa.binary()),
                     ],
-                    names=["node", "family", "size", "content", "sketch", "entries"],
+                    names=["node", "family", "size", "content", "sketch"],
                 )
 
     return run
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(batch.column("content").to_pylist()), np.int64))], names=["shingle"])
+
+
+def shingle_counts(sets: DataFrame, least: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of ``sets`` (ascending) that ``least`` sets or more hold, and their counts."""
+    counts = sets.select("content").mapInArrow(_elements, "shingle bigint").groupBy("shingle").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    top = counts.where(F.col("n") >= least).orderBy(F.col("n").desc(), "shingle").limit(RANKED_SHINGLES).toArrow()
+    shingles = top.column("shingle").to_numpy().view(U)
+    order = np.argsort(shingles)
+    return shingles[order], top.column("n").to_numpy()[order]
+
+
+def _rare_entries(percent: int, frequent: np.ndarray, counts: np.ndarray):
+    """(family, content) to the packed rarest shingles of each set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(x.as_buffer(), U) for x in batch.column("content")]
+            ends = np.append(0, np.cumsum([len(x) for x in sets])).astype(np.int64)
+            values, owners = rarest(np.concatenate([np.zeros(0, U), *sets]), ends, percent, frequent, counts)
+            places = np.searchsorted(owners, np.arange(len(sets) + 1))
+            parts = [packed(values[a:b]).tobytes() for a, b in zip(places[:-1], places[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("family"), pa.array(parts, pa.binary())], names=["node", "content"])
+
+    return run
+
+
+def pairs_apart(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different families of ``sets`` (family, content) that may hold similar sets."""
+    entries = sets.select("family", "content").mapInArrow(_rare_entries(percent, *shingle_counts(sets)), "node bigint, content binary")
+    return shared_entries(materialize(entries), star=False).select("a", "b")
+
+
 def _shingles(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -532,11 +593,10 @@ def linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     labelled = lookup(met, families, ["node"], "left").select("node", F.coalesce("component", "node").alias("family"))
     found = lookup(texts.select("node", "text"), labelled, ["node"]).dropDuplicates(["node"]).select("node", "family", "text")
     sets = materialize(
-        found.mapInArrow(_set_rows(words, percent, frequent), "node bigint, family bigint, size bigint, content binary, sketch binary, entries binary")
+        found.mapInArrow(_set_rows(words), "node bigint, family bigint, size bigint, content binary, sketch binary")
     )
 
-    apart = shared_entries(sets.select(F.col("family").alias("node"), F.col("entries").alias("content")), star=False).select("a", "b")
-    families_apart = possible_pairs(apart, materialize(family_histograms(sets)), percent)
+    families_apart = possible_pairs(pairs_apart(sets, percent), materialize(family_histograms(sets)), percent)
     links = family_links(sets.select("node", "family", "content"), families_apart, percent)
     groups_of = components(links)
 
