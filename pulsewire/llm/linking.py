@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from pulsewire.sources.store import materialize
 
+# Links that one task can contract at once; a worker takes about 200 bytes for each.
+LINKS_PER_TASK = 100_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``table``, which holds each key once, when a key may hold many rows.
@@ -97,12 +100,16 @@ def components(links: DataFrame) -> DataFrame:
 
     Each round contracts the links within partitions, points every node to the
     smallest neighbour, and then to that neighbour's own; the paths halve, so
-    the rounds grow with the logarithm of the longest chain.
+    the rounds grow with the logarithm of the longest chain. As soon as the links
+    left fit in one task, it contracts them all, which ends the search.
     """
     a, b = links.columns
     links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to"))
     while True:
         links = materialize(links.mapInArrow(_forest, "node bigint, to bigint"))
+        if links.count() <= LINKS_PER_TASK:
+            rest = links.coalesce(1).mapInArrow(_forest, "node bigint, to bigint")
+            return materialize(rest).select("node", F.col("to").alias("component"))
         up = links.groupBy("node").agg(F.min("to").alias("up"))
         rest = lookup(links, up, ["node"]).where(F.col("to") != F.col("up"))
         sideways = rest.select(F.greatest("to", "up").alias("node"), F.least("to", "up").alias("to"), F.lit(1).alias("moved"))

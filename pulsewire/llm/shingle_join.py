@@ -39,6 +39,8 @@ from pulsewire.sources.store import materialize
 U = np.uint64
 # Entries that meet in one task at once; a worker takes about 100 bytes for each.
 ENTRIES_PER_GROUP = 1_000_000
+# Texts that one task turns into sets at least; fewer would not make up for the start of a task.
+TEXTS_PER_TASK = 1000
 # Shingles whose frequency is known to all tasks, 12 bytes each. The others count as equally rare.
 RANKED_SHINGLES = 1_000_000
 
@@ -562,7 +564,7 @@ def frequent_shingles(texts: DataFrame, words: int, sample: int = 4000) -> np.nd
     They decide only which index entries are made and never which documents are
     linked. The sample holds the distinct texts with the lowest hash.
     """
-    some = hash_sample(texts.select("text"), text_node(), sample)
+    some = hash_sample(texts.select("text"), text_node(), sample).coalesce(max(1, sample // TEXTS_PER_TASK))
     counts = some.mapInArrow(_shingles(words), "shingle bigint").groupBy("shingle").count().where(F.col("count") >= max(4, sample // 1000))
     return np.sort(counts.select("shingle").toArrow().column(0).to_numpy().view(U))
 
@@ -585,13 +587,14 @@ def linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     frequent = frequent_shingles(texts, words)
     indexed = materialize(texts.mapInArrow(_index(words, percent, frequent), "doc_id bigint, node bigint, n_shingles bigint, content binary"))
     near = shared_entries(indexed, star=True)
-    met = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    met = materialize(near.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     weights = lookup(indexed.select("node", (F.length("content") / 6).alias("entries")), met, ["node"], "left_semi").distinct()
     for end in ("a", "b"):
         near = lookup(near, weights.select(F.col("node").alias(end), F.col("entries").alias(f"entries_{end}")), [end])
     families = components(near.where("10 * n >= least(entries_a, entries_b)").select("a", "b"))
     labelled = lookup(met, families, ["node"], "left").select("node", F.coalesce("component", "node").alias("family"))
     found = lookup(texts.select("node", "text"), labelled, ["node"]).dropDuplicates(["node"]).select("node", "family", "text")
+    found = found.coalesce(met.count() // TEXTS_PER_TASK + 1)
     sets = materialize(
         found.mapInArrow(_set_rows(words), "node bigint, family bigint, size bigint, content binary, sketch binary")
     )
