@@ -17,6 +17,7 @@ differences, then the exceptions as (position, difference) word pairs.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -127,12 +128,25 @@ def token_word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def letter_symbols(tokenizer) -> dict[str, str]:
+    """The symbols that the merge model of ``tokenizer`` gets for each Latin letter up to U+00FF."""
+    found = {}
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return found
+    for letter in filter(str.isalpha, map(chr, range(256))):
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+        if len(pieces) == 1:
+            found[letter] = pieces[0][0]
+    return found
+
+
 def word_encoder(path: str, special_as_text: bool) -> SegmentIds:
     """The tokenizer at ``path`` behind a memory of segments, loaded once per worker.
 
     Such a tokenizer drops white space and never joins characters across it,
     so the ids of a text are those of its words in a row. Plain letters pass
-    its normalizer lower-cased and otherwise unchanged, so such words go
+    its normalizer lower-cased and otherwise unchanged, and each accented Latin
+    letter becomes the same symbols in every word, so words made of these go
     straight to its merge model.
     """
     if (path, special_as_text) not in _ENCODERS:
@@ -147,6 +161,10 @@ def word_encoder(path: str, special_as_text: bool) -> SegmentIds:
         if suffix:
             ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
+        latin = letter_symbols(tokenizer)
+        is_latin = re.compile(f"[{''.join(latin)}]+" if latin else r"(?!)").fullmatch
+        symbols = str.maketrans(latin)
+
         def encode_text(text: str) -> array:
             return array("I", tokenizer.encode(text, add_special_tokens=False).ids)
 
@@ -166,7 +184,9 @@ def word_encoder(path: str, special_as_text: bool) -> SegmentIds:
                 word = segment.strip(b" \n")
                 if word.isalpha():
                     out[i] = array("I", [t.id for t in merge(word.decode().lower())]).tobytes()
-                elif (text := word.decode()).isalpha():
+                elif is_latin(text := word.decode()):
+                    out[i] = array("I", [t.id for t in merge(text.translate(symbols))]).tobytes()
+                elif text.isalpha():
                     letters.append((i, text))
                 else:
                     out[i] = encode_text(text).tobytes()
