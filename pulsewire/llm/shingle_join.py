@@ -227,7 +227,8 @@ def _index(words: int, percent: int, frequent: np.ndarray):
             for i, j in blocks(batch.column("text")):
                 shingles, ends = shingle_sets(batch.column("text")[i:j], words)
                 values, owners = signatures(shingles, ends, percent, frequent)
-                raw = memoryview(packed(values[np.argsort(owners, kind="stable")]).tobytes())
+                # Slices are bytes: Arrow never releases memory views that it converts.
+                raw = packed(values[np.argsort(owners, kind="stable")]).tobytes()
                 places = 6 * np.append(0, np.cumsum(np.bincount(owners, minlength=j - i)))
                 parts = [raw[a:b] for a, b in zip(places[:-1], places[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(

@@ -275,7 +275,7 @@ def _read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for shard, segment, doc_ids, lengths, payload in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             ids = decode_segment(payload).astype("<u4", copy=False)
             ends = np.cumsum(lengths)
-            raw = memoryview(ids.tobytes())
+            raw = ids.tobytes()  # slices are bytes: Arrow never releases memory views that it converts
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([shard] * len(ends), pa.int32()),
