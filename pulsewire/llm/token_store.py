@@ -195,7 +195,8 @@ def word_encoder(path: str, special_as_text: bool) -> SegmentIds:
                     out[i] = ids
             return out
 
-        _ENCODERS[path, special_as_text] = SegmentIds(encode)
+        # Real vocabularies outgrow a small memory, and then most words are encoded again and again.
+        _ENCODERS[path, special_as_text] = SegmentIds(encode, keep_bytes=128 << 20)
     return _ENCODERS[path, special_as_text]
 
 
